@@ -61,9 +61,37 @@ def with_group_position(df: DataFrame, group_cols, order_cols, name: str = "rank
     """
     group_cols = list(group_cols)
     pos = with_position(df, [F.asc_nulls_first(g) for g in group_cols] + list(order_cols), "_gpos")
-    firsts = broadcast_if_small(pos.groupBy(*group_cols).agg(F.min("_gpos").alias("_first")))
-    cond = [pos[g].eqNullSafe(firsts[g]) for g in group_cols]
-    out = pos.join(firsts, cond).select(
-        *[pos[c] for c in pos.columns], (pos["_gpos"] - firsts["_first"] + 1).alias(name)
-    )
+    firsts = broadcast_if_small(pos.groupBy(*group_cols).agg(F.min("_gpos").alias("_first")).select(
+        *[F.col(g).alias(f"_k{i}") for i, g in enumerate(group_cols)], "_first"))
+    cond = [pos[g].eqNullSafe(firsts[f"_k{i}"]) for i, g in enumerate(group_cols)]
+    out = pos.join(firsts, cond).withColumn(name, F.col("_gpos") - F.col("_first") + 1)
+    out = out.drop("_first", *[f"_k{i}" for i in range(len(group_cols))])
     return out.drop("_gpos")
+
+
+def running_sum(df: DataFrame, group_cols, order_cols, value_cols, suffix: str = "_cum") -> DataFrame:
+    """Inclusive running sums of ``value_cols`` in ``order_cols`` order within each group.
+
+    Meant for few, possibly huge groups (a split, a site). The rows are sorted
+    globally and checkpointed; each partition sums its own slice, and the totals
+    of earlier partitions (one row per partition and group) are added back.
+    """
+    group_cols = list(group_cols)
+    ordered = df.orderBy(*([F.asc_nulls_first(g) for g in group_cols] + list(order_cols)))
+    ordered = reliable_checkpoint(ordered.withColumn("_pid", F.spark_partition_id()))
+    sums = [F.sum(v).alias(f"_t_{v}") for v in value_cols]
+    totals = ordered.groupBy("_pid", *group_cols).agg(*sums)
+    gw = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_pid").alias("_opid"), *[F.col(g).alias(f"_k{i}") for i, g in enumerate(group_cols)],
+        *[F.coalesce(F.sum(f"_t_{v}").over(gw), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
+    local = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    with_local = ordered.select("*", *[F.sum(v).over(local).alias(f"_l_{v}") for v in value_cols])
+    cond = [with_local["_pid"] == offsets["_opid"]] + [
+        with_local[g].eqNullSafe(offsets[f"_k{i}"]) for i, g in enumerate(group_cols)]
+    out = with_local.join(broadcast_if_small(offsets), cond).drop(
+        "_opid", *[f"_k{i}" for i in range(len(group_cols))])
+    for v in value_cols:
+        out = out.withColumn(v + suffix, F.col(f"_l_{v}") + F.col(f"_o_{v}"))
+    return out.drop("_pid", *[f"_l_{v}" for v in value_cols], *[f"_o_{v}" for v in value_cols])

@@ -81,11 +81,13 @@ def build_panel(staff_clean: DataFrame, exits_clean: DataFrame, intervals: DataF
                 reviews_clean: DataFrame, schedules_clean: DataFrame, leave_clean: DataFrame,
                 **years) -> DataFrame:
     """One row per label row with attributes, performance, days, tenure and label."""
-    base = service_years(staff_clean, exits_clean, **years)
-    held = assignment_as_of_year_end(base, intervals)
+    base = service_years(staff_clean, exits_clean, **years).withColumn("_at", year_end(F.col("yr")))
+    # The as-of lookup carries the label columns through, so the label rows are
+    # computed once and need no join back.
+    held = asof_lookup(base, intervals, "emp_id", "_at", "valid_from", ["site_code", "dept", "job_grade"])
     perf = reviews_clean.select("emp_id", F.col("review_year").alias("yr"), F.col("rating").alias("perf"))
     keys = ["emp_id", "yr"]
-    p = (base.join(held, keys, "left")
+    p = (held
          .join(perf, keys, "left")
          .join(yearly_work_days(schedules_clean), keys, "left")
          .join(yearly_leave_days(leave_clean), keys, "left"))
