@@ -21,10 +21,11 @@ def rank_at_risk(scored: DataFrame, k: int, score: str = "score", key: str = "em
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(score), F.asc(key))).cast("int"))
 
 
-def rank_within(scored: DataFrame, group: str, k: int, score: str = "score", key: str = "emp_id") -> DataFrame:
+def rank_within(scored: DataFrame, group, k: int, score: str = "score", key: str = "emp_id") -> DataFrame:
     """Top k per group. ``row_number() <= k`` lets Spark keep k rows per group in
     each task before the shuffle, so a group holding most rows stays cheap."""
-    w = Window.partitionBy(group).orderBy(F.desc(score), F.asc(key))
+    groups = [group] if isinstance(group, str) else list(group)
+    w = Window.partitionBy(*groups).orderBy(F.desc(score), F.asc(key))
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
