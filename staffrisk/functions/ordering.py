@@ -3,7 +3,7 @@
 A window without ``partitionBy`` moves every row to one task. Instead the rows
 are range-partitioned by a global sort, each row takes its index inside its
 partition from ``monotonically_increasing_id`` (partition id in the upper bits),
-the sorted rows are checkpointed so the ids are stable, and per-partition counts
+the sorted rows are written to a table so the ids are stable, and per-partition counts
 (one row per partition) turn into offsets that are broadcast back.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffrisk.session import reliable_checkpoint
+from staffrisk.session import materialize
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -38,7 +38,7 @@ def with_position(df: DataFrame, order_cols, name: str = "position") -> DataFram
     partitioning.
     """
     ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = reliable_checkpoint(ordered)
+    ordered = materialize(ordered)
     ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33))
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: bounded by the partition count, never by the data.
@@ -78,7 +78,7 @@ def running_sum(df: DataFrame, group_cols, order_cols, value_cols, suffix: str =
     """
     group_cols = list(group_cols)
     ordered = df.orderBy(*([F.asc_nulls_first(g) for g in group_cols] + list(order_cols)))
-    ordered = reliable_checkpoint(ordered.withColumn("_pid", F.spark_partition_id()))
+    ordered = materialize(ordered.withColumn("_pid", F.spark_partition_id()))
     sums = [F.sum(v).alias(f"_t_{v}") for v in value_cols]
     totals = ordered.groupBy("_pid", *group_cols).agg(*sums)
     gw = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -90,20 +90,16 @@ def target_encode_oof(train: DataFrame, cols, label: str = "resigned", fold: str
         if n_all - n_f > 0:
             prior_out = F.when(F.col(fold) == f, F.lit((p_all - p_f) / (n_all - n_f))).otherwise(prior_out)
     out = train.withColumn("prior_out", prior_out)
+    # Out-of-fold counts per (column, category, fold): totals minus the fold's own.
+    oof = by_fold.join(totals.withColumnRenamed("column", "_c2").withColumnRenamed("category", "_k2"),
+                       (F.col("column") == F.col("_c2")) & F.col("category").eqNullSafe(F.col("_k2"))).select(
+        "column", "category", fold, (F.col("n_t") - F.col("n_f")).alias("_n"), (F.col("p_t") - F.col("p_f")).alias("_p"))
     for c in cols:
-        cat = totals.where(F.col("column") == c).drop("column")
-        bf = by_fold.where(F.col("column") == c).drop("column")
-        per = cat.join(bf, "category", "left")  # every fold of a category that has rows
-        cand = per.select(F.col("category").alias("_cat"), F.col(fold).alias("_f"),
-                          (F.col("n_t") - F.coalesce("n_f", F.lit(0))).alias("_n"),
-                          (F.col("p_t") - F.coalesce("p_f", F.lit(0))).alias("_p"))
-        full = cat.select(F.col("category").alias("_cat2"), F.col("n_t").alias("_n2"), F.col("p_t").alias("_p2"))
-        out = (out.join(cand, out[c].cast("string").eqNullSafe(cand["_cat"]) & (out[fold] == cand["_f"]), "left")
-               .join(full, out[c].cast("string").eqNullSafe(full["_cat2"]), "left"))
-        # A category with no row in this fold keeps all its training rows.
-        n_out = F.coalesce(F.col("_n"), F.col("_n2"), F.lit(0))
-        p_out = F.coalesce(F.col("_p"), F.col("_p2"), F.lit(0))
-        den = n_out + m
-        enc = F.when(den > 0, (p_out + m * F.col("prior_out")) / den).otherwise(F.col("prior_out"))
-        out = out.withColumn(c + suffix, enc).drop("_cat", "_f", "_n", "_p", "_cat2", "_n2", "_p2")
+        cand = oof.where(F.col("column") == c).select(
+            F.col("category").alias("_cat"), F.col(fold).alias("_f"), "_n", "_p")
+        out = out.join(cand, out[c].cast("string").eqNullSafe(cand["_cat"]) & (out[fold] == cand["_f"]), "left")
+        den = F.coalesce(F.col("_n"), F.lit(0)) + m
+        enc = F.when(den > 0, (F.coalesce(F.col("_p"), F.lit(0)) + m * F.col("prior_out")) / den).otherwise(
+            F.col("prior_out"))
+        out = out.withColumn(c + suffix, enc).drop("_cat", "_f", "_n", "_p")
     return out.drop("prior_out")

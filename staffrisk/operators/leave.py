@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffrisk.functions.calendar import month_start
-from staffrisk.operators.panel import daily_leave
+from staffrisk.operators.features import HISTORY_CTES_SQL
+from staffrisk.operators.panel import CLEAN_CTES_SQL, daily_leave
 
 
 def leave_by_type_month(leave_clean: DataFrame) -> DataFrame:
@@ -78,3 +79,65 @@ def rolling_leave(leave_clean: DataFrame, days: int = 90) -> DataFrame:
     w = Window.partitionBy("emp_id").orderBy("_n").rangeBetween(-(days - 1), 0)
     return daily.select("emp_id", "leave_date", "day_days", F.sum("day_days").over(w).alias(f"days_{days}"),
                         F.count(F.lit(1)).over(w).cast("int").alias(f"dates_{days}"))
+
+
+# Reference SQL (DuckDB dialect).
+LEAVE_BY_TYPE_MONTH_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT date_trunc('month', leave_date) AS month, leave_type, sum(days) AS days, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(DISTINCT emp_id) AS BIGINT) AS employees
+FROM cle WHERE valid GROUP BY ALL
+"""
+
+LEAVE_RATE_BY_DEPT_YEAR_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT yr, dept, CAST(count(*) AS BIGINT) AS employees, sum(leave_days) AS leave_days,
+       CAST(sum(work_days) AS BIGINT) AS work_days, sum(leave_days) / sum(work_days) AS rate
+FROM panel WHERE work_days > 0 GROUP BY ALL
+"""
+
+HIGH_LEAVE_EMPLOYEES_SQL = f"""WITH {HISTORY_CTES_SQL}
+SELECT yr, site_code, emp_id, leave_rate, CAST(rk AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY yr, site_code ORDER BY leave_rate DESC, emp_id) AS rk
+  FROM hist WHERE leave_rate IS NOT NULL)
+WHERE rk <= 10
+"""
+
+
+def _spells_sql(source: str) -> str:
+    return f"""
+m AS (SELECT emp_id, d,
+             CASE WHEN lag(d) OVER w IS NULL THEN 1
+                  WHEN date_diff('day', lag(d) OVER w, d) = 1 THEN 0
+                  WHEN dayofweek(lag(d) OVER w) = 5 AND date_diff('day', lag(d) OVER w, d) = 3 THEN 0
+                  ELSE 1 END AS new
+      FROM {source} WINDOW w AS (PARTITION BY emp_id ORDER BY d)),
+s AS (SELECT emp_id, d, sum(new) OVER (PARTITION BY emp_id ORDER BY d ROWS UNBOUNDED PRECEDING) AS spell FROM m),
+runs AS (SELECT emp_id, spell, min(d) AS start_d, max(d) AS end_d, count(*) AS n FROM s GROUP BY 1, 2)"""
+
+
+ABSENCE_SPELLS_SQL = f"""WITH {CLEAN_CTES_SQL},
+v AS (SELECT emp_id, CAST(leave_date AS DATE) AS d, leave_type FROM cle WHERE valid),
+dates AS (SELECT DISTINCT emp_id, d FROM v), {_spells_sql('dates')},
+typed AS (SELECT s.emp_id, s.spell, v.leave_type, count(*) AS k FROM v JOIN s USING (emp_id, d)
+          WHERE v.leave_type IS NOT NULL GROUP BY 1, 2, 3),
+main AS (SELECT emp_id, spell, leave_type FROM (
+           SELECT *, row_number() OVER (PARTITION BY emp_id, spell ORDER BY k DESC, leave_type) AS rn FROM typed)
+         WHERE rn = 1)
+SELECT r.emp_id, CAST(r.start_d AS TIMESTAMP) AS start_date, CAST(r.end_d AS TIMESTAMP) AS end_date,
+       CAST(r.n AS INTEGER) AS n_days, main.leave_type AS main_type
+FROM runs r LEFT JOIN main USING (emp_id, spell)
+"""
+
+BRADFORD_FACTOR_SQL = f"""WITH {CLEAN_CTES_SQL},
+dates AS (SELECT DISTINCT emp_id, CAST(leave_date AS DATE) AS d FROM cle WHERE valid AND leave_type = 'sick'),
+{_spells_sql('dates')}
+SELECT emp_id, CAST(year(start_d) AS INTEGER) AS yr, CAST(count(*) AS INTEGER) AS spells,
+       CAST(sum(n) AS INTEGER) AS sick_days, CAST(count(*) * count(*) * sum(n) AS BIGINT) AS factor
+FROM runs GROUP BY 1, 2
+"""
+
+ROLLING_LEAVE_90D_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT emp_id, leave_date, day_days,
+       sum(day_days) OVER w AS days_90, CAST(count(*) OVER w AS INTEGER) AS dates_90
+FROM leave_day
+WINDOW w AS (PARTITION BY emp_id ORDER BY leave_date RANGE BETWEEN INTERVAL 89 DAYS PRECEDING AND CURRENT ROW)
+"""

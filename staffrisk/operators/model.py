@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staffrisk.functions.scoring import BINS, flag_at
 from staffrisk.operators.encoding import apply_encoding, target_encode, target_encode_oof
-from staffrisk.session import reliable_checkpoint
+from staffrisk.session import materialize
 
 # Numeric features filled with training means, each with a missing-value flag.
 NUMERIC_FEATURES = [
@@ -98,7 +98,7 @@ def fit_classifier(train: DataFrame, feature_order: list[str], label: str = "res
     # Trees are grown level by level from per-partition statistics; each level
     # is one job over all partitions, so the partition count follows the data.
     parts = max(1, math.ceil(sum(counts.values()) / ROWS_PER_TRAINING_PARTITION))
-    data = reliable_checkpoint(data.repartition(parts))
+    data = materialize(data.repartition(parts))
     return Pipeline(stages=[asm, gbt]).fit(data)
 
 

@@ -3,7 +3,7 @@
 Chains are followed breadth-first from the top: each round joins the current
 frontier with the employees who report to it, so the number of rounds is the
 depth of the organisation and every round is one distributed join. Each
-round's frontier is checkpointed to keep the lineage short. Employees never
+round's frontier is written to a table to keep the lineage short. Employees never
 reached from a top are on, or lead into, a reporting cycle; their chains are
 walked upward with the path kept as an array until a manager repeats.
 """
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffrisk.session import reliable_checkpoint
+from staffrisk.operators.panel import CLEAN_CTES_SQL
+from staffrisk.session import materialize
 
 
 def manager_span(staff_clean: DataFrame, exits_clean: DataFrame) -> DataFrame:
@@ -41,14 +42,14 @@ def reporting_chains(staff_clean: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("manager_id").isNull(), "root").otherwise("dangling").alias("end"),
         F.array().cast("array<bigint>").alias("path"))
     children = linked.where(F.col("_id").isNotNull()).select("emp_id", "manager_id")
-    frontier = reliable_checkpoint(tops)
+    frontier = materialize(tops)
     reached = [frontier]
     for _ in range(max_rounds):
         nxt = children.join(frontier.select(
             F.col("emp_id").alias("manager_id"), "depth", "top_id", "end", "path"), "manager_id").select(
             "emp_id", (F.col("depth") + 1).alias("depth"), "top_id", "end",
             F.concat(F.array("manager_id"), F.col("path")).alias("path"))
-        nxt = reliable_checkpoint(nxt)
+        nxt = materialize(nxt)
         if nxt.isEmpty():
             break
         reached.append(nxt)
@@ -67,7 +68,7 @@ def _cycle_chains(rest: DataFrame, max_rounds: int) -> DataFrame:
                        F.col("manager_id").alias("_next"), (F.col("manager_id") == F.col("emp_id")).alias("_stop"))
     finished = []
     for _ in range(max_rounds):
-        walk = reliable_checkpoint(walk)
+        walk = materialize(walk)
         if walk.where(~F.col("_stop")).isEmpty():
             break
         stopped = walk.where("_stop")
@@ -127,3 +128,47 @@ def peer_exit_exposure(labels: DataFrame, staff_clean: DataFrame, exits_clean: D
     self_exit = F.when(F.col("_own_year") == F.col("yr"), 1).otherwise(0)
     return j.select("emp_id", "yr", (F.col("_members") - 1).cast("long").alias("team_size"),
                     (F.coalesce("_ex", F.lit(0)) - self_exit).cast("long").alias("peer_exits"), "resigned")
+
+
+# Reference SQL (DuckDB dialect): chains walked upward with a recursive query.
+_WALK_SQL = f"""{CLEAN_CTES_SQL},
+walk AS (
+  SELECT emp_id, emp_id AS cur, [emp_id] AS path, 0 AS depth FROM cs
+  UNION ALL
+  SELECT w.emp_id, c.manager_id, list_append(w.path, c.manager_id), w.depth + 1
+  FROM walk w JOIN cs c ON c.emp_id = w.cur
+  WHERE c.manager_id IS NOT NULL AND c.manager_id IN (SELECT emp_id FROM cs)
+    AND NOT list_contains(w.path, c.manager_id))"""
+
+ORG_DEPTH_SQL = f"""WITH RECURSIVE {_WALK_SQL}
+SELECT w.emp_id, CAST(w.depth AS INTEGER) AS depth, w.cur AS top_id,
+       CASE WHEN c.manager_id IS NULL THEN 'root'
+            WHEN c.manager_id NOT IN (SELECT emp_id FROM cs) THEN 'dangling' ELSE 'cycle' END AS "end"
+FROM walk w JOIN cs c ON c.emp_id = w.cur
+WHERE c.manager_id IS NULL OR c.manager_id NOT IN (SELECT emp_id FROM cs) OR list_contains(w.path, c.manager_id)
+"""
+
+TEAM_ATTRITION_BY_MANAGER_SQL = f"""WITH RECURSIVE {_WALK_SQL},
+pairs AS (SELECT DISTINCT cur AS manager_id, emp_id AS report_id FROM walk WHERE depth > 0),
+size AS (SELECT manager_id, count(*) AS org_size FROM pairs GROUP BY 1),
+lv AS (SELECT p.manager_id, CAST(year(ce.exit_date) AS INTEGER) AS exit_year, count(*) AS leavers
+       FROM pairs p JOIN ce ON ce.emp_id = p.report_id WHERE ce.voluntary GROUP BY 1, 2)
+SELECT lv.manager_id, lv.exit_year, CAST(size.org_size AS BIGINT) AS org_size, CAST(lv.leavers AS BIGINT) AS leavers
+FROM lv JOIN size USING (manager_id)
+"""
+
+MANAGER_SPAN_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT s.manager_id, CAST(count(*) AS BIGINT) AS direct, CAST(count(*) FILTER (WHERE ce.emp_id IS NULL) AS BIGINT) AS active,
+       s.manager_id IN (SELECT emp_id FROM cs) AS known
+FROM cs s LEFT JOIN ce USING (emp_id) WHERE s.manager_id IS NOT NULL GROUP BY s.manager_id
+"""
+
+PEER_EXIT_EXPOSURE_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT l.emp_id, l.yr,
+       CAST((SELECT count(*) FROM cs t WHERE t.manager_id = s.manager_id AND t.emp_id <> l.emp_id) AS BIGINT) AS team_size,
+       CAST((SELECT count(*) FROM cs t JOIN ce x ON x.emp_id = t.emp_id
+             WHERE t.manager_id = s.manager_id AND t.emp_id <> l.emp_id AND x.voluntary
+               AND year(x.exit_date) = l.yr) AS BIGINT) AS peer_exits,
+       l.resigned
+FROM lab_base l JOIN cs s ON s.emp_id = l.emp_id WHERE s.manager_id IS NOT NULL
+"""

@@ -12,9 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffrisk.functions import sqltext as _q
 from staffrisk.functions.calendar import instant
 from staffrisk.functions.ordering import broadcast_if_small
 from staffrisk.functions.text import normalise_code, normalise_label, parse_rating
+from staffrisk.operators.cleaning import CLEAN_LEAVE_ENTRIES_SQL
 
 
 def _union(frames):
@@ -88,19 +90,22 @@ def duplicate_counts(df: DataFrame, key_cols) -> tuple[int, int, int]:
     return n, d, k
 
 
+# Business key of each growing table; leave types compare after normalisation.
 BUSINESS_KEYS = {
-    "staff": [F.col("emp_id")],
-    "assignments": [F.col("emp_id"), F.col("valid_from")],
-    "reviews": [F.col("emp_id"), F.col("review_year")],
-    "schedules": [F.col("emp_id"), F.col("month")],
-    "leave_entries": [F.col("emp_id"), F.col("leave_date"), normalise_label("leave_type").alias("leave_type")],
-    "exits": [F.col("emp_id")],
+    "staff": ["emp_id"],
+    "assignments": ["emp_id", "valid_from"],
+    "reviews": ["emp_id", "review_year"],
+    "schedules": ["emp_id", "month"],
+    "leave_entries": ["emp_id", "leave_date", "leave_type"],
+    "exits": ["emp_id"],
 }
+NORMALISED_KEYS = {"leave_type": normalise_label}
 
 
 def duplicate_report(raw: dict[str, DataFrame]) -> DataFrame:
     rows = []
-    for name, keys in BUSINESS_KEYS.items():
+    for name, names in BUSINESS_KEYS.items():
+        keys = [NORMALISED_KEYS[k](k).alias(k) if k in NORMALISED_KEYS else F.col(k) for k in names]
         n, d, k = duplicate_counts(raw[name], keys)
         rows.append((name, n, n - d, d - k))
     spark = raw["staff"].sparkSession
@@ -161,3 +166,87 @@ def code_normalisation_report(raw: dict[str, DataFrame]) -> DataFrame:
     ]).distinct()
     j = g.join(F.broadcast(known), (g.kind == known._kind) & (g.normalised == known._code), "left")
     return j.select("kind", "raw_code", "normalised", F.col("_code").isNotNull().alias("known"), "n_rows")
+
+
+# Reference SQL (DuckDB dialect, raw tables as views under their names).
+_STAFF_IDS = "(SELECT DISTINCT emp_id FROM staff)"
+
+VALIDATE_HR_RECORDS_SQL = f"""
+WITH s AS (SELECT {_q.code('site_code')} AS site, {_q.code('dept')} AS dept, birth_year, manager_id FROM staff)
+SELECT 'staff' AS table_name, 'missing_site' AS rule, CAST(count(*) FILTER (WHERE site IS NULL) AS BIGINT) AS n_rows FROM s
+UNION ALL SELECT 'staff', 'unknown_site', CAST(count(*) FILTER (WHERE site IS NOT NULL AND site NOT IN (SELECT site_code FROM sites)) AS BIGINT) FROM s
+UNION ALL SELECT 'staff', 'unknown_dept', CAST(count(*) FILTER (WHERE dept IS NOT NULL AND dept NOT IN (SELECT dept_code FROM departments)) AS BIGINT) FROM s
+UNION ALL SELECT 'staff', 'bad_birth_year', CAST(count(*) FILTER (WHERE birth_year < 1930 OR birth_year > 2010) AS BIGINT) FROM s
+UNION ALL SELECT 'staff', 'dangling_manager', CAST(count(*) FILTER (WHERE manager_id IS NOT NULL AND manager_id NOT IN {_STAFF_IDS}) AS BIGINT) FROM s
+UNION ALL SELECT 'reviews', 'bad_rating', CAST(count(*) FILTER (WHERE coalesce(TRY_CAST({_q.strip('rating')} AS DOUBLE) NOT IN (1, 2, 3, 4, 5), true)) AS BIGINT) FROM reviews
+UNION ALL SELECT 'schedules', 'null_days', CAST(count(*) FILTER (WHERE scheduled_days IS NULL) AS BIGINT) FROM schedules
+UNION ALL SELECT 'leave_entries', 'bad_days', CAST(count(*) FILTER (WHERE days <= 0 OR days > 1) AS BIGINT) FROM leave_entries
+UNION ALL SELECT 'leave_entries', 'unknown_employee', CAST(count(*) FILTER (WHERE emp_id NOT IN {_STAFF_IDS}) AS BIGINT) FROM leave_entries
+UNION ALL SELECT 'exits', 'null_type', CAST(count(*) FILTER (WHERE {_q.label('exit_type')} IS NULL) AS BIGINT) FROM exits
+"""
+
+QUARANTINE_LEAVE_ENTRIES_SQL = f"""
+WITH cle AS ({CLEAN_LEAVE_ENTRIES_SQL}),
+j AS (SELECT cle.*, CASE
+        WHEN emp_id NOT IN {_STAFF_IDS} THEN 'unknown_employee'
+        WHEN days <= 0 OR days > 1 THEN 'bad_days'
+        WHEN leave_type IS NULL THEN 'null_type'
+        WHEN status IS NULL OR status NOT IN ('approved', 'cancelled', 'pending', 'rejected') THEN 'bad_status'
+      END AS reason FROM cle)
+SELECT entry_id, emp_id, leave_date, reason FROM j WHERE reason IS NOT NULL
+"""
+
+_LEAVE_KEY = _q.label('leave_type')
+
+DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS n_rows,
+       CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS exact_repeats,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))
+            - (SELECT count(*) FROM (SELECT DISTINCT {k} FROM {t})) AS BIGINT) AS key_repeats"""
+    for t, k in [("staff", "emp_id"), ("assignments", "emp_id, valid_from"), ("reviews", "emp_id, review_year"),
+                 ("schedules", "emp_id, month"), ("leave_entries", f"emp_id, leave_date, {_LEAVE_KEY}"),
+                 ("exits", "emp_id")])
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{src}' AS source, {col} AS emp_id, CAST(count(*) AS BIGINT) AS n_rows FROM {t}
+WHERE {col} IS NOT NULL AND {col} NOT IN {_STAFF_IDS} GROUP BY {col}"""
+    for src, t, col in REFERENCES)
+
+LATE_RECORDS_REPORT_SQL = """
+WITH u AS (
+  SELECT 'reviews' AS source, review_year AS event_year,
+         submitted_at >= make_timestamp(review_year + 1, 3, 1, 0, 0, 0) AS late
+  FROM (SELECT DISTINCT review_id, review_year, submitted_at FROM reviews)
+  UNION ALL
+  SELECT 'leave_entries', year(leave_date), year(recorded_at) > year(leave_date)
+  FROM (SELECT DISTINCT entry_id, leave_date, recorded_at FROM leave_entries)
+  UNION ALL
+  SELECT 'exits', year(exit_date), year(recorded_at) > year(exit_date)
+  FROM (SELECT DISTINCT exit_id, exit_date, recorded_at FROM exits)
+  UNION ALL
+  SELECT 'assignments', year(valid_from), year(entered_at) > year(valid_from)
+  FROM (SELECT DISTINCT assign_id, valid_from, entered_at FROM assignments))
+SELECT source, CAST(event_year AS INTEGER) AS event_year, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late,
+       count(*) FILTER (WHERE late) / count(*) AS share
+FROM u GROUP BY 1, 2
+"""
+
+CODE_NORMALISATION_REPORT_SQL = f"""
+WITH raw AS (
+  SELECT 'site' AS kind, site_code AS raw_code FROM staff UNION ALL SELECT 'dept', dept FROM staff
+  UNION ALL SELECT 'site', site_code FROM assignments UNION ALL SELECT 'dept', dept FROM assignments),
+g AS (SELECT kind, raw_code, CAST(count(*) AS BIGINT) AS n_rows FROM raw GROUP BY ALL)
+SELECT kind, raw_code, {_q.code('raw_code')} AS normalised,
+       coalesce(CASE kind WHEN 'site' THEN {_q.code('raw_code')} IN (SELECT site_code FROM sites)
+                          ELSE {_q.code('raw_code')} IN (SELECT dept_code FROM departments) END, false) AS known,
+       n_rows
+FROM g
+"""
+
+LOAD_HR_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, {n} AS n_columns, "
+    f"CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct_first FROM {t}"
+    for t, n, c in [("sites", 5, "site_code"), ("departments", 5, "dept_code"), ("staff", 12, "emp_id"),
+                    ("assignments", 8, "assign_id"), ("reviews", 8, "review_id"), ("schedules", 5, "emp_id"),
+                    ("leave_entries", 8, "entry_id"), ("exits", 7, "exit_id")])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffrisk.functions.calendar import instant
+from staffrisk.operators.panel import CLEAN_CTES_SQL
 
 
 def rating_distribution(reviews_clean: DataFrame) -> DataFrame:
@@ -51,3 +52,41 @@ def transfers_and_attrition(panel: DataFrame, intervals: DataFrame) -> DataFrame
     j = p.join(mv, ["emp_id", "yr"], "left").withColumn("moved", F.coalesce("_moved", F.lit(False)))
     g = j.groupBy("yr", "moved").agg(F.count(F.lit(1)).alias("n"), F.sum("resigned").cast("long").alias("leavers"))
     return g.withColumn("rate", F.col("leavers") / F.col("n"))
+
+
+# Reference SQL (DuckDB dialect).
+RATING_DISTRIBUTION_SQL = f"""WITH {CLEAN_CTES_SQL},
+g AS (SELECT review_year, rating, count(*) AS n FROM cr GROUP BY ALL)
+SELECT review_year, rating, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY review_year) AS share FROM g
+"""
+
+MISSING_REVIEWS_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT l.emp_id, l.yr, CASE WHEN r.emp_id IS NULL THEN 'no_review' ELSE 'unrated' END AS reason,
+       l.hire_date > make_timestamp(l.yr, 10, 1, 0, 0, 0) AS hired_late
+FROM lab_base l LEFT JOIN cr r ON r.emp_id = l.emp_id AND r.review_year = l.yr
+WHERE r.rating IS NULL
+"""
+
+REVIEW_CALIBRATION_SQL = f"""WITH {CLEAN_CTES_SQL},
+rd AS (SELECT r.emp_id, r.review_year, r.reviewer_id, r.rating, h.dept
+       FROM cr r LEFT JOIN held h ON h.emp_id = r.emp_id AND h.yr = r.review_year
+       WHERE r.rating IS NOT NULL AND r.reviewer_id IS NOT NULL),
+dm AS (SELECT review_year, dept, avg(rating) AS m FROM rd GROUP BY ALL)
+SELECT rd.reviewer_id, rd.review_year, CAST(count(*) AS BIGINT) AS n, avg(rd.rating) AS mean_rating,
+       avg(rd.rating - dm.m) AS leniency
+FROM rd JOIN dm ON dm.review_year = rd.review_year AND dm.dept IS NOT DISTINCT FROM rd.dept
+GROUP BY 1, 2
+"""
+
+TRANSFERS_AND_ATTRITION_SQL = f"""WITH {CLEAN_CTES_SQL},
+iv AS (SELECT emp_id, valid_from, site_code, dept,
+              lag(site_code) OVER w AS ps, lag(dept) OVER w AS pd, row_number() OVER w AS rn
+       FROM ai WINDOW w AS (PARTITION BY emp_id ORDER BY valid_from)),
+mv AS (SELECT DISTINCT emp_id, CAST(year(valid_from) AS INTEGER) AS yr FROM iv
+       WHERE rn > 1 AND (ps IS DISTINCT FROM site_code OR pd IS DISTINCT FROM dept)),
+p AS (SELECT panel.emp_id, panel.yr, panel.resigned, mv.emp_id IS NOT NULL AS moved
+      FROM panel LEFT JOIN mv USING (emp_id, yr) WHERE panel.resigned IS NOT NULL)
+SELECT yr, moved, CAST(count(*) AS BIGINT) AS n, CAST(sum(resigned) AS BIGINT) AS leavers,
+       sum(resigned) / count(*) AS rate
+FROM p GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staffrisk.functions.calendar import FIRST_YEAR, LAST_YEAR, instant, whole_days
 from staffrisk.functions.ordering import broadcast_if_small, with_group_position
 from staffrisk.operators.asof import asof_lookup
+from staffrisk.operators.panel import CLEAN_CTES_SQL
 
 MONTH_GRID = ("month", 12 * (LAST_YEAR - FIRST_YEAR + 1))
 YEAR_GRID = ("year", LAST_YEAR - FIRST_YEAR + 1)
@@ -188,3 +189,86 @@ def exit_reason_summary(exits_clean: DataFrame) -> DataFrame:
     per_year = Window.partitionBy("exit_year")
     return g.select("exit_year", "exit_type", "reason", "n", (F.col("n") / F.sum("n").over(per_year)).alias("share"),
                     "mean_notice_days")
+
+
+# Reference SQL (DuckDB dialect): the same reports by brute force over a
+# calendar grid with DuckDB's ASOF join, an independent statement of the result.
+_SVC = "svc AS (SELECT cs.emp_id, cs.hire_date, ce.exit_date, ce.voluntary FROM cs LEFT JOIN ce USING (emp_id))"
+
+MONTHLY_HEADCOUNT_SQL = f"""WITH {CLEAN_CTES_SQL}, {_SVC},
+months AS (SELECT CAST(m AS TIMESTAMP) AS month
+           FROM range(TIMESTAMP '2018-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) AS t(m)),
+inst AS (SELECT s.emp_id, m.month FROM svc s, months m
+         WHERE s.hire_date <= m.month AND (s.exit_date IS NULL OR m.month < s.exit_date)),
+sited AS (SELECT i.month, a.site_code FROM inst i ASOF LEFT JOIN ai a ON i.emp_id = a.emp_id AND i.month >= a.valid_from)
+SELECT month, site_code, CAST(count(*) AS BIGINT) AS headcount FROM sited GROUP BY ALL
+"""
+
+ANNUAL_ATTRITION_RATE_SQL = f"""WITH {CLEAN_CTES_SQL}, {_SVC},
+years AS (SELECT CAST(y AS INTEGER) AS yr FROM range(2018, 2025) AS t(y)),
+hs AS (SELECT s.emp_id, y.yr, make_timestamp(y.yr, 1, 1, 0, 0, 0) AS at FROM svc s, years y
+       WHERE s.hire_date <= make_timestamp(y.yr, 1, 1, 0, 0, 0)
+         AND (s.exit_date IS NULL OR make_timestamp(y.yr, 1, 1, 0, 0, 0) < s.exit_date)),
+head AS (SELECT h.yr, a.site_code, count(*) AS headcount_start
+         FROM hs h ASOF LEFT JOIN ai a ON h.emp_id = a.emp_id AND h.at >= a.valid_from GROUP BY ALL),
+hires AS (SELECT CAST(year(h.hire_date) AS INTEGER) AS yr, a.site_code, count(*) AS hires
+          FROM (SELECT emp_id, hire_date FROM cs WHERE year(hire_date) BETWEEN 2018 AND 2024) h
+          ASOF LEFT JOIN ai a ON h.emp_id = a.emp_id AND h.hire_date >= a.valid_from GROUP BY ALL),
+ex AS (SELECT CAST(year(e.exit_date) AS INTEGER) AS yr, a.site_code, count(*) AS exits,
+              count(*) FILTER (WHERE e.voluntary) AS voluntary
+       FROM (SELECT emp_id, exit_date, voluntary, exit_date - INTERVAL 1 MICROSECOND AS before FROM ce
+             WHERE emp_id IN (SELECT emp_id FROM cs) AND year(exit_date) BETWEEN 2018 AND 2024) e
+       ASOF LEFT JOIN ai a ON e.emp_id = a.emp_id AND e.before >= a.valid_from GROUP BY ALL),
+k AS (SELECT yr, site_code FROM head UNION SELECT yr, site_code FROM hires UNION SELECT yr, site_code FROM ex)
+SELECT k.yr, k.site_code, CAST(coalesce(h.headcount_start, 0) AS BIGINT) AS headcount_start,
+       CAST(coalesce(hi.hires, 0) AS BIGINT) AS hires, CAST(coalesce(e.exits, 0) AS BIGINT) AS exits,
+       CAST(coalesce(e.voluntary, 0) AS BIGINT) AS voluntary,
+       CASE WHEN coalesce(h.headcount_start, 0) > 0 THEN coalesce(e.voluntary, 0) / h.headcount_start END AS rate
+FROM k
+LEFT JOIN head h ON h.yr = k.yr AND h.site_code IS NOT DISTINCT FROM k.site_code
+LEFT JOIN hires hi ON hi.yr = k.yr AND hi.site_code IS NOT DISTINCT FROM k.site_code
+LEFT JOIN ex e ON e.yr = k.yr AND e.site_code IS NOT DISTINCT FROM k.site_code
+"""
+
+COHORT_RETENTION_SQL = f"""WITH {CLEAN_CTES_SQL},
+cohort AS (SELECT emp_id, CAST(year(hire_date) AS INTEGER) AS cohort_year FROM cs WHERE year(hire_date) BETWEEN 2018 AND 2024),
+sizes AS (SELECT cohort_year, count(*) AS cohort_size FROM cohort GROUP BY 1),
+grid AS (SELECT s.cohort_year, CAST(k.k AS INTEGER) AS years_after, s.cohort_size
+         FROM sizes s, range(0, 7) AS k(k) WHERE s.cohort_year + k.k <= 2024),
+kept AS (SELECT c.cohort_year, CAST(l.yr - c.cohort_year AS INTEGER) AS years_after, count(*) AS retained
+         FROM lab_base l JOIN cohort c USING (emp_id) WHERE l.yr >= c.cohort_year GROUP BY 1, 2)
+SELECT g.cohort_year, g.years_after, CAST(g.cohort_size AS BIGINT) AS cohort_size,
+       CAST(coalesce(kept.retained, 0) AS BIGINT) AS retained, coalesce(kept.retained, 0) / g.cohort_size AS retention
+FROM grid g LEFT JOIN kept USING (cohort_year, years_after)
+"""
+
+RETENTION_CURVE_SQL = f"""WITH {CLEAN_CTES_SQL},
+e AS (SELECT CAST(date_diff('day', CAST(cs.hire_date AS DATE),
+                  CAST(coalesce(ce.exit_date, TIMESTAMP '2025-01-01') AS DATE)) AS INTEGER) AS t,
+             coalesce(ce.voluntary, false) AS ev
+      FROM cs LEFT JOIN ce USING (emp_id) WHERE cs.hire_date >= TIMESTAMP '2018-01-01'),
+per AS (SELECT t AS t_days, count(*) FILTER (WHERE ev) AS events, count(*) FILTER (WHERE NOT ev) AS censored
+        FROM e GROUP BY 1),
+r AS (SELECT t_days, CAST(sum(events + censored) OVER (ORDER BY t_days DESC) AS BIGINT) AS at_risk,
+             CAST(events AS BIGINT) AS events, CAST(censored AS BIGINT) AS censored FROM per)
+SELECT t_days, at_risk, events, censored,
+       product(1 - events / at_risk) OVER (ORDER BY t_days ROWS UNBOUNDED PRECEDING) AS survival
+FROM r
+"""
+
+TENURE_AT_EXIT_SQL = f"""WITH {CLEAN_CTES_SQL},
+t AS (SELECT ce.exit_type, date_diff('day', CAST(cs.hire_date AS DATE), CAST(ce.exit_date AS DATE)) / 365.25 AS tenure
+      FROM ce JOIN cs USING (emp_id))
+SELECT exit_type, CAST(count(*) AS BIGINT) AS n, avg(tenure) AS mean_tenure, median(tenure) AS median_tenure,
+       min(tenure) AS min_tenure, max(tenure) AS max_tenure
+FROM t GROUP BY 1
+"""
+
+EXIT_REASON_SUMMARY_SQL = f"""WITH {CLEAN_CTES_SQL},
+g AS (SELECT CAST(year(exit_date) AS INTEGER) AS exit_year, exit_type, reason, count(*) AS n,
+             avg(date_diff('day', CAST(notice_date AS DATE), CAST(exit_date AS DATE))) AS mean_notice_days
+      FROM ce GROUP BY ALL)
+SELECT exit_year, exit_type, reason, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY exit_year) AS share,
+       mean_notice_days
+FROM g
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staffrisk.operators import approx, insights, leave, org, panel, quality, reviews, workforce
 from staffrisk.plans.tables import HRData
-from staffrisk.session import reliable_checkpoint, scratch_path
+from staffrisk.session import materialize, scratch_path
 
 
 def _d(spark, data_dir) -> HRData:
@@ -126,7 +126,7 @@ def quarantine_leave_entries(spark: SparkSession, data_dir: str, out_dir: str |
     """Accepted and quarantined entries are written to two tables; the quarantined are returned."""
     d = _d(spark, data_dir)
     out = out_dir or scratch_path(spark, "leave-quarantine")
-    judged = reliable_checkpoint(quality.quarantine_reason(d.leave, d.raw("staff")))
+    judged = materialize(quality.quarantine_reason(d.leave, d.raw("staff")))
     judged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/accepted")
     judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantined")
     return spark.read.parquet(f"{out}/quarantined").select("entry_id", "emp_id", "leave_date", "reason")

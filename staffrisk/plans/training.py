@@ -13,11 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffrisk.functions import sqltext as _q
 from staffrisk.operators import encoding as enc
 from staffrisk.operators import metrics as M
 from staffrisk.operators import model as mdl
+from staffrisk.operators.features import HISTORY_CTES_SQL
 from staffrisk.plans.tables import HRData
-from staffrisk.session import reliable_checkpoint, scratch_path
+from staffrisk.session import materialize, scratch_path
 
 
 @dataclass
@@ -39,7 +41,7 @@ _RUNS: dict[tuple, TrainingRun] = {}
 
 def history_of(data: HRData) -> DataFrame:
     """The feature panel, materialised once: the model reads it many times."""
-    return reliable_checkpoint(data.history)
+    return materialize(data.history)
 
 
 def fit_run(spark: SparkSession, data_dir: str, weighted: bool = False, **params) -> TrainingRun:
@@ -53,7 +55,7 @@ def fit_run(spark: SparkSession, data_dir: str, weighted: bool = False, **params
         weight = "_w"
     model = mdl.fit_attrition_model(train, weight=weight, **params)
     held_out = hist.where(F.col("split").isin("valid", "test"))
-    scores = reliable_checkpoint(model.score(held_out))
+    scores = materialize(model.score(held_out))
     sweep = M.threshold_sweep(scores.where(F.col("split") == "valid"))
     model.threshold = M.best_threshold(sweep)
     path = scratch_path(spark, "attrition-model")
@@ -131,7 +133,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, seed: int = 7) ->
     from staffrisk.functions.ordering import with_position
     run = training_run(spark, data_dir)
     model = run.model
-    valid = reliable_checkpoint(model.features(run.history.where(F.col("split") == "valid")))
+    valid = materialize(model.features(run.history.where(F.col("split") == "valid")))
     base = M.auc_value(mdl.apply_classifier(model.pipeline, valid, model.feature_order))
     rows = []
     keyed = with_position(valid, [F.asc("emp_id"), F.asc("yr")], "_row")
@@ -192,7 +194,7 @@ def cross_validate(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     train = hist.where(F.col("split") == "train")
     out = []
     for f in range(5):
-        scored = reliable_checkpoint(_cv_fold(train, f, **params))
+        scored = materialize(_cv_fold(train, f, **params))
         sweep = M.threshold_sweep(scored)
         best = sweep.where("best").select("f_beta").first()
         counts = scored.agg(F.count(F.lit(1)).alias("n"), F.sum("resigned").alias("p")).first()
@@ -241,3 +243,66 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, ["emp_id", "yr"]).select(
         "emp_id", "yr", "score_before", "score_after", "flag_before", "flag_after")
 
+
+
+# Reference SQL (DuckDB dialect) for the deterministic pre-model steps.
+_SPLIT_CTES = HISTORY_CTES_SQL + f""",
+sp AS (SELECT *, {_q.fold('emp_id')} AS fold,
+              CASE WHEN yr <= 2021 THEN 'train' WHEN yr = 2022 THEN 'valid'
+                   WHEN yr = 2023 THEN 'test' WHEN yr = 2024 THEN 'score' END AS split FROM hist),
+tr AS (SELECT * FROM sp WHERE split = 'train'),
+pr AS (SELECT avg(resigned) AS prior FROM tr),
+te AS (
+  SELECT 'site_code' AS "column", site_code AS category, count(*) AS n, sum(resigned) AS positives FROM tr GROUP BY 2
+  UNION ALL
+  SELECT 'dept', dept, count(*), sum(resigned) FROM tr GROUP BY 2)"""
+
+TARGET_ENCODE_SQL = f"""WITH {_SPLIT_CTES}
+SELECT "column", category, CAST(n AS BIGINT) AS n, CAST(positives AS BIGINT) AS positives,
+       (positives + 20 * prior) / (n + 20) AS encoded, prior
+FROM te, pr
+"""
+
+TARGET_ENCODE_OOF_SQL = f"""WITH {_SPLIT_CTES},
+ff AS (SELECT fold, count(*) AS n, sum(resigned) AS p FROM tr GROUP BY 1),
+ft AS (SELECT count(*) AS n, sum(resigned) AS p FROM tr),
+cf AS (SELECT 'site_code' AS col, site_code AS c, fold, count(*) AS n, sum(resigned) AS p FROM tr GROUP BY 2, 3
+       UNION ALL SELECT 'dept', dept, fold, count(*), sum(resigned) FROM tr GROUP BY 2, 3),
+ct AS (SELECT col, c, sum(n) AS n, sum(p) AS p FROM cf GROUP BY 1, 2),
+oof AS (
+  SELECT r.emp_id, r.yr,
+    ((coalesce(st.p, 0) - coalesce(sf.p, 0)) + 20 * ((ft.p - ff.p) / (ft.n - ff.n)))
+      / ((coalesce(st.n, 0) - coalesce(sf.n, 0)) + 20) AS site_te,
+    ((coalesce(dt.p, 0) - coalesce(df.p, 0)) + 20 * ((ft.p - ff.p) / (ft.n - ff.n)))
+      / ((coalesce(dt.n, 0) - coalesce(df.n, 0)) + 20) AS dept_te
+  FROM tr r CROSS JOIN ft JOIN ff ON ff.fold = r.fold
+  LEFT JOIN ct st ON st.col = 'site_code' AND st.c IS NOT DISTINCT FROM r.site_code
+  LEFT JOIN cf sf ON sf.col = 'site_code' AND sf.c IS NOT DISTINCT FROM r.site_code AND sf.fold = r.fold
+  LEFT JOIN ct dt ON dt.col = 'dept' AND dt.c IS NOT DISTINCT FROM r.dept
+  LEFT JOIN cf df ON df.col = 'dept' AND df.c IS NOT DISTINCT FROM r.dept AND df.fold = r.fold),
+rest AS (
+  SELECT r.emp_id, r.yr,
+    coalesce((s.positives + 20 * pr.prior) / (s.n + 20), pr.prior) AS site_te,
+    coalesce((d.positives + 20 * pr.prior) / (d.n + 20), pr.prior) AS dept_te
+  FROM sp r CROSS JOIN pr
+  LEFT JOIN te s ON s."column" = 'site_code' AND s.category IS NOT DISTINCT FROM r.site_code
+  LEFT JOIN te d ON d."column" = 'dept' AND d.category IS NOT DISTINCT FROM r.dept
+  WHERE r.split <> 'train')
+SELECT * FROM oof UNION ALL SELECT * FROM rest
+"""
+
+_FEATS = ["perf", "leave_rate", "perf_delta_1", "perf_delta_2", "leave_rate_delta_1", "leave_rate_delta_2",
+          "job_grade", "tenure_years"]
+
+PREPARE_FEATURES_SQL = f"""WITH {_SPLIT_CTES},
+mu AS (SELECT {', '.join(f'coalesce(avg(CAST({c} AS DOUBLE)), 0.0) AS m_{c}' for c in _FEATS)} FROM tr)
+SELECT emp_id, yr, {', '.join(f'coalesce(CAST({c} AS DOUBLE), m_{c}) AS {c}' for c in _FEATS)},
+       {', '.join(f'{c} IS NULL AS {c}_missing' for c in _FEATS)}
+FROM sp CROSS JOIN mu
+"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {_SPLIT_CTES},
+c AS (SELECT resigned, count(*) AS n FROM tr GROUP BY 1)
+SELECT CAST(resigned AS INTEGER) AS resigned, CAST(n AS BIGINT) AS n, (SELECT count(*) FROM tr) / (2.0 * n) AS weight
+FROM c
+"""

@@ -44,10 +44,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/staffrisk/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df):
-    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table below the checkpoint root and read it back.
 
-    Survives the loss of executors, unlike a local checkpoint.
+    Cuts the lineage in one computation (an eager ``checkpoint`` runs the plan
+    once to count and again to save), survives the loss of executors, and later
+    reads prune columns and push filters into the stored files.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from staffrisk.session import reliable_checkpoint
+from staffrisk.session import materialize
 
 BUCKETS = 64
 
@@ -69,7 +69,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
             merged = old.join(upd.select(*keys).distinct(), keys, "left_anti").unionByName(upd)
     if not touched:
         return read_keyed(spark, path) if stored is not None else updates.limit(0)
-    merged = reliable_checkpoint(merged)
+    merged = materialize(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(path))
     return spark.read.parquet(path).drop("_bucket")

@@ -79,7 +79,7 @@ def spark_rows(df) -> list[tuple]:
 
 def sql_rows(data_dir: str, sql: str, columns) -> list[tuple]:
     con = duck(data_dir)
-    res = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) AS q").fetchall()
+    res = con.execute("SELECT " + ", ".join(f'"{c}"' for c in columns) + f" FROM ({sql}) AS q").fetchall()
     return rows_of(res)
 
 
