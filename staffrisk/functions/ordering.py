@@ -95,3 +95,14 @@ def running_sum(df: DataFrame, group_cols, order_cols, value_cols, suffix: str =
     for v in value_cols:
         out = out.withColumn(v + suffix, F.col(f"_l_{v}") + F.col(f"_o_{v}"))
     return out.drop("_pid", *[f"_l_{v}" for v in value_cols], *[f"_o_{v}" for v in value_cols])
+
+
+def unpivot_levels(df: DataFrame, factors: dict, keep=(), name: str = "factor", value: str = "level") -> DataFrame:
+    """One row per (input row, factor) with the factor's value as text, from one scan.
+
+    An ``explode`` over an array of structs, so the input plan runs once rather
+    than once per factor as a union of projections would. ``keep`` names
+    columns carried along.
+    """
+    cells = F.array(*[F.struct(F.lit(k).alias(name), v.cast("string").alias(value)) for k, v in factors.items()])
+    return df.select(*keep, F.explode(cells).alias("_cell")).select(*keep, f"_cell.{name}", f"_cell.{value}")

@@ -8,19 +8,18 @@ row's own fold, so all folds cost a single pass.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffrisk.functions.ordering import unpivot_levels
+
 SMOOTHING = 20
 
 
-def _long_categories(train: DataFrame, cols, label: str, extra=()) -> DataFrame:
-    """Unpivot ``cols`` into (column, category) rows, categories as text."""
-    parts = [train.select(F.lit(c).alias("column"), F.col(c).cast("string").alias("category"),
-                          F.col(label).alias("_y"), *extra) for c in cols]
-    return reduce(DataFrame.unionByName, parts)
+def _long_categories(train: DataFrame, cols, label: str, keep=()) -> DataFrame:
+    """Unpivot ``cols`` into (column, category) rows, categories as text, in one scan."""
+    base = train.select(F.col(label).alias("_y"), *keep, *cols)
+    return unpivot_levels(base, {c: F.col(c) for c in cols}, ["_y", *keep], "column", "category")
 
 
 def target_encode(train: DataFrame, cols, label: str = "resigned", smoothing: float = SMOOTHING) -> DataFrame:
@@ -77,7 +76,7 @@ def target_encode_oof(train: DataFrame, cols, label: str = "resigned", fold: str
     """
     m = F.lit(float(smoothing))
     t = train.where(F.col(label).isNotNull())
-    by_fold = (_long_categories(t, cols, label, [F.col(fold)]).groupBy("column", "category", fold)
+    by_fold = (_long_categories(t, cols, label, [fold]).groupBy("column", "category", fold)
                .agg(F.count(F.lit(1)).alias("n_f"), F.sum("_y").cast("long").alias("p_f")))
     totals = by_fold.groupBy("column", "category").agg(F.sum("n_f").alias("n_t"), F.sum("p_f").alias("p_t"))
     # One row per fold reaches the driver.

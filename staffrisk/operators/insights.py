@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffrisk.functions.ordering import with_group_position, with_position
+from staffrisk.functions.ordering import unpivot_levels, with_group_position, with_position
 from staffrisk.functions.scoring import safe_ratio
 from staffrisk.operators.metrics import deciles
 
@@ -104,10 +104,8 @@ def factor_lift(rows: DataFrame, factors: dict, label: str = "resigned") -> Data
     """Resignation rate per level of each factor and its ratio to the overall rate."""
     d = rows.where(F.col(label).isNotNull())
     overall = d.agg(F.avg(F.col(label).cast("double"))).first()[0]
-    long = None
-    for name, expr in factors.items():
-        part = d.select(F.lit(name).alias("factor"), expr.cast("string").alias("level"), F.col(label).alias("_y"))
-        long = part if long is None else long.unionByName(part)
+    long = unpivot_levels(d.select(F.col(label).alias("_y"), *[e.alias(f"_f{i}") for i, e in enumerate(factors.values())]),
+                          {k: F.col(f"_f{i}") for i, k in enumerate(factors)}, ["_y"])
     g = long.groupBy("factor", "level").agg(F.count(F.lit(1)).alias("n"), F.sum("_y").cast("long").alias("leavers"))
     rate = F.col("leavers") / F.col("n")
     return g.select("factor", "level", "n", "leavers", rate.alias("rate"),

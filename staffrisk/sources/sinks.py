@@ -31,11 +31,13 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
            version: str | None = None, replace_groups: list[str] | None = None,
-           deletes: DataFrame | None = None, buckets: int = BUCKETS) -> DataFrame:
+           deletes: DataFrame | None = None, buckets: int = BUCKETS, order: list[str] | None = None,
+           pick: str = "max") -> DataFrame:
     """Merge ``updates`` into the keyed table at ``path`` and return the stored table.
 
     * ``version``: per key the row with the greatest version wins, whether it is
-      stored or new, so an older row never overwrites a newer one.
+      stored or new, so an older row never overwrites a newer one. ``order``
+      (several columns) with ``pick="min"`` or ``"max"`` generalises it.
     * otherwise new rows replace stored rows with the same key.
     * ``replace_groups``: every stored row of a group present in ``updates`` (or
       listed in ``deletes``) is dropped first, which also removes rows that no
@@ -52,8 +54,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     stored = read_keyed(spark, path)
     if stored is None:
         merged = upd
-        if version:
-            merged = _newest(merged, keys, version)
+        if version or order:
+            merged = _newest(merged, keys, version, order, pick)
     else:
         old = (spark.read.parquet(path).where(F.col("_bucket").isin(touched))
                .select(*cols, "_bucket"))
@@ -63,8 +65,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                 gone = gone.unionByName(deletes.select(*replace_groups))
             old = old.join(gone.distinct(), replace_groups, "left_anti")
             merged = old.unionByName(upd)
-        elif version:
-            merged = _newest(old.unionByName(upd), keys, version)
+        elif version or order:
+            merged = _newest(old.unionByName(upd), keys, version, order, pick)
         else:
             merged = old.join(upd.select(*keys).distinct(), keys, "left_anti").unionByName(upd)
     if not touched:
@@ -75,11 +77,13 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     return spark.read.parquet(path).drop("_bucket")
 
 
-def _newest(df: DataFrame, keys: list[str], version: str) -> DataFrame:
-    """Per key the row with the greatest ``version`` (partial aggregation, skew-safe)."""
-    rest = [c for c in df.columns if c not in keys and c != version]
-    packed = F.struct(F.col(version), *[F.col(c) for c in rest])
-    return df.groupBy(*keys).agg(F.max(packed).alias("_r")).select(*keys, "_r.*")
+def _newest(df: DataFrame, keys: list[str], version: str | None, order=None, pick: str = "max") -> DataFrame:
+    """Per key the row that is greatest (or least) by the order columns (partial aggregation)."""
+    first = list(order) if order else [version]
+    rest = [c for c in df.columns if c not in keys and c not in first]
+    packed = F.struct(*[F.col(c) for c in first + rest])
+    agg = F.min(packed) if pick == "min" else F.max(packed)
+    return df.groupBy(*keys).agg(agg.alias("_r")).select(*keys, "_r.*").select(*df.columns)
 
 
 def write_group_csv(df: DataFrame, path: str, group: str, order: str) -> None:
