@@ -42,13 +42,13 @@ def spark():
     yield s
 
 
-def duck(data_dir: str, tables=HR_TABLES) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view per Parquet table of ``data_dir``, named after the table."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        path = f"{data_dir}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for f in sorted(os.listdir(data_dir)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
     return con
 
 
