@@ -70,18 +70,17 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.005, error: float
 
     schema = f"{key} long, c long, n long"
     parts = df.select(key).mapInPandas(summarise, schema)
+    # Adding the summaries is a distributed aggregate; the null key carries row counts.
     merged = parts.groupBy(key).agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
-
-    def reduce_all(batches):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        n = int(pdf["n"].sum())
-        c = pdf[pdf[key].notna()][[key, "c"]]
-        c = _misra_gries(c, k, key)
-        c = c[c["c"] > (support - error) * n]
-        yield pd.DataFrame({key: c[key].astype("int64"), "est_entries": c["c"].astype("int64")})
-
-    # The merged summaries hold at most partitions * k rows: one task can finish them.
-    return merged.coalesce(1).mapInPandas(reduce_all, f"{key} long, est_entries long")
+    n = merged.agg(F.sum("n")).first()[0] or 0
+    counters = merged.where(F.col(key).isNotNull())
+    # Reducing the merged summary to k counters subtracts its (k+1)-th largest
+    # count; a top-(k+1) keeps at most k+1 rows per task before one small merge.
+    top = [r["c"] for r in counters.orderBy(F.desc("c")).limit(k + 1).select("c").collect()]
+    cut = top[k] if len(top) > k else 0
+    est = F.col("c") - F.lit(cut)
+    return counters.where(est > F.lit((support - error) * n)).select(
+        F.col(key).cast("long").alias(key), est.cast("long").alias("est_entries"))
 
 
 def stratified_sample(train: DataFrame, label: str = "resigned", rate: float = 0.25, seed: int = 42,

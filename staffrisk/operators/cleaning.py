@@ -47,11 +47,18 @@ def normalise_staff(staff: DataFrame) -> DataFrame:
     )
 
 
-def clean_staff(staff: DataFrame) -> DataFrame:
-    """One current record per employee: the version with the latest ``updated_at``."""
-    rest = [c for c in STAFF_COLUMNS if c not in ("emp_id", "updated_at")]
+def clean_staff(staff: DataFrame, columns=None) -> DataFrame:
+    """One current record per employee: the version with the latest ``updated_at``.
+
+    ``columns`` limits the record to the columns a caller needs; only those are
+    packed into the aggregate, so the scan reads nothing else.
+    """
+    wanted = [c for c in STAFF_COLUMNS if columns is None or c in columns or c in ("emp_id", "updated_at")]
+    rest = [c for c in wanted if c not in ("emp_id", "updated_at")]
     latest = _latest(staff, ["emp_id"], ["updated_at"], rest)
-    return normalise_staff(latest).select(*STAFF_COLUMNS)
+    full = [c for c in STAFF_COLUMNS if c not in wanted]
+    padded = latest.select("*", *[F.lit(None).cast(staff.schema[c].dataType).alias(c) for c in full])
+    return normalise_staff(padded).select(*wanted)
 
 
 def assignment_intervals(assignments: DataFrame) -> DataFrame:
@@ -90,6 +97,17 @@ def clean_exits(exits: DataFrame) -> DataFrame:
     )
 
 
+def exit_dates(exits: DataFrame) -> DataFrame:
+    """The chosen separation per employee reduced to (emp_id, exit_date, voluntary).
+
+    Same choice as ``clean_exits`` while reading only the columns that decide it.
+    """
+    e = exits.select("emp_id", "exit_id", "exit_date", normalise_label("exit_type").alias("_t")).withColumn(
+        "_not_resign", F.when(F.col("_t") == "resign", 0).otherwise(1))
+    first = _latest(e, ["emp_id"], ["exit_date", "_not_resign", "exit_id"], [], pick=F.min)
+    return first.select("emp_id", "exit_date", (F.col("_not_resign") == 0).alias("voluntary"))
+
+
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """The usable review per (emp_id, review_year): drafts dropped, latest submission wins."""
     r = reviews.select(

@@ -33,40 +33,46 @@ def _day_number(ts) -> F.Column:
     return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
 
 
-def spells(dates: DataFrame, key: str = "emp_id", date: str = "leave_date") -> DataFrame:
-    """Label runs of leave dates: the next date is the next day, or Monday after a Friday."""
-    w = Window.partitionBy(key).orderBy(date)
+def spells(dates: DataFrame, key: str = "emp_id", date: str = "leave_date", tie=()) -> DataFrame:
+    """Label runs of leave dates: the next date is the same day, the next day,
+    or the Monday after a Friday. ``tie`` orders rows that share a date."""
+    w = Window.partitionBy(key).orderBy(date, *tie)
     prev = F.lag(date).over(w)
     gap = _day_number(F.col(date)) - _day_number(prev)
     # dayofweek: 1 = Sunday ... 6 = Friday.
-    joined = (gap == 1) | ((F.dayofweek(prev) == 6) & (gap == 3))
-    marked = dates.withColumn("_new", F.when(prev.isNull() | ~joined, 1).otherwise(0))
+    joined = (gap <= 1) | ((F.dayofweek(prev) == 6) & (gap == 3))
+    marked = dates.withColumn("_new", F.when(prev.isNull() | ~joined, 1).otherwise(0)).withColumn(
+        "day_start", F.when(prev.isNull() | (gap != 0), 1).otherwise(0))
     return marked.withColumn("spell", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
 
 
 def absence_spells(leave_clean: DataFrame) -> DataFrame:
-    """Runs of consecutive working days of leave, with length and most frequent type."""
+    """Runs of consecutive working days of leave, with length and most frequent type.
+
+    One pass: entries are counted per (employee, date, type), the runs are
+    labelled over those rows (rows of one date share a run), and both the
+    run lengths and the type counts aggregate from the labelled rows.
+    """
     v = leave_clean.where("valid").select("emp_id", F.to_date("leave_date").alias("d"), "leave_type")
     per_type = v.groupBy("emp_id", "d", "leave_type").agg(F.count(F.lit(1)).alias("_k"))
-    dates = per_type.select("emp_id", "d").distinct()
-    labelled = spells(dates, "emp_id", "d")
-    runs = labelled.groupBy("emp_id", "spell").agg(
-        F.min("d").alias("start"), F.max("d").alias("end"), F.count(F.lit(1)).alias("n_days"))
-    typed = (per_type.where(F.col("leave_type").isNotNull()).join(labelled, ["emp_id", "d"])
-             .groupBy("emp_id", "spell", "leave_type").agg(F.sum("_k").alias("_k")))
-    # Most entries first, then the alphabetically first type.
-    main = typed.groupBy("emp_id", "spell").agg(F.min(F.struct((-F.col("_k")).alias("k"), "leave_type")).alias("_m"))
-    out = runs.join(main, ["emp_id", "spell"], "left")
-    return out.select("emp_id", F.col("start").cast("timestamp_ntz").alias("start_date"),
-                      F.col("end").cast("timestamp_ntz").alias("end_date"), F.col("n_days").cast("int").alias("n_days"),
-                      F.col("_m.leave_type").alias("main_type"))
+    labelled = spells(per_type, "emp_id", "d", tie=[F.col("leave_type").asc_nulls_first()])
+    by_type = labelled.groupBy("emp_id", "spell", "leave_type").agg(
+        F.sum("_k").alias("_k"), F.min("d").alias("_s"), F.max("d").alias("_e"), F.sum("day_start").alias("_days"))
+    # Most entries first, then the alphabetically first type; null types only when nothing else.
+    main = F.min(F.when(F.col("leave_type").isNotNull(), F.struct((-F.col("_k")).alias("k"), "leave_type")))
+    runs = by_type.groupBy("emp_id", "spell").agg(
+        F.min("_s").alias("start"), F.max("_e").alias("end"),
+        F.sum("_days").alias("n_days"), main.alias("_m"))
+    return runs.select("emp_id", F.col("start").cast("timestamp_ntz").alias("start_date"),
+                       F.col("end").cast("timestamp_ntz").alias("end_date"), F.col("n_days").cast("int").alias("n_days"),
+                       F.col("_m.leave_type").alias("main_type"))
 
 
 def bradford_factor(leave_clean: DataFrame) -> DataFrame:
     """Spells squared times days of sick leave per employee and year of spell start."""
     sick = (leave_clean.where(F.col("valid") & (F.col("leave_type") == "sick"))
             .select("emp_id", F.to_date("leave_date").alias("d")).distinct())
-    runs = spells(sick, "emp_id", "d").groupBy("emp_id", "spell").agg(
+    runs = spells(sick, "emp_id", "d").drop("day_start").groupBy("emp_id", "spell").agg(
         F.min("d").alias("start"), F.count(F.lit(1)).alias("n"))
     g = runs.groupBy("emp_id", F.year("start").cast("int").alias("yr")).agg(
         F.count(F.lit(1)).cast("int").alias("spells"), F.sum("n").cast("int").alias("sick_days"))

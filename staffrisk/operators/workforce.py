@@ -25,23 +25,28 @@ def service_segments(staff_clean: DataFrame, exits_clean: DataFrame, intervals:
     """Half-open spans [seg_start, seg_end) in which an employee is in service at one site.
 
     Before the first assignment the site is null; ``seg_end`` null means open.
+    One left join of service spans with intervals yields every segment: each
+    interval row gives its own span, and the first one also the span before it.
     """
     svc = staff_clean.select("emp_id", "hire_date").join(
         exits_clean.select("emp_id", "exit_date"), "emp_id", "left")
-    iv = intervals.select("emp_id", "valid_from", "valid_to", "site_code")
-    first = iv.groupBy("emp_id").agg(F.min("valid_from").alias("first_from"))
-    held = svc.join(iv, "emp_id").select(
-        "emp_id", "site_code",
-        F.greatest("hire_date", "valid_from").alias("seg_start"),
-        F.when(F.col("valid_to").isNull(), F.col("exit_date"))
-        .when(F.col("exit_date").isNull(), F.col("valid_to"))
-        .otherwise(F.least("valid_to", "exit_date")).alias("seg_end"))
-    before = svc.join(first, "emp_id", "left").select(
-        "emp_id", F.lit(None).cast("string").alias("site_code"), F.col("hire_date").alias("seg_start"),
-        F.when(F.col("first_from").isNull(), F.col("exit_date"))
-        .when(F.col("exit_date").isNull(), F.col("first_from"))
-        .otherwise(F.least("first_from", "exit_date")).alias("seg_end"))
-    segs = held.unionByName(before)
+    first = Window.partitionBy("emp_id").orderBy("valid_from")
+    iv = intervals.select("emp_id", "valid_from", "valid_to", "site_code",
+                          (F.row_number().over(first) == 1).alias("_first"))
+    j = svc.join(iv, "emp_id", "left")
+
+    def end_of(a, b):
+        return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.least(a, b))
+
+    seg = "struct<site_code:string,seg_start:timestamp_ntz,seg_end:timestamp_ntz>"
+    held = F.when(F.col("valid_from").isNotNull(), F.struct(
+        F.col("site_code"), F.greatest("hire_date", "valid_from").alias("seg_start"),
+        end_of(F.col("valid_to"), F.col("exit_date")).alias("seg_end")))
+    before = F.when(F.col("valid_from").isNull() | F.col("_first"), F.struct(
+        F.lit(None).cast("string").alias("site_code"), F.col("hire_date").alias("seg_start"),
+        end_of(F.col("valid_from"), F.col("exit_date")).alias("seg_end")))
+    cells = F.filter(F.array(held.cast(seg), before.cast(seg)), lambda x: x.isNotNull())
+    segs = j.select("emp_id", F.explode(cells).alias("_s")).select("emp_id", "_s.*")
     return segs.where(F.col("seg_end").isNull() | (F.col("seg_start") < F.col("seg_end")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffrisk.operators import approx, insights, leave, org, panel, quality, reviews, workforce
+from staffrisk.operators.features import HISTORY_CTES_SQL
 from staffrisk.plans.tables import HRData
 from staffrisk.session import materialize, scratch_path
 
@@ -183,3 +184,22 @@ def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("feature", "bin", "p_ref", "p_cur", "psi_term")
+
+
+# Reference SQL (DuckDB dialect).
+FEATURE_DRIFT_PSI_SQL = f"""WITH {HISTORY_CTES_SQL},
+b AS (SELECT CASE WHEN yr <= 2021 THEN 'ref' WHEN yr = 2024 THEN 'cur' END AS side,
+             coalesce(CAST(perf AS VARCHAR), 'null') AS perf_b,
+             coalesce(CAST(job_grade AS VARCHAR), 'null') AS grade_b,
+             coalesce(CAST(CAST(CASE WHEN work_days > 0 THEN least(15, floor(50 * leave_days / work_days)) END
+                               AS BIGINT) AS VARCHAR), 'null') AS lr_b
+      FROM hist),
+long AS (SELECT side, 'perf' AS feature, perf_b AS bin FROM b WHERE side IS NOT NULL
+         UNION ALL SELECT side, 'job_grade', grade_b FROM b WHERE side IS NOT NULL
+         UNION ALL SELECT side, 'leave_rate', lr_b FROM b WHERE side IS NOT NULL),
+c AS (SELECT feature, bin, count(*) FILTER (WHERE side = 'ref') AS nr, count(*) FILTER (WHERE side = 'cur') AS nc
+      FROM long GROUP BY 1, 2),
+t AS (SELECT feature, bin, greatest(nr / sum(nr) OVER (PARTITION BY feature), 0.0001) AS p_ref,
+             greatest(nc / sum(nc) OVER (PARTITION BY feature), 0.0001) AS p_cur FROM c)
+SELECT feature, bin, p_ref, p_cur, (p_cur - p_ref) * ln(p_cur / p_ref) AS psi_term FROM t
+"""

@@ -52,13 +52,23 @@ class HRData:
     def leave(self) -> DataFrame:
         return cleaning.clean_leave_entries(self.raw("leave_entries"))
 
+    @cached_property
+    def hires(self) -> DataFrame:
+        """(emp_id, hire_date) of the current staff records, reading only those columns."""
+        return cleaning.clean_staff(self.raw("staff"), ["hire_date"])
+
+    @cached_property
+    def separations(self) -> DataFrame:
+        """(emp_id, exit_date, voluntary) of the chosen separations."""
+        return cleaning.exit_dates(self.raw("exits"))
+
     @cached_property
     def labels(self) -> DataFrame:
-        return panel.build_labels(self.staff, self.exits)
+        return panel.build_labels(self.hires, self.separations)
 
     @cached_property
     def panel(self) -> DataFrame:
-        return panel.build_panel(self.staff, self.exits, self.intervals, self.reviews,
+        return panel.build_panel(self.hires, self.separations, self.intervals, self.reviews,
                                  self.schedules, self.leave)
 
     @cached_property

@@ -79,11 +79,13 @@ def test_metrics(scored: DataFrame) -> DataFrame:
 def train_attrition_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: split sizes, the tuned threshold and test-year metrics."""
     run = training_run(spark, data_dir)
-    sizes = run.history.agg(*[F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "valid", "test")])
-    m = test_metrics(run.scored)
-    return sizes.join(m).select(  # both sides hold one row
-        "n_train", "n_valid", "n_test", F.lit(run.threshold).alias("threshold"),
-        "tp", "fp", "fn", "tn", "precision", "recall", "f_beta")
+    sizes = run.history.agg(*[F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "valid", "test")]).first()
+    m = test_metrics(run.scored).first()
+    row = (sizes["n_train"], sizes["n_valid"], sizes["n_test"], run.threshold,
+           m["tp"], m["fp"], m["fn"], m["tn"], m["precision"], m["recall"], m["f_beta"])
+    return spark.createDataFrame([row], "n_train bigint, n_valid bigint, n_test bigint, threshold double, "
+                                        "tp bigint, fp bigint, fn bigint, tn bigint, precision double, "
+                                        "recall double, f_beta double")
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
