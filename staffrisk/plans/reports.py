@@ -19,27 +19,27 @@ def _d(spark, data_dir) -> HRData:
 
 def annual_attrition_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _d(spark, data_dir)
-    return workforce.annual_attrition_rate(d.staff, d.exits, d.intervals)
+    return workforce.annual_attrition_rate(d.hires, d.separations, d.intervals)
 
 
 def monthly_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _d(spark, data_dir)
-    return workforce.monthly_headcount(d.staff, d.exits, d.intervals)
+    return workforce.monthly_headcount(d.hires, d.separations, d.intervals)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _d(spark, data_dir)
-    return workforce.cohort_retention(d.staff, d.labels)
+    return workforce.cohort_retention(d.hires, d.labels)
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _d(spark, data_dir)
-    return workforce.retention_curve(d.staff, d.exits)
+    return workforce.retention_curve(d.hires, d.separations)
 
 
 def tenure_at_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _d(spark, data_dir)
-    return workforce.tenure_at_exit(d.staff, d.exits)
+    return workforce.tenure_at_exit(d.hires, d.exits)
 
 
 def exit_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _d(spark, data_dir)
-    return reviews.missing_reviews(d.labels, d.reviews, d.staff)
+    return reviews.missing_reviews(d.labels, d.reviews, d.hires)
 
 
 def transfers_and_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,21 +100,21 @@ def transfers_and_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_span(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _d(spark, data_dir)
-    return org.manager_span(d.staff, d.exits)
+    return org.manager_span(d.staff_with("manager_id"), d.separations)
 
 
 def org_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return org.org_depth(_d(spark, data_dir).staff)
+    return org.org_depth(_d(spark, data_dir).staff_with("manager_id"))
 
 
 def team_attrition_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _d(spark, data_dir)
-    return org.team_attrition_by_manager(d.staff, d.exits)
+    return org.team_attrition_by_manager(d.staff_with("manager_id"), d.separations)
 
 
 def peer_exit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _d(spark, data_dir)
-    return org.peer_exit_exposure(d.labels, d.staff, d.exits)
+    return org.peer_exit_exposure(d.labels, d.staff_with("manager_id"), d.separations)
 
 
 # Data quality.

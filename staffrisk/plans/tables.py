@@ -57,6 +57,10 @@ class HRData:
         """(emp_id, hire_date) of the current staff records, reading only those columns."""
         return cleaning.clean_staff(self.raw("staff"), ["hire_date"])
 
+    def staff_with(self, *columns: str) -> DataFrame:
+        """Current staff records holding only ``columns`` (plus the key)."""
+        return cleaning.clean_staff(self.raw("staff"), list(columns))
+
     @cached_property
     def separations(self) -> DataFrame:
         """(emp_id, exit_date, voluntary) of the chosen separations."""
