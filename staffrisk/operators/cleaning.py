@@ -223,3 +223,18 @@ SELECT DISTINCT entry_id, emp_id, leave_date, {_q.label('leave_type')} AS leave_
        coalesce({_q.label('status')} = 'approved', false) AND days > 0 AND days <= 1 AS valid
 FROM leave_entries
 """
+
+
+def clean_records(df: DataFrame, keys, codes=(), numerics=(), order_by=()) -> DataFrame:
+    """Generic cleaning of an export: codes stripped and upper-cased (blank becomes
+    null), numeric texts parsed (unparseable values and NaN become null), and one
+    row per key - the last by ``order_by``, which must order the rows of a key totally.
+    """
+    out = df
+    for c in codes:
+        out = out.withColumn(c, normalise_code(c))
+    for c in numerics:
+        x = strip_ws(F.col(c).cast("string")).try_cast("double")
+        out = out.withColumn(c, F.when(~F.isnan(x), x))
+    rest = [c for c in out.columns if c not in keys and c not in order_by]
+    return _latest(out, list(keys), list(order_by), rest).select(*df.columns)

@@ -120,3 +120,14 @@ def leave_band(leave="leave_days", work="work_days", steps: int = 20) -> F.Colum
     k = F.when((k + 1) * F.col(work) <= F.lit(steps) * F.col(leave), k + 1).otherwise(k)
     return F.when(F.col(work) > 0, F.format_string("%.2f", k / F.lit(float(steps))))
 
+
+
+def rate_by_band(rows: DataFrame, group: str, value: str, bands, label: str = "resigned") -> DataFrame:
+    """Resignation rate per group and band of a numeric column; ``bands`` lists
+    (lower bound, name) in increasing order, the first band taking everything below."""
+    band = F.lit(bands[0][1])
+    for lo, name in bands[1:]:
+        band = F.when(F.col(value) >= lo, F.lit(name)).otherwise(band)
+    d = rows.where(F.col(label).isNotNull()).withColumn("tenure_band", band)
+    g = d.groupBy(group, "tenure_band").agg(F.count(F.lit(1)).alias("n"), F.sum(label).cast("long").alias("leavers"))
+    return g.withColumn("rate", F.col("leavers") / F.col("n"))

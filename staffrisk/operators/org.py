@@ -86,7 +86,7 @@ def _cycle_chains(rest: DataFrame, max_rounds: int) -> DataFrame:
         out = out.unionByName(f)
     return out.where("_stop").select(
         "emp_id", F.size("path").alias("depth"),
-        F.coalesce(F.element_at("path", -1), F.col("emp_id")).alias("top_id"),
+        F.coalesce(F.try_element_at("path", F.lit(-1)), F.col("emp_id")).alias("top_id"),
         F.lit("cycle").alias("end"), "path")
 
 

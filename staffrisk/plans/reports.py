@@ -117,6 +117,15 @@ def peer_exit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return org.peer_exit_exposure(d.labels, d.staff_with("manager_id"), d.separations)
 
 
+def attrition_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resignation rate of labelled panel rows by site and tenure band."""
+    return insights.rate_by_band(_d(spark, data_dir).panel, "site_code", "tenure_years", TENURE_BANDS)
+
+
+# Tenure bands in years: lower bounds of '<1', '1-2', '2-5', '5-10' and '10+'.
+TENURE_BANDS = [(0.0, "<1"), (1.0, "1-2"), (2.0, "2-5"), (5.0, "5-10"), (10.0, "10+")]
+
+
 # Data quality.
 
 def validate_hr_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +212,13 @@ t AS (SELECT feature, bin, greatest(nr / sum(nr) OVER (PARTITION BY feature), 0.
              greatest(nc / sum(nc) OVER (PARTITION BY feature), 0.0001) AS p_cur FROM c)
 SELECT feature, bin, p_ref, p_cur, (p_cur - p_ref) * ln(p_cur / p_ref) AS psi_term FROM t
 """
+
+ATTRITION_BY_TENURE_BAND_SQL = f"""WITH {HISTORY_CTES_SQL},
+b AS (SELECT site_code, resigned,
+             CASE WHEN tenure_years < 1 THEN '<1' WHEN tenure_years < 2 THEN '1-2' WHEN tenure_years < 5 THEN '2-5'
+                  WHEN tenure_years < 10 THEN '5-10' ELSE '10+' END AS tenure_band
+      FROM panel WHERE resigned IS NOT NULL)
+SELECT site_code, tenure_band, CAST(count(*) AS BIGINT) AS n, CAST(sum(resigned) AS BIGINT) AS leavers,
+       sum(resigned) / count(*) AS rate
+FROM b GROUP BY ALL
+"""

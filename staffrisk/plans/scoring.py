@@ -86,7 +86,7 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def recall_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     run = training_run(spark, data_dir)
     test = run.scored.where(F.col("split") == "test")
-    people = run.data.staff.select("emp_id", "gender", "birth_year")
+    people = run.data.staff_with("gender", "birth_year")
     t = test.join(people, "emp_id", "left")
     return ins.recall_by_group(t, {"gender": F.col("gender"), "age_band": ins.age_band("yr", "birth_year")})
 

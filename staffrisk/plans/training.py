@@ -8,6 +8,7 @@ the whole state below the checkpoint root. Within one process a run is kept per
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,7 +131,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, seed: int = 7) ->
     """Validation AUC lost when one feature's values are shuffled among validation rows.
 
     The shuffle pairs each row with the value of another row through a seeded
-    random order (a distributed sort and a join on positions), never a collect.
+    hash order (a distributed sort and a join on positions), never a collect.
     """
     from staffrisk.functions.ordering import with_position
     run = training_run(spark, data_dir)
@@ -140,7 +141,9 @@ def permutation_importance(spark: SparkSession, data_dir: str, seed: int = 7) ->
     rows = []
     keyed = with_position(valid, [F.asc("emp_id"), F.asc("yr")], "_row")
     for i, feat in enumerate(model.feature_order):
-        donor = with_position(keyed.select(feat, F.rand(seed + i).alias("_r"), "_row"),
+        # The shuffle order hashes the row number with the seed: the same for any partitioning.
+        draw = F.xxhash64(F.col("_row"), F.lit(seed + i))
+        donor = with_position(keyed.select(feat, draw.alias("_r"), "_row"),
                               [F.asc("_r"), F.asc("_row")], "_to").select(F.col(feat).alias("_v"), "_to")
         shuffled = keyed.join(donor, keyed["_row"] == donor["_to"]).drop(feat, "_to", "_row").withColumnRenamed("_v", feat)
         auc = M.auc_value(mdl.apply_classifier(model.pipeline, shuffled, model.feature_order))
@@ -190,18 +193,24 @@ def _cv_fold(train: DataFrame, f: int, **params):
     return m.score(held)
 
 
-def cross_validate(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+def _fold_result(train: DataFrame, f: int, params: dict) -> tuple:
+    scored = materialize(_cv_fold(train, f, **params))
+    sweep = M.threshold_sweep(scored)
+    best = sweep.where("best").select("f_beta").first()
+    counts = scored.agg(F.count(F.lit(1)).alias("n"), F.sum("resigned").alias("p")).first()
+    return (f, int(counts["n"]), int(counts["p"] or 0), M.auc_value(scored), float(best[0]) if best else 0.0)
+
+
+def cross_validate(spark: SparkSession, data_dir: str, parallelism: int = 5, **params) -> DataFrame:
+    """Five folds by employee, each fitted on the other four (encodings included).
+
+    The fits are independent Spark jobs submitted from a thread pool, as
+    MLlib's ``CrossValidator(parallelism=...)`` does, so small fits share the cluster.
+    """
     data = HRData(spark, data_dir)
-    hist = history_of(data)
-    train = hist.where(F.col("split") == "train")
-    out = []
-    for f in range(5):
-        scored = materialize(_cv_fold(train, f, **params))
-        sweep = M.threshold_sweep(scored)
-        best = sweep.where("best").select("f_beta").first()
-        counts = scored.agg(F.count(F.lit(1)).alias("n"), F.sum("resigned").alias("p")).first()
-        out.append((f, int(counts["n"]), int(counts["p"] or 0), M.auc_value(scored),
-                    float(best[0]) if best else 0.0))
+    train = history_of(data).where(F.col("split") == "train")
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        out = list(pool.map(lambda f: _fold_result(train, f, params), range(5)))
     return spark.createDataFrame(out, "fold int, n_rows bigint, leavers bigint, auc double, f_beta double")
 
 
@@ -216,12 +225,21 @@ SEARCH_GRID = [
 ]
 
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean cross-validated F1.5 and AUC for each grid point; the best is flagged."""
+def tune_hyperparameters(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+    """Mean cross-validated F1.5 and AUC for each grid point; the best is flagged.
+
+    All grid points and folds are fitted on the same training rows, with
+    encodings refitted inside each fold; the fits run concurrently.
+    """
+    train = history_of(HRData(spark, data_dir)).where(F.col("split") == "train")
+    tasks = [(i, f) for i in range(len(SEARCH_GRID)) for f in range(5)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        res = list(pool.map(lambda t: (t[0],) + _fold_result(train, t[1], SEARCH_GRID[t[0]]), tasks))
     rows = []
-    for p in SEARCH_GRID:
-        cv = cross_validate(spark, data_dir, **p).agg(F.avg("f_beta"), F.avg("auc")).first()
-        rows.append((p["maxIter"], p["maxDepth"], float(p["stepSize"]), float(cv[0]), float(cv[1])))
+    for i, p in enumerate(SEARCH_GRID):
+        mine = [r for r in res if r[0] == i]
+        rows.append((p["maxIter"], p["maxDepth"], float(p["stepSize"]),
+                     sum(r[5] for r in mine) / len(mine), sum(r[4] or 0.0 for r in mine) / len(mine)))
     best = max(rows, key=lambda r: (r[3], r[4]))
     return spark.createDataFrame(
         [r + (r == best,) for r in rows],

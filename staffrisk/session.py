@@ -11,7 +11,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a job of this library expects; a cluster sets them at submit time.
+# Settings the jobs are written for; a cluster sets them at submit time
+# (``builder.config(k, v)`` for each, or ``--conf`` on spark-submit).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -27,8 +27,8 @@ def test_target_encoding_full_and_out_of_fold(spark):
 
 
 def test_changes_follow_calendar_years_not_rows(spark):
-    rows = [(1, 2020, 4, 10, 200), (1, 2021, 3, 30, 200), (1, 2023, 5, 0, 200), (2, 2020, None, 0, 0),
-            (2, 2021, 2, 20, 100)]
+    rows = [(1, 2020, 4, 10.0, 200), (1, 2021, 3, 30.0, 200), (1, 2023, 5, 0.0, 200), (2, 2020, None, 0.0, 0),
+            (2, 2021, 2, 20.0, 100)]
     df = spark.createDataFrame(rows, "emp_id long, yr int, perf int, leave_days double, work_days long")
     h = {(r["emp_id"], r["yr"]): r for r in features.history_features(df).collect()}
     assert close(h[(1, 2020)]["leave_rate"], Fr(1, 20))
@@ -88,3 +88,34 @@ def test_declared_schema_mismatch_fails(spark, tmp_path):
     spark.createDataFrame([("HC1", "x")], "site_code string, site_name string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         load_table(spark, path, "parquet", schemas.SITES)
+
+
+def test_generic_cleaning_keeps_last_row_per_key(spark):
+    # Made-up export rows: padded codes, a duplicate key, unusable numbers.
+    rows = [(1, 2020, 1, "S1", "3"), (1, 2020, 2, " s1 ", "4"), (2, 2020, 1, "", "n/a"), (3, 2020, 1, "S2", "NaN")]
+    df = spark.createDataFrame(rows, "emp_id long, yr int, seq int, site_code string, perf string")
+    got = {(r["emp_id"]): (r["site_code"], r["perf"]) for r in
+           cleaning.clean_records(df, ["emp_id", "yr"], ["site_code"], ["perf"], ["seq"]).collect()}
+    assert got == {1: ("S1", 4.0), 2: (None, None), 3: ("S2", None)}
+
+
+def test_f_beta_matches_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    df = spark.createDataFrame(F4, "score double, resigned int").select(
+        F.col("resigned").cast("double").alias("label"), (F.col("score") >= 0.4).cast("double").alias("prediction"))
+    ev = MulticlassClassificationEvaluator(metricName="fMeasureByLabel", metricLabel=1.0, beta=1.5)
+    ours = metrics.precision_recall(df.select(F.col("label").cast("int").alias("resigned"),
+                                              (F.col("prediction") == 1).alias("flagged"))).first()["f_beta"]
+    assert abs(ev.evaluate(df) - ours) < 1e-12
+
+
+def test_target_encoding_matches_mllib_encoder(spark):
+    from pyspark.ml.feature import StringIndexer, TargetEncoder
+    rows = [(1, "A", 1), (2, "A", 0), (3, "A", 1), (4, "B", 0), (5, "B", 0), (6, "C", 1), (7, "C", 0)]
+    df = spark.createDataFrame(rows, "emp_id long, dept string, resigned int")
+    idx = StringIndexer(inputCol="dept", outputCol="dept_i").fit(df).transform(df)
+    idx = idx.withColumn("y", F.col("resigned").cast("double"))
+    te = TargetEncoder(inputCols=["dept_i"], outputCols=["dept_mllib"], labelCol="y", targetType="binary",
+                       smoothing=2.0).fit(idx).transform(idx)
+    ours = encoding.apply_encoding(te, encoding.target_encode(df, ["dept"], smoothing=2), ["dept"])
+    assert all(abs(r["dept_te"] - r["dept_mllib"]) < 1e-9 for r in ours.collect())
