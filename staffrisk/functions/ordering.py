@@ -23,8 +23,11 @@ BROADCAST_MAX_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The rows are counted first (one cheap job), so the hint is never placed on
-    a side that grows with the data; larger sides stay shuffle joins.
+    The rows are counted first (one job), so the hint is never placed on a
+    side that grows with the data; larger sides stay shuffle joins, where the
+    adaptive planner splits skewed partitions. Meant for sides that are cheap to
+    count; small derived aggregates are left to the adaptive planner, which
+    broadcasts them from their measured size without computing them twice.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
@@ -61,8 +64,9 @@ def with_group_position(df: DataFrame, group_cols, order_cols, name: str = "rank
     """
     group_cols = list(group_cols)
     pos = with_position(df, [F.asc_nulls_first(g) for g in group_cols] + list(order_cols), "_gpos")
-    firsts = broadcast_if_small(pos.groupBy(*group_cols).agg(F.min("_gpos").alias("_first")).select(
-        *[F.col(g).alias(f"_k{i}") for i, g in enumerate(group_cols)], "_first"))
+    # One row per group: the adaptive planner broadcasts it from its measured size.
+    firsts = pos.groupBy(*group_cols).agg(F.min("_gpos").alias("_first")).select(
+        *[F.col(g).alias(f"_k{i}") for i, g in enumerate(group_cols)], "_first")
     cond = [pos[g].eqNullSafe(firsts[f"_k{i}"]) for i, g in enumerate(group_cols)]
     out = pos.join(firsts, cond).withColumn(name, F.col("_gpos") - F.col("_first") + 1)
     out = out.drop("_first", *[f"_k{i}" for i in range(len(group_cols))])
@@ -90,7 +94,8 @@ def running_sum(df: DataFrame, group_cols, order_cols, value_cols, suffix: str =
     with_local = ordered.select("*", *[F.sum(v).over(local).alias(f"_l_{v}") for v in value_cols])
     cond = [with_local["_pid"] == offsets["_opid"]] + [
         with_local[g].eqNullSafe(offsets[f"_k{i}"]) for i, g in enumerate(group_cols)]
-    out = with_local.join(broadcast_if_small(offsets), cond).drop(
+    # One row per (partition, group): broadcast at run time from its measured size.
+    out = with_local.join(offsets, cond).drop(
         "_opid", *[f"_k{i}" for i in range(len(group_cols))])
     for v in value_cols:
         out = out.withColumn(v + suffix, F.col(f"_l_{v}") + F.col(f"_o_{v}"))

@@ -133,6 +133,13 @@ def clean_schedules(schedules: DataFrame) -> DataFrame:
     ).select("emp_id", "month", "_r.scheduled_days", "_r.source", "_r.loaded_at", "n_loads")
 
 
+def latest_schedule_days(schedules: DataFrame) -> DataFrame:
+    """(emp_id, month, scheduled_days) of the latest load: the same rows as
+    ``clean_schedules`` without the load count, in a single aggregate."""
+    return _latest(schedules, ["emp_id", "month"], ["loaded_at"], ["scheduled_days"]).select(
+        "emp_id", "month", "scheduled_days")
+
+
 def normalise_leave(entries: DataFrame) -> DataFrame:
     """Row-wise normalisation of leave entries and the ``valid`` flag (no de-duplication)."""
     status = normalise_label("status")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffrisk.functions.ordering import broadcast_if_small, unpivot_levels
+from staffrisk.functions.ordering import unpivot_levels
 
 SMOOTHING = 20
 
@@ -54,15 +54,15 @@ def apply_encoding(df: DataFrame, table: DataFrame, cols, prior: float | None =
                    suffix: str = "_te") -> DataFrame:
     """Add ``<col><suffix>`` from a fitted table; unseen categories get the prior.
 
-    The table has one row per training category. It is broadcast after its
-    size is checked; a table of very many categories stays a shuffle join, in
-    which the adaptive planner splits the partition of a dominant category.
+    The table has one row per training category; the adaptive planner
+    broadcasts it from its measured size, and a table of very many categories
+    stays a shuffle join in which a dominant category's partition is split.
     """
     prior = table_prior(table) if prior is None else prior
     out = df
     for c in cols:
-        t = broadcast_if_small(table.where(F.col("column") == c).select(
-            F.col("category").alias("_cat"), F.col("encoded").alias(c + suffix)))
+        t = table.where(F.col("column") == c).select(
+            F.col("category").alias("_cat"), F.col("encoded").alias(c + suffix))
         out = out.join(t, out[c].cast("string").eqNullSafe(t["_cat"]), "left").drop("_cat")
         out = out.withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(prior)))
     return out
@@ -95,8 +95,8 @@ def target_encode_oof(train: DataFrame, cols, label: str = "resigned", fold: str
                        (F.col("column") == F.col("_c2")) & F.col("category").eqNullSafe(F.col("_k2"))).select(
         "column", "category", fold, (F.col("n_t") - F.col("n_f")).alias("_n"), (F.col("p_t") - F.col("p_f")).alias("_p"))
     for c in cols:
-        cand = broadcast_if_small(oof.where(F.col("column") == c).select(
-            F.col("category").alias("_cat"), F.col(fold).alias("_f"), "_n", "_p"))
+        cand = oof.where(F.col("column") == c).select(
+            F.col("category").alias("_cat"), F.col(fold).alias("_f"), "_n", "_p")
         out = out.join(cand, out[c].cast("string").eqNullSafe(cand["_cat"]) & (out[fold] == cand["_f"]), "left")
         den = F.coalesce(F.col("_n"), F.lit(0)) + m
         enc = F.when(den > 0, (F.coalesce(F.col("_p"), F.lit(0)) + m * F.col("prior_out")) / den).otherwise(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffrisk.functions.ordering import broadcast_if_small, running_sum, with_position
+from staffrisk.functions.ordering import running_sum, with_position
 from staffrisk.functions.scoring import BETA, BINS, f_beta, safe_ratio, score_bin
 
 
@@ -80,7 +80,7 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "resigned", by=())
     per = d.groupBy(*keys, F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
     cum = running_sum(per, keys, [F.asc("_s")], ["_pos"])
-    totals = broadcast_if_small(per.groupBy(*keys).agg(F.sum("_pos").alias("_P")))
+    totals = per.groupBy(*keys).agg(F.sum("_pos").alias("_P"))
     j = cum.join(totals, [cum[k].eqNullSafe(totals[k]) for k in keys]).select(
         *[cum[k] for k in keys], cum["_pos"], cum["_neg"], cum["_pos_cum"], totals["_P"])
     # For the stayers at score s: leavers above s count 1, leavers at s count 1/2.

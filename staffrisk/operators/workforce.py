@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffrisk.functions.calendar import FIRST_YEAR, LAST_YEAR, instant, whole_days
-from staffrisk.functions.ordering import broadcast_if_small, with_group_position
+from staffrisk.functions.ordering import with_group_position
 from staffrisk.operators.asof import asof_lookup
 from staffrisk.operators.panel import CLEAN_CTES_SQL
 
@@ -168,7 +168,7 @@ def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     gathered into one task as an exact ``percentile`` would.
     """
     pos = with_group_position(df.select(group, value), [group], [F.asc(value)], "_r")
-    n = broadcast_if_small(df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed(group, "_gk"))
+    n = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed(group, "_gk")
     mid = pos.join(n, pos[group].eqNullSafe(n["_gk"])).where(
         (F.col("_r") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_r") == F.ceil((F.col("_n") + 1) / 2)))
     return mid.groupBy(group).agg(F.avg(value).alias("median"))

@@ -73,7 +73,7 @@ class HRData:
     @cached_property
     def panel(self) -> DataFrame:
         return panel.build_panel(self.hires, self.separations, self.intervals, self.reviews,
-                                 self.schedules, self.leave)
+                                 cleaning.latest_schedule_days(self.raw("schedules")), self.leave)
 
     @cached_property
     def history(self) -> DataFrame:
