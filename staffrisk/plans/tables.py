@@ -21,9 +21,13 @@ class HRData:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return load_hr_table(self.spark, self.data_dir, name)
+        """The stored table, schema-checked once (a listing and a footer read on object stores)."""
+        if name not in self._raw:
+            self._raw[name] = load_hr_table(self.spark, self.data_dir, name)
+        return self._raw[name]
 
     def raw_tables(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in HR_SCHEMAS}
