@@ -10,7 +10,7 @@ from staffrisk.operators import insights as ins
 from staffrisk.operators import model as mdl
 from staffrisk.plans.tables import HRData
 from staffrisk.plans.training import training_run
-from staffrisk.session import scratch_path
+from staffrisk.session import materialize, scratch_path
 from staffrisk.sources.sinks import upsert, write_group_csv
 
 SCORE_COLUMNS = ["emp_id", "yr", "site_code", "dept", "score", "flagged", "risk_rank"]
@@ -114,3 +114,39 @@ def publish_risk_scores(spark: SparkSession, data_dir: str, table_path: str | No
     years = [r[0] for r in run_rows.select("score_year").distinct().collect()]
     return stored.where(F.col("score_year").isin(years)).select(
         "emp_id", F.col("score_year").cast("int").alias("score_year"), "score", "flagged", "risk_rank")
+
+
+# Features an explanation can name: the encodings and the filled values.
+EXPLAINED = list(mdl.ENCODED.values()) + mdl.NUMERIC_FEATURES
+
+
+def risk_explanations(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """For each scored employee, the features that raise the score most.
+
+    A feature's contribution is the score minus the score with that feature set
+    to its mean over the scored population, all else unchanged (a one-feature
+    what-if). Each feature is one rescoring branch over the scored rows; the
+    branches form one job, and ranking happens per employee over at most ten rows.
+    """
+    run = training_run(spark, data_dir)
+    model = mdl.AttritionModel.load(spark, run.path)
+    rows = HRData(spark, data_dir).history.where(F.col("split") == "score")
+    feats = materialize(model.features(rows).select("emp_id", "yr", *model.feature_order))
+    base = mdl.apply_classifier(model.pipeline, feats, model.feature_order).select(
+        "emp_id", "yr", F.col("score").alias("_base"))
+    means = feats.agg(*[F.avg(c).alias(c) for c in EXPLAINED]).first()
+    branches = []
+    for c in EXPLAINED:
+        alt = feats.withColumn("_value", F.col(c)).withColumn(c, F.lit(float(means[c] or 0.0)))
+        scored = mdl.apply_classifier(model.pipeline, alt, model.feature_order)
+        branches.append(scored.select("emp_id", "yr", F.lit(c).alias("feature"), "_value",
+                                      F.col("score").alias("_alt")))
+    every = branches[0]
+    for b in branches[1:]:
+        every = every.unionByName(b)
+    j = every.join(base, ["emp_id", "yr"]).withColumn("contribution", F.col("_base") - F.col("_alt"))
+    w = Window.partitionBy("emp_id").orderBy(F.desc("contribution"), F.asc("feature"))
+    ranked = j.where(F.col("contribution") > 0).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= top).select(
+        "emp_id", "yr", "rank", "feature", F.col("_value").alias("value"), "contribution",
+        F.col("_base").alias("score"))

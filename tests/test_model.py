@@ -50,3 +50,20 @@ def test_single_class_training_is_rejected(spark):
     df = spark.createDataFrame([(0.1 * i, 0) for i in range(10)], "perf double, resigned int")
     with pytest.raises(ValueError):
         model.fit_classifier(df, ["perf"])
+
+
+def test_risk_explanations_match_a_single_row_what_if(spark, run):
+    from staffrisk.plans.tables import HRData
+    d = scale_dir("sf0.01")
+    ex = scoring.risk_explanations(spark, d).toPandas()
+    assert (ex.groupby("emp_id")["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1)))).all()
+    assert (ex["contribution"] > 0).all() and ex.groupby("emp_id").size().max() <= 3
+    one = ex.sort_values(["contribution"], ascending=False).iloc[0]
+    rows = HRData(spark, d).history.where(F.col("split") == "score")
+    feats = run.model.features(rows)
+    mean = feats.agg(F.avg(one["feature"])).first()[0]
+    me = feats.where(F.col("emp_id") == int(one["emp_id"]))
+    base = model.apply_classifier(run.model.pipeline, me, run.model.feature_order).first()["score"]
+    alt = model.apply_classifier(run.model.pipeline, me.withColumn(one["feature"], F.lit(float(mean))),
+                                 run.model.feature_order).first()["score"]
+    assert abs((base - alt) - one["contribution"]) < 1e-9
