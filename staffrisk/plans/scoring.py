@@ -54,13 +54,14 @@ def score_workforce(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagship_top_risk(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The twenty employees most likely to resign next year."""
     s = scored_workforce(spark, data_dir)
-    return s.where(F.col("risk_rank") <= k).select("emp_id", "site_code", "dept", "score", "risk_rank")
+    return s.where(F.col("risk_rank") <= k).select("emp_id", "site_code", "dept", "score", "risk_rank").orderBy(
+        "risk_rank")
 
 
 def rank_at_risk(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     s = scored_workforce(spark, data_dir)
     return s.where(F.col("risk_rank") <= k).select(
-        "emp_id", "site_code", "dept", "score", F.col("risk_rank").cast("int").alias("rank"))
+        "emp_id", "site_code", "dept", "score", F.col("risk_rank").cast("int").alias("rank")).orderBy("rank")
 
 
 def rank_at_risk_by_site(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

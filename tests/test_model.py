@@ -67,3 +67,22 @@ def test_risk_explanations_match_a_single_row_what_if(spark, run):
     alt = model.apply_classifier(run.model.pipeline, me.withColumn(one["feature"], F.lit(float(mean))),
                                  run.model.feature_order).first()["score"]
     assert abs((base - alt) - one["contribution"]) < 1e-9
+
+
+def test_publishing_twice_keeps_one_row_per_key(spark, run, tmp_path):
+    d = scale_dir("sf0.01")
+    path = str(tmp_path / "history")
+    first = sorted(map(tuple, scoring.publish_risk_scores(spark, d, path).collect()))
+    second = sorted(map(tuple, scoring.publish_risk_scores(spark, d, path).collect()))
+    assert first == second and len({(r[0], r[1]) for r in second}) == len(second)
+    assert len(second) == scoring.score_workforce(spark, d).count()
+
+
+def test_at_risk_lists_are_written_per_site_in_rank_order(spark, run, tmp_path):
+    d = scale_dir("sf0.01")
+    out = str(tmp_path / "lists")
+    lists = scoring.export_at_risk_lists(spark, d, out).toPandas()
+    assert (lists.groupby("site_code", dropna=False)["site_rank"]
+            .apply(lambda r: sorted(r) == list(range(1, len(r) + 1)))).all()
+    back = spark.read.option("header", "true").csv(out).toPandas()
+    assert len(back) == len(lists)
