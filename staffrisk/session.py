@@ -7,7 +7,10 @@ cuts, model folders, result tables) goes below the folder the cluster names in
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +59,25 @@ def materialize(df, name: str = "stage"):
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Sends a zip of its modules once per Spark application, so jobs with Python
+    functions run on clusters where nothing was installed beforehand.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_staffrisk_shipped", None):
+        return
+    home = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.TemporaryDirectory(prefix="staffrisk-")
+    path = os.path.join(folder.name, "staffrisk.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for at, _, names in os.walk(home):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(at, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(home)))
+    context.addPyFile(path)
+    context._staffrisk_shipped = folder  # removed with the application
