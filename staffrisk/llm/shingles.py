@@ -33,8 +33,8 @@ POWERS = powers(BASE, CHUNK_BYTES)
 INVERSE_POWERS = powers(pow(BASE, -1, 2**64), CHUNK_BYTES)
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """One hash per word (maximal run without ASCII white space), in text order."""
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and bytes of each word (maximal run without ASCII white space), in text order."""
     parts, at = [], 0
     while at < len(data):
         end = at + CHUNK_BYTES
@@ -46,10 +46,12 @@ def word_hashes(data: bytes) -> np.ndarray:
             end = cut
         parts.append(chunk_hashes(data[at:end]))
         at = end if end > at else at + 1
-    return np.concatenate(parts) if parts else np.empty(0, np.uint64)
+    if not parts:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    return parts[0] if len(parts) == 1 else tuple(map(np.concatenate, zip(*parts)))
 
 
-def chunk_hashes(data: bytes) -> np.ndarray:
+def chunk_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes from one running sum of byte values times powers of a base."""
     a = np.frombuffer(data, np.uint8)
     n = len(a)
@@ -63,7 +65,17 @@ def chunk_hashes(data: bytes) -> np.ndarray:
     total = np.empty(n + 1, np.uint64)
     total[0] = 0
     np.cumsum(BYTE_VALUES[a] * power[:n], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    sizes = ends - starts
+    return mix((total[ends] - total[starts]) * inverse[starts] + sizes.astype(np.uint64)), sizes
+
+
+def window_hashes(words: np.ndarray, span: int) -> np.ndarray:
+    """One hash for each run of ``span`` words, in text order."""
+    count = max(0, len(words) - span + 1)
+    s = words[:count] + np.uint64(span)
+    for k in range(1, span):
+        s = mix(s * np.uint64(BASE) + words[k : count + k])
+    return s
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -71,14 +83,10 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
     A shorter text gives one hash of its whole word sequence; a text without words none.
     """
-    w = word_hashes(text.encode("utf-8", "surrogatepass").lower()) if text else np.empty(0, np.uint64)
-    if not len(w):
-        return w
-    span = min(words, len(w))
-    s = w[: len(w) - span + 1] + np.uint64(span)
-    for k in range(1, span):
-        s = mix(s * np.uint64(BASE) + w[k : len(w) - span + 1 + k])
-    return np.unique(s)
+    if not text:
+        return np.empty(0, np.uint64)
+    found, _ = word_hashes(text.encode().lower())
+    return np.unique(window_hashes(found, min(words, len(found))))
 
 
 class MinHash:
