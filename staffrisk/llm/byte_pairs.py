@@ -22,9 +22,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 NONE = np.iinfo(np.int64).max
-WORDS_AT_ONCE = 200_000  # new words that are merged together
+WORDS_AT_ONCE = 400_000  # new words that are merged together
 WORDS_KEPT = 1_000_000  # encoded words a task remembers before it starts afresh
-PIECES_AT_ONCE = 4_000_000  # word positions of waiting documents
+PIECES_AT_ONCE = 8_000_000  # word positions of waiting documents
 
 
 @dataclass
@@ -59,8 +59,8 @@ class Merges:
         return np.where(self.pairs[at] == key, self.ranks[at], NONE)
 
 
-def replay_merges(words: list[bytes], merges: Merges) -> list[np.ndarray]:
-    """Token ids of each word, by replaying the merges over all words together.
+def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all words and their number per word, by replaying the merges over them together.
 
     An index from rank to the positions where that merge applies is worked off in
     rank order. A merge changes only its own position and the one before it, whose
@@ -71,7 +71,7 @@ def replay_merges(words: list[bytes], merges: Merges) -> list[np.ndarray]:
         if len(token) == 1:
             single[token[0]] = rank
     if not words:
-        return []
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     sizes = np.array([len(w) for w in words])
     ends = np.cumsum(sizes)
     n = int(ends[-1])
@@ -95,43 +95,55 @@ def replay_merges(words: list[bytes], merges: Merges) -> list[np.ndarray]:
             return
         places = places[np.argsort(rank[places], kind="stable")]
         ranks = rank[places]
-        cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
-        for part in np.split(places, cuts):
-            r = int(rank[part[0]])
+        cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
+        for r, start, end in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], len(places)]):
             if r not in index:
                 index[r] = []
                 heapq.heappush(queue, r)
-            index[r].append(part)
+            index[r].append(places[start:end])
 
     post(np.arange(n))
     while queue:
         r = heapq.heappop(queue)
-        at = np.concatenate(index.pop(r))
-        at = np.unique(at[rank[at] == r])
+        posted = index.pop(r)
+        at = posted[0]
+        if len(posted) > 1:
+            at = np.sort(np.concatenate(posted))
+            at = at[np.append(True, at[1:] != at[:-1])]
+        at = at[rank[at] == r]
         if not len(at):
             continue
-        order = np.arange(len(at))  # of overlapping places, as in "aaa", every other one merges
-        first = np.append(True, after[at[:-1]] != at[1:])
-        at = at[(order - np.maximum.accumulate(np.where(first, order, 0))) % 2 == 0]
+        overlaps = after[at[:-1]] == at[1:]
+        if overlaps.any():  # as in "aaa": every other one of a chain merges
+            order = np.arange(len(at))
+            first = np.append(True, ~overlaps)
+            at = at[(order - np.maximum.accumulate(np.where(first, order, 0))) % 2 == 0]
         gone = after[at]
         token[at] = r
         after[at] = after[gone]
         before[after[at]] = at
         rank[gone] = NONE
         live[gone] = False
-        rank[at] = merges.rank_of(token[at], token[after[at]])
         left = before[at]
-        left = left[left != n]
-        rank[left] = merges.rank_of(token[left], token[after[left]])
-        touched = np.unique(np.append(at, left))
-        if (rank[touched] < r).any():
-            early.append(touched[rank[touched] < r])
+        touched = np.concatenate([at, left[left != n]])
+        rank[touched] = found = merges.rank_of(token[touched], token[after[touched]])
+        if found.min() < r:
+            early.append(touched[found < r])
         post(touched)
-    out = np.split(token[:n][live], np.cumsum(np.add.reduceat(live, ends - sizes, dtype=np.int64))[:-1])
+    ids, counts = token[:n][live], np.add.reduceat(live, ends - sizes, dtype=np.int64)
     if early:  # a merge made an earlier one possible, so the order within these words matters
-        for w in np.unique(np.searchsorted(ends, np.concatenate(early), side="right")):
-            out[w] = merge_word(single[np.frombuffer(words[w], np.uint8)], merges)
-    return out
+        again = np.unique(np.searchsorted(ends, np.concatenate(early), side="right"))
+        ids, counts = replaced(ids, counts, {w: merge_word(single[np.frombuffer(words[w], np.uint8)], merges)
+                                             for w in again.tolist()})
+    return ids, counts
+
+
+def replaced(ids: np.ndarray, counts: np.ndarray, words: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Put other token ids in the place of those of some words."""
+    parts = np.split(ids, np.cumsum(counts)[:-1])
+    for w, tokens in words.items():
+        parts[w] = np.asarray(tokens)
+    return np.concatenate(parts), np.array([len(part) for part in parts])
 
 
 def merge_word(ids: np.ndarray, merges: Merges) -> np.ndarray:
@@ -185,13 +197,13 @@ class Encoder:
     def learn(self, words: list[bytes]) -> None:
         if not words:
             return
-        known = [self.whole.get(w) for w in words]
-        new = iter(replay_merges([w for w, k in zip(words, known) if k is None], self.merges))
-        ids = [next(new) if k is None else np.array([k]) for k in known]
-        sizes = np.array([len(i) for i in ids])
+        ids, sizes = replay_merges(words, self.merges)
+        whole = {w: [self.whole[words[w]]] for w in np.flatnonzero(sizes > 1).tolist() if words[w] in self.whole}
+        if whole:  # tokens that no sequence of merges leads to
+            ids, sizes = replaced(ids, sizes, whole)
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.append(self.sizes, sizes)
-        self.ids = np.append(self.ids, np.concatenate(ids).astype(np.int32))
+        self.ids = np.append(self.ids, ids.astype(np.int32))
 
 
 def decode_ids(ids: Iterable[int], merges: Merges) -> bytes:
