@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffrisk.llm.rows import map_rows
 
 # How the vocabulary splits a text before merging bytes; white space as Unicode defines it.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+SPLIT_PATTERN = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 NONE = np.iinfo(np.int64).max
