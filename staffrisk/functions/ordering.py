@@ -16,23 +16,6 @@ from staffrisk.session import materialize
 
 _LOW_BITS = (1 << 33) - 1
 
-# Largest side, in rows, that the library broadcasts after counting it.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The rows are counted first (one job), so the hint is never placed on a
-    side that grows with the data; larger sides stay shuffle joins, where the
-    adaptive planner splits skewed partitions. Meant for sides that are cheap to
-    count; small derived aggregates are left to the adaptive planner, which
-    broadcasts them from their measured size without computing them twice.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def with_position(df: DataFrame, order_cols, name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in the total order ``order_cols``.

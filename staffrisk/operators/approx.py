@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffrisk.functions.calendar import month_start
+from staffrisk.session import materialize, ship_package
 
 
 def approx_quantiles(df: DataFrame, group_cols, value: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
@@ -69,7 +70,8 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.005, error: float
         yield pd.concat([out, extra], ignore_index=True).astype({key: "Int64", "c": "int64", "n": "int64"})
 
     schema = f"{key} long, c long, n long"
-    parts = df.select(key).mapInPandas(summarise, schema)
+    ship_package(df.sparkSession)
+    parts = materialize(df.select(key).mapInPandas(summarise, schema), "summaries")
     # Adding the summaries is a distributed aggregate; the null key carries row counts.
     merged = parts.groupBy(key).agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
     n = merged.agg(F.sum("n")).first()[0] or 0

@@ -8,7 +8,6 @@ training: encoding table and prior, fill values, feature order and threshold.
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -31,8 +30,6 @@ NUMERIC_FEATURES = [
 ENCODED = {"site_code": "site_te", "dept": "dept_te"}
 
 GBT_PARAMS = {"maxIter": 50, "maxDepth": 4, "stepSize": 0.1, "seed": 42}
-# Training rows per partition handed to the tree learner.
-ROWS_PER_TRAINING_PARTITION = 500_000
 
 
 def model_features() -> list[str]:
@@ -96,9 +93,8 @@ def fit_classifier(train: DataFrame, feature_order: list[str], label: str = "res
     asm = VectorAssembler(inputCols=[f"_x_{c}" for c in feature_order], outputCol="_features")
     data = _assembled(train, feature_order).withColumn("_label", F.col(label).cast("double"))
     # Trees are grown level by level from per-partition statistics; each level
-    # is one job over all partitions, so the partition count follows the data.
-    parts = max(1, math.ceil(sum(counts.values()) / ROWS_PER_TRAINING_PARTITION))
-    data = materialize(data.repartition(parts))
+    # is one job over all partitions, so there is one for each core.
+    data = materialize(data.repartition(train.sparkSession.sparkContext.defaultParallelism))
     return Pipeline(stages=[asm, gbt]).fit(data)
 
 

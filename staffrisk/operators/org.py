@@ -1,11 +1,9 @@
 """Reporting lines: spans of control, chain depth, team attrition and peer exits.
 
-Chains are followed breadth-first from the top: each round joins the current
-frontier with the employees who report to it, so the number of rounds is the
-depth of the organisation and every round is one distributed join. Each
-round's frontier is written to a table to keep the lineage short. Employees never
-reached from a top are on, or lead into, a reporting cycle; their chains are
-walked upward with the path kept as an array until a manager repeats.
+Chains are followed by doubling: in each round an employee's chain takes over that
+of its last member, so the number of rounds grows with the logarithm of the depth
+and the staff table is read and cleaned once. Each round is written to a table to
+keep the lineage short.
 """
 
 from __future__ import annotations
@@ -27,67 +25,31 @@ def manager_span(staff_clean: DataFrame, exits_clean: DataFrame) -> DataFrame:
     return j.select("manager_id", "direct", "active", F.coalesce("known", F.lit(False)).alias("known"))
 
 
-def reporting_chains(staff_clean: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reporting_chains(staff_clean: DataFrame) -> DataFrame:
     """Per employee: depth, top_id, end ('root', 'dangling', 'cycle') and ``path``.
 
     ``path`` lists the staff employees above the employee, nearest first, up to
-    where the chain stops; it is what team reports expand.
+    where the chain stops; it is what team reports expand. A chain stops at an
+    employee without a manager, at a manager without a staff record, or before
+    anyone would appear twice. Chains of any length are followed to their end.
     """
     s = staff_clean.select("emp_id", "manager_id")
     ids = s.select(F.col("emp_id").alias("_id"))
-    linked = s.join(ids, s.manager_id == ids._id, "left")
-    # Tops: no manager, or a manager that is not a staff employee.
-    tops = linked.where(F.col("_id").isNull()).select(
-        "emp_id", F.lit(0).alias("depth"), F.col("emp_id").alias("top_id"),
-        F.when(F.col("manager_id").isNull(), "root").otherwise("dangling").alias("end"),
-        F.array().cast("array<bigint>").alias("path"))
-    children = linked.where(F.col("_id").isNotNull()).select("emp_id", "manager_id")
-    frontier = materialize(tops)
-    reached = [frontier]
-    for _ in range(max_rounds):
-        nxt = children.join(frontier.select(
-            F.col("emp_id").alias("manager_id"), "depth", "top_id", "end", "path"), "manager_id").select(
-            "emp_id", (F.col("depth") + 1).alias("depth"), "top_id", "end",
-            F.concat(F.array("manager_id"), F.col("path")).alias("path"))
-        nxt = materialize(nxt)
-        if nxt.isEmpty():
-            break
-        reached.append(nxt)
-        frontier = nxt
-    done = reached[0]
-    for r in reached[1:]:
-        done = done.unionByName(r)
-    rest = children.join(done.select("emp_id"), "emp_id", "left_anti")
-    return done.unionByName(_cycle_chains(rest, max_rounds))
-
-
-def _cycle_chains(rest: DataFrame, max_rounds: int) -> DataFrame:
-    """Walk up from employees on or above a cycle until the next manager repeats."""
-    step = rest.select("emp_id", "manager_id")
-    walk = rest.select("emp_id", F.array().cast("array<bigint>").alias("path"),
-                       F.col("manager_id").alias("_next"), (F.col("manager_id") == F.col("emp_id")).alias("_stop"))
-    finished = []
-    for _ in range(max_rounds):
-        walk = materialize(walk)
-        if walk.where(~F.col("_stop")).isEmpty():
-            break
-        stopped = walk.where("_stop")
-        finished.append(stopped)
-        moving = walk.where(~F.col("_stop"))
-        # The next manager joins the path; stop when its own manager is the
-        # walker or already on the path.
-        grown = moving.join(step.select(F.col("emp_id").alias("_next"), F.col("manager_id").alias("_after")), "_next")
-        path = F.concat(F.col("path"), F.array("_next"))
-        stop = (F.col("_after") == F.col("emp_id")) | F.array_contains(path, F.col("_after"))
-        walk = grown.select("emp_id", path.alias("path"), F.col("_after").alias("_next"), stop.alias("_stop"))
-    finished.append(walk)
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out.where("_stop").select(
-        "emp_id", F.size("path").alias("depth"),
-        F.coalesce(F.try_element_at("path", F.lit(-1)), F.col("emp_id")).alias("top_id"),
-        F.lit("cycle").alias("end"), "path")
+    known = F.col("_id").isNotNull()
+    chains = materialize(s.join(ids, s.manager_id == ids._id, "left").select(
+        "emp_id", F.when(known, F.array("manager_id")).otherwise(F.array().cast("array<bigint>")).alias("path"),
+        F.when(~known, F.when(F.col("manager_id").isNull(), "root").otherwise("dangling")).alias("end")))
+    while not chains.where("end is null").isEmpty():
+        # Each open chain is continued by that of its last member, so lengths double.
+        onward = chains.select(F.col("emp_id").alias("_last"), F.col("path").alias("_path"), F.col("end").alias("_end"))
+        whole = F.concat(F.array("emp_id"), "path", "_path")
+        grown = (chains.where("end is null").withColumn("_last", F.element_at("path", -1)).join(onward, "_last")
+                 .withColumn("_once", F.array_distinct(whole))
+                 .select("emp_id", F.expr("slice(_once, 2, size(_once) - 1)").alias("path"),
+                         F.when(F.size("_once") < F.size(whole), "cycle").otherwise(F.col("_end")).alias("end")))
+        chains = materialize(chains.where("end is not null").unionByName(grown))
+    return chains.select("emp_id", F.size("path").alias("depth"),
+                         F.coalesce(F.try_element_at("path", F.lit(-1)), F.col("emp_id")).alias("top_id"), "end", "path")
 
 
 def org_depth(staff_clean: DataFrame) -> DataFrame:

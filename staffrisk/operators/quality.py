@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from staffrisk.functions import sqltext as _q
 from staffrisk.functions.calendar import instant
-from staffrisk.functions.ordering import broadcast_if_small
 from staffrisk.functions.text import normalise_code, normalise_label, parse_rating
 from staffrisk.operators.cleaning import CLEAN_LEAVE_ENTRIES_SQL
 
@@ -70,10 +69,10 @@ STATUSES = ("approved", "cancelled", "pending", "rejected")
 def quarantine_reason(leave_clean: DataFrame, staff: DataFrame) -> DataFrame:
     """Each clean leave entry with the first rule it breaks, or null when accepted.
 
-    The staff ids are broadcast only after counting them; beyond that size the
-    join is shuffled and the adaptive planner splits a hot employee's partition.
+    The adaptive planner broadcasts the staff ids if they turn out small, and else
+    splits a hot employee's partition.
     """
-    ids = broadcast_if_small(staff.select(F.col("emp_id").alias("_known")).distinct())
+    ids = staff.select(F.col("emp_id").alias("_known")).distinct()
     j = leave_clean.join(ids, leave_clean.emp_id == ids._known, "left")
     reason = (F.when(F.col("_known").isNull(), "unknown_employee")
               .when((F.col("days") <= 0) | (F.col("days") > 1), "bad_days")

@@ -1,20 +1,24 @@
 """Writers for result tables: keyed upserts into Parquet and per-group CSV lists.
 
-A keyed table is stored as Parquet partitioned by a hash bucket of its first key
-column. An upsert reads only the buckets its rows touch, resolves each key,
-materialises the result in the checkpoint folder and overwrites just those
-buckets (dynamic partition overwrite). Applying the same rows twice leaves the
-table as it was after the first time.
+A keyed table is stored as Parquet files by hash bucket of its first key column.
+An upsert reads only the buckets its rows touch, writes their new content to a
+fresh folder and then appends one line to the table's manifest, which names the
+folder that holds each bucket. Readers follow the last line, so a job that stops
+anywhere leaves either the old or the new table. Applying the same rows twice
+leaves the table as it was after the first time. Folders that no line needs any
+more stay until they are cleaned up by hand.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from staffrisk.session import materialize
-
 BUCKETS = 64
 
 
@@ -22,11 +26,47 @@ def _bucket(col: str, n: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+def _manifest(spark: SparkSession, path: str) -> dict | None:
+    """The table's last manifest line: version, number of buckets, schema and folder per bucket."""
     try:
-        return spark.read.parquet(path).drop("_bucket")
+        line = spark.read.text(f"{path}/manifest").agg(F.max("value")).first()[0]
     except AnalysisException:
         return None
+    return None if line is None else json.loads(line.partition(" ")[2])
+
+
+def _stored(spark: SparkSession, path: str, state: dict, buckets=None) -> DataFrame:
+    schema = T.StructType.fromJson(state["schema"])
+    files = [f"{path}/{folder}/_bucket={b}" for b, folder in state["folders"].items()
+             if buckets is None or int(b) in buckets]
+    return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The keyed table at ``path``, or None before the first write."""
+    state = _manifest(spark, path)
+    return None if state is None else _stored(spark, path, state)
+
+
+def _commit(spark: SparkSession, path: str, rows: DataFrame, state: dict | None, touched, buckets: int, key: str) -> DataFrame:
+    """Let ``rows`` be the content of the buckets ``touched`` (None: of all)."""
+    folder = f"files-{uuid.uuid4().hex[:12]}"
+    rows.withColumn("_bucket", _bucket(key, buckets)).write.partitionBy("_bucket").parquet(f"{path}/{folder}")
+    try:
+        filled = [r[0] for r in spark.read.parquet(f"{path}/{folder}").select("_bucket").distinct().collect()]
+    except AnalysisException:  # nothing was written
+        filled = []
+    kept = {} if state is None or touched is None else {b: f for b, f in state["folders"].items() if int(b) not in touched}
+    new = {"version": state["version"] + 1 if state else 1, "buckets": buckets, "schema": json.loads(rows.schema.json()),
+           "folders": kept | {str(b): folder for b in filled}}
+    line = f"{new['version']:012d} {json.dumps(new)}"
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(f"{path}/manifest")
+    return _stored(spark, path, new)
+
+
+def replace_keyed(spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int = 1) -> DataFrame:
+    """Replace the whole keyed table at ``path``, which ``rows`` may be derived from."""
+    return _commit(spark, path, rows, _manifest(spark, path), None, buckets, key)
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
@@ -42,39 +82,33 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     * ``replace_groups``: every stored row of a group present in ``updates`` (or
       listed in ``deletes``) is dropped first, which also removes rows that no
       longer exist.
+
+    ``buckets`` counts for a new table; an existing one keeps its number.
     """
     group_col = (replace_groups or keys)[0]
-    cols = updates.columns
-    upd = updates.withColumn("_bucket", _bucket(group_col, buckets))
-    touched_src = upd.select("_bucket")
+    state = _manifest(spark, path)
+    buckets = state["buckets"] if state else buckets
+    named = updates.select(group_col)
     if deletes is not None:
-        touched_src = touched_src.unionByName(deletes.select(_bucket(group_col, buckets).alias("_bucket")))
+        named = named.unionByName(deletes.select(group_col))
     # At most ``buckets`` values reach the driver.
-    touched = [r[0] for r in touched_src.distinct().collect()]
-    stored = read_keyed(spark, path)
-    if stored is None:
-        merged = upd
-        if version or order:
-            merged = _newest(merged, keys, version, order, pick)
-    else:
-        old = (spark.read.parquet(path).where(F.col("_bucket").isin(touched))
-               .select(*cols, "_bucket"))
-        if replace_groups:
-            gone = upd.select(*replace_groups)
-            if deletes is not None:
-                gone = gone.unionByName(deletes.select(*replace_groups))
-            old = old.join(gone.distinct(), replace_groups, "left_anti")
-            merged = old.unionByName(upd)
-        elif version or order:
-            merged = _newest(old.unionByName(upd), keys, version, order, pick)
-        else:
-            merged = old.join(upd.select(*keys).distinct(), keys, "left_anti").unionByName(upd)
+    touched = {r[0] for r in named.select(_bucket(group_col, buckets)).distinct().collect()}
+    if state is None:
+        merged = _newest(updates, keys, version, order, pick) if version or order else updates
+        return _commit(spark, path, merged, None, None, buckets, group_col)
     if not touched:
-        return read_keyed(spark, path) if stored is not None else updates.limit(0)
-    merged = materialize(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
-    return spark.read.parquet(path).drop("_bucket")
+        return _stored(spark, path, state)
+    old = _stored(spark, path, state, touched).select(*updates.columns)
+    if replace_groups:
+        gone = updates.select(*replace_groups)
+        if deletes is not None:
+            gone = gone.unionByName(deletes.select(*replace_groups))
+        merged = old.join(gone.distinct(), replace_groups, "left_anti").unionByName(updates)
+    elif version or order:
+        merged = _newest(old.unionByName(updates), keys, version, order, pick)
+    else:
+        merged = old.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)
+    return _commit(spark, path, merged.select(*updates.columns), state, touched, buckets, group_col)
 
 
 def _newest(df: DataFrame, keys: list[str], version: str | None, order=None, pick: str = "max") -> DataFrame:

@@ -5,8 +5,8 @@ choose (earliest exit date, a resignation first, then the lowest exit id).
 The chosen separation per employee is kept in a keyed table - the job's state -
 and each batch merges its rows into it with that same rule, so a repeat or a
 re-keyed copy never adds a count, whichever batch it arrives in. The monthly
-counts are then recomputed from the chosen rows of the months the batch
-touched.
+counts, a few dozen rows, are then derived from the whole state, so they are right
+after any stop and a month from which a separation moved away loses it.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staffrisk.functions.calendar import month_start
 from staffrisk.functions.text import normalise_label
-from staffrisk.session import materialize
 from staffrisk.sources.schemas import EXITS
-from staffrisk.sources.sinks import read_keyed, upsert
+from staffrisk.sources.sinks import replace_keyed, upsert
 
 CHOICE_ORDER = ["exit_date", "_not_resign", "exit_id"]
 
@@ -46,17 +45,8 @@ def start_resignation_counts(stream: DataFrame, state_path: str, counts_path: st
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = read_keyed(spark, state_path)
-        touched_emps = batch.select("emp_id").distinct()
-        old_months = (before.join(touched_emps, "emp_id", "left_semi").select(month_start("exit_date").alias("month"))
-                      if before is not None else None)
-        old_months = materialize(old_months) if old_months is not None else None
         chosen = upsert(spark, state_path, batch, ["emp_id"], order=CHOICE_ORDER, pick="min")
-        new_months = batch.select(month_start("exit_date").alias("month"))
-        months = new_months if old_months is None else new_months.unionByName(old_months)
-        months = months.distinct()
-        fresh = resignation_counts(chosen.join(months, month_start("exit_date") == months.month, "left_semi"), late_days)
-        upsert(spark, counts_path, fresh, ["month"], replace_groups=["month"], deletes=months)
+        replace_keyed(spark, counts_path, resignation_counts(chosen, late_days), "month")
 
     w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return w.trigger(**(trigger or {"availableNow": True})).start()

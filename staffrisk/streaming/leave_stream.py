@@ -21,11 +21,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from staffrisk.functions.calendar import month_start
 from staffrisk.operators.cleaning import LEAVE_COLUMNS, normalise_leave
+from staffrisk.session import ship_package
 from staffrisk.sources.schemas import LEAVE_ENTRIES
-from staffrisk.sources.sinks import upsert
+from staffrisk.sources.sinks import read_keyed, replace_keyed, upsert
 
 # How far out of recorded_at order an entry may arrive and still be de-duplicated.
-DEDUP_DELAY = "1 day"
+DEDUP_DELAY = "30 days"
 
 
 def leave_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -129,6 +130,7 @@ def start_leave_alerts(stream: DataFrame, table_path: str, checkpoint: str, wind
     of an alert already raised, which then replaces that alert's row by key, so
     every alert is stored once.
     """
+    ship_package(stream.sparkSession)
     valid = distinct_entries(stream).where("valid").select("emp_id", "leave_date", "days")
     alerts = valid.groupBy("emp_id").applyInPandasWithState(
         _alert_state(window_days, threshold),
@@ -175,11 +177,9 @@ def start_late_cutoff(stream: DataFrame, totals_path: str, late_path: str, check
 def _add_totals(spark, path, part, batch_id, arrived, allowance_days):
     """Add one batch's sums into the monthly totals (one row per month and type).
 
-    The table holds at most months times leave types rows, so it is rewritten
-    whole each batch from a materialised copy.
+    The table holds at most months times leave types rows, so each batch replaces
+    it whole; until the new one is complete, readers see the old one.
     """
-    from staffrisk.sources.sinks import read_keyed
-    from staffrisk.session import materialize
     keys = ["month", "leave_type"]
     stored = read_keyed(spark, path)
     fresh = part.withColumn("last_batch", F.lit(batch_id).cast("long"))
@@ -202,8 +202,7 @@ def _add_totals(spark, path, part, batch_id, arrived, allowance_days):
     if arrived is not None:
         closes = F.last_day("month").cast("timestamp_ntz") + F.expr(f"INTERVAL {allowance_days + 1} DAYS")
         merged = merged.withColumn("closed", F.col("closed") | (F.lit(arrived) >= closes))
-    merged = materialize(merged.select(*keys, "on_time_days", "late_days", "late_entries", "last_batch", "closed"))
-    merged.coalesce(1).write.mode("overwrite").parquet(path)
+    replace_keyed(spark, path, merged.select(*keys, "on_time_days", "late_days", "late_entries", "last_batch", "closed"), "month")
 
 
 def run(query: StreamingQuery) -> None:

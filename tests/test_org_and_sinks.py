@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from staffrisk.operators import org
-from staffrisk.sources.sinks import upsert
+from staffrisk.sources.sinks import read_keyed, upsert
+from staffrisk.streaming import exit_stream, leave_stream
 
 
 def _staff(spark, links):
@@ -53,3 +54,44 @@ def test_group_replacement_removes_vanished_rows(spark, tmp_path):
     fresh = spark.createDataFrame([(1, 2020)], "emp_id long, yr int")
     out = upsert(spark, path, fresh, ["emp_id", "yr"], replace_groups=["emp_id"])
     assert sorted(map(tuple, out.collect())) == [(1, 2020), (2, 2020)]
+
+
+def test_long_chains_and_cycles_keep_every_employee(spark):
+    chain = [(1, None)] + [(i, i - 1) for i in range(2, 102)]
+    cycle = [(1000 + i, 1000 + (i + 1) % 70) for i in range(70)]
+    got = {r["emp_id"]: (r["depth"], r["top_id"], r["end"]) for r in org.org_depth(_staff(spark, chain + cycle)).collect()}
+    assert len(got) == 171
+    assert got[101] == (100, 1, "root")
+    assert all(got[1000 + i] == (69, 1000 + (i + 69) % 70, "cycle") for i in range(70))
+
+
+def test_deleting_the_last_row_of_a_bucket_removes_it(spark, tmp_path):
+    path = str(tmp_path / "p")
+    rows = spark.createDataFrame([(1, 2020)], "emp_id long, yr int")
+    upsert(spark, path, rows, ["emp_id", "yr"], replace_groups=["emp_id"])
+    out = upsert(spark, path, rows.limit(0), ["emp_id", "yr"], replace_groups=["emp_id"], deletes=rows.select("emp_id"))
+    assert out.columns == ["emp_id", "yr"] and out.count() == 0
+    assert read_keyed(spark, path).count() == 0
+
+
+def test_files_without_a_manifest_line_do_not_count(spark, tmp_path):
+    path = str(tmp_path / "p")
+    rows = spark.createDataFrame([(1, 2020)], "emp_id long, yr int")
+    upsert(spark, path, rows, ["emp_id"])
+    # A job that stopped before its manifest line leaves such a folder.
+    rows.withColumn("_bucket", F.lit(0)).write.partitionBy("_bucket").parquet(f"{path}/files-unfinished")
+    assert [tuple(r) for r in read_keyed(spark, path).collect()] == [(1, 2020)]
+
+
+def test_a_separation_that_moves_to_another_month_leaves_the_old_one(spark, tmp_path):
+    source, state, counts, checkpoint = (str(tmp_path / name) for name in ("source", "state", "counts", "checkpoint"))
+    first = spark.sql("""SELECT 1L AS exit_id, 7L AS emp_id, timestamp_ntz'2021-05-10' AS exit_date,
+                         timestamp_ntz'2021-05-01' AS notice_date, 'resign' AS exit_type, 'pay' AS reason,
+                         timestamp_ntz'2021-05-12' AS recorded_at""")
+    again = first.withColumn("exit_id", F.lit(2).cast("long")).withColumn("exit_date", F.expr("timestamp_ntz'2021-04-10'"))
+    for name, rows in (("a", first), ("b", again)):
+        rows.write.parquet(f"{source}/{name}")
+        leave_stream.run(exit_stream.start_resignation_counts(
+            exit_stream.exit_stream(spark, source), state, counts, checkpoint))
+    got = [(r["month"].month, r["resignations"]) for r in read_keyed(spark, counts).collect()]
+    assert got == [(4, 1)]
