@@ -119,6 +119,10 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
             first = np.append(True, ~overlaps)
             at = at[(order - np.maximum.accumulate(np.where(first, order, 0))) % 2 == 0]
         gone = after[at]
+        side = at[1:][after[gone[:-1]] == at[1:]]  # merges right beside another one
+        if len(side):
+            between = merges.rank_of(np.full(len(side), r), token[side])
+            early.append(side[between <= r])
         token[at] = r
         after[at] = after[gone]
         before[after[at]] = at
@@ -127,12 +131,12 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
         left = before[at]
         touched = np.concatenate([at, left[left != n]])
         rank[touched] = found = merges.rank_of(token[touched], token[after[touched]])
-        if found.min() < r:
-            early.append(touched[found < r])
+        if found.min() <= r:
+            early.append(touched[found <= r])
         post(touched)
     ids, counts = token[:n][live], np.add.reduceat(live, ends - sizes, dtype=np.int64)
-    if early:  # a merge made an earlier one possible, so the order within these words matters
-        again = np.unique(np.searchsorted(ends, np.concatenate(early), side="right"))
+    again = np.unique(np.searchsorted(ends, np.concatenate([*early, ends[:0]]), side="right"))
+    if len(again):  # a merge made an earlier one possible, so the order within these words matters
         ids, counts = replaced(ids, counts, {w: merge_word(single[np.frombuffer(words[w], np.uint8)], merges)
                                              for w in again.tolist()})
     return ids, counts
