@@ -88,15 +88,20 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     languages = sorted({lang for lang, _ in found})
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
-    x = np.unpackbits(np.frombuffer(b"".join(bytes(f) for _, f in found), np.uint8)).reshape(len(found), BUCKETS)
-    x = x.astype(np.float32)
-    x /= np.sqrt(x.sum(axis=1, keepdims=True))
-    y = np.array([[lang == other for other in languages] for lang, _ in found], np.float32)
+    packed = np.frombuffer(b"".join(bytes(f) for _, f in found), np.uint8).reshape(len(found), -1)
+    y = np.array([[lang == other for other in languages] for lang, _ in found], float)
     order = np.argsort(mix(np.arange(len(found), dtype=np.uint64)))
-    marks = x[order[:LANDMARKS]]
-    to_marks, among = (x @ marks.T).astype(float), (marks @ marks.T).astype(float)
-    solved = np.linalg.solve(to_marks.T @ to_marks + RIDGE * len(x) * (among + 1e-6 * np.eye(len(marks))), to_marks.T @ y)
-    return LanguageModel(languages, (marks.T @ solved).astype(np.float32))
+    marks = unit_flags(packed[order[:LANDMARKS]])
+    to_marks = np.concatenate([unit_flags(packed[at : at + 200]) @ marks.T for at in range(0, len(found), 200)]).astype(float)
+    among = (marks @ marks.T).astype(float) + 1e-6 * np.eye(len(marks))
+    solved = np.linalg.solve(to_marks.T @ to_marks + RIDGE * len(found) * among, to_marks.T @ y)
+    return LanguageModel(languages, marks.T @ solved.astype(np.float32))
+
+
+def unit_flags(packed: np.ndarray) -> np.ndarray:
+    """Presence flags of some texts, scaled so that products of rows are kernel values."""
+    flags = np.unpackbits(packed, axis=1).astype(np.float32)
+    return flags / np.sqrt(flags.sum(axis=1, keepdims=True))
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: str | Column) -> Column:
