@@ -21,10 +21,10 @@ from staffrisk.llm.rows import map_rows
 SPLIT_PATTERN = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-NONE = np.iinfo(np.int64).max
-WORDS_AT_ONCE = 400_000  # new words that are merged together
-WORDS_KEPT = 1_000_000  # encoded words a task remembers before it starts afresh
-PIECES_AT_ONCE = 8_000_000  # word positions of waiting documents
+NONE = np.iinfo(np.int32).max
+WORDS_AT_ONCE = 150_000  # new words that are merged together
+WORDS_KEPT = 400_000  # encoded words a task remembers before it starts afresh
+PIECES_AT_ONCE = 4_000_000  # word positions of waiting documents
 
 
 @dataclass
@@ -51,12 +51,12 @@ class Merges:
         for token, rank in ids.items():
             tokens[rank] = token
         pairs, ranks = np.array(found, np.int64).reshape(-1, 2).T
-        return cls(tokens, pairs.copy(), ranks.copy())
+        return cls(tokens, pairs.copy(), ranks.astype(np.int32))
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left * (len(self.tokens) + 1) + right
+        key = left.astype(np.int64) * (len(self.tokens) + 1) + right
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == key, self.ranks[at], NONE)
+        return np.where(self.pairs[at] == key, self.ranks[at], np.int32(NONE))
 
 
 def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +66,7 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
     rank order. A merge changes only its own position and the one before it, whose
     new ranks are posted in the index.
     """
-    single = np.zeros(256, np.int64)
+    single = np.zeros(256, np.int32)
     for rank, token in enumerate(merges.tokens):
         if len(token) == 1:
             single[token[0]] = rank
@@ -76,13 +76,13 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
     ends = np.cumsum(sizes)
     n = int(ends[-1])
     outside = len(merges.tokens)
-    token = np.append(single[np.frombuffer(b"".join(words), np.uint8)], outside)
-    after = np.arange(1, n + 2)
-    before = np.arange(-1, n)
+    token = np.append(single[np.frombuffer(b"".join(words), np.uint8)], np.int32(outside))
+    after = np.arange(1, n + 2, dtype=np.int32)
+    before = np.arange(-1, n, dtype=np.int32)
     after[ends - 1] = n
     before[ends - sizes] = n
     rank = merges.rank_of(token[:n], token[after[:n]])
-    rank = np.append(rank, NONE)
+    rank = np.append(rank, np.int32(NONE))
     index: dict[int, list[np.ndarray]] = {}
     queue: list[int] = []
     early: list[np.ndarray] = []
@@ -102,7 +102,7 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
                 heapq.heappush(queue, r)
             index[r].append(places[start:end])
 
-    post(np.arange(n))
+    post(np.arange(n, dtype=np.int32))
     while queue:
         r = heapq.heappop(queue)
         posted = index.pop(r)
