@@ -1,33 +1,28 @@
 """Leave entries as a stream: de-duplicated ingestion, running totals and alerts.
 
-Entries arrive in ``recorded_at`` order in any batching; exact copies may come
-in later batches. ``dropDuplicatesWithinWatermark`` on ``entry_id`` keeps the
-ids seen within the watermark in the state store; a copy arriving after the
-watermark has passed its (identical) ``recorded_at`` is dropped as late, so an
-entry is never counted twice, and state does not grow without bound. Progress
-and state live in the checkpoint folder, so a stopped query resumes where it
-stopped; sinks are either Spark's exactly-once file sink or keyed upserts that
-give the same table when a batch is replayed.
+Entries may arrive in any order and batching, and exact copies may come in later
+batches. The state store keeps the id of every entry, one number each, so an entry
+counts once however late it or its copies arrive; on a large table use the RocksDB
+state store, which holds them on disk. Progress and state live in the checkpoint
+folder, so a stopped query resumes where it stopped; sinks are either Spark's
+exactly-once file sink or keyed upserts that give the same table when a batch is
+replayed.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from staffrisk.functions.calendar import month_start
 from staffrisk.operators.cleaning import LEAVE_COLUMNS, normalise_leave
-from staffrisk.session import ship_package
 from staffrisk.sources.schemas import LEAVE_ENTRIES
 from staffrisk.sources.sinks import read_keyed, replace_keyed, upsert
 
-# How far out of recorded_at order an entry may arrive and still be de-duplicated.
-DEDUP_DELAY = "30 days"
-
 
 def leave_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of raw leave entries below ``source_dir``, read as a stream."""
@@ -37,11 +32,9 @@ def leave_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: in
     return r.parquet(source_dir)
 
 
-def distinct_entries(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def distinct_entries(stream: DataFrame) -> DataFrame:
     """Each entry_id once, normalised and flagged as the clean leave table."""
-    timed = stream.drop("note").withColumn("_rt", F.col("recorded_at").cast("timestamp"))
-    once = timed.withWatermark("_rt", delay).dropDuplicatesWithinWatermark(["entry_id"])
-    return normalise_leave(once)
+    return normalise_leave(stream.drop("note").dropDuplicates(["entry_id"]))
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -74,77 +67,55 @@ def start_monthly_totals(stream: DataFrame, table_path: str, checkpoint: str,
     return _start(w, trigger)
 
 
-def _epoch_day(ts: pd.Series) -> np.ndarray:
-    return (pd.to_datetime(ts).values.astype("datetime64[D]").astype("int64"))
-
-
-def _alert_state(window_days: int, threshold: float):
-    """Per employee: summed days per date, and each alerted date with its last value."""
-
-    def step(key, batches, state):
-        if state.exists:
-            dates, sums, alerted, values = state.get
-            daily = dict(zip(dates, sums))
-            done = dict(zip(alerted, values))
-        else:
-            daily, done = {}, {}
-        touched = []
-        for pdf in batches:
-            days = _epoch_day(pdf["leave_date"])
-            for d, v in zip(days, pdf["days"].to_numpy()):
-                daily[int(d)] = daily.get(int(d), 0.0) + float(v)
-                touched.append(int(d))
-        if not touched:
-            return
-        ds = np.array(sorted(daily), dtype="int64")
-        capped = np.minimum(np.array([daily[d] for d in ds.tolist()]), 1.0)
-        csum = np.concatenate([[0.0], np.cumsum(capped)])
-        lo = np.searchsorted(ds, ds - (window_days - 1), side="left")
-        roll = csum[np.arange(len(ds)) + 1] - csum[lo]
-        # Only dates whose trailing window holds a new entry can change.
-        reach = np.zeros(len(ds), dtype=bool)
-        for start in sorted(set(touched)):
-            reach |= (ds >= start) & (ds <= start + window_days - 1)
-        fire = [(int(d), float(r)) for d, r, h in zip(ds.tolist(), roll.tolist(), reach.tolist())
-                if h and r >= threshold and done.get(int(d)) != float(r)]
-        done.update(fire)
-        keys = sorted(done)
-        state.update((ds.tolist(), [daily[d] for d in ds.tolist()], keys, [done[k] for k in keys]))
-        if fire:
-            yield pd.DataFrame({
-                "emp_id": [key[0]] * len(fire),
-                "leave_date": pd.to_datetime([d for d, _ in fire], unit="D"),
-                "days_30": [r for _, r in fire]})
-
-    return step
-
-
 def start_leave_alerts(stream: DataFrame, table_path: str, checkpoint: str, window_days: int = 30,
                        threshold: float = 10.0, trigger: dict | None = None) -> StreamingQuery:
     """Raise an alert when an employee's capped leave in the trailing window reaches the threshold.
 
-    A custom stateful operator (``applyInPandasWithState``) keyed by employee
-    keeps the employee's summed days per date (at most one value per calendar
-    day) and the alerts raised. A late entry re-evaluates the dates whose
-    window it falls in: it can raise alerts for past dates, or raise the total
-    of an alert already raised, which then replaces that alert's row by key, so
-    every alert is stored once.
+    The state store sums days per employee and date, so an account that books a
+    large share of all leave is spread over tasks and has at most one row per date
+    afterwards. Each batch appends the sums it changed to ``<table_path>/daily``, by
+    month, and then reads only the months its windows reach. A late entry can raise
+    alerts for past dates or change the total of an earlier alert, which replaces
+    that alert's row by key. A repeated batch appends equal sums and changes nothing.
     """
-    ship_package(stream.sparkSession)
-    valid = distinct_entries(stream).where("valid").select("emp_id", "leave_date", "days")
-    alerts = valid.groupBy("emp_id").applyInPandasWithState(
-        _alert_state(window_days, threshold),
-        "emp_id long, leave_date timestamp_ntz, days_30 double",
-        "dates array<long>, sums array<double>, alerted array<long>, alert_values array<double>",
-        "append", GroupStateTimeout.NoTimeout)
+    daily_path = f"{table_path}/daily"
+    daily = distinct_entries(stream).where("valid").groupBy("emp_id", "leave_date").agg(F.sum("days").alias("days"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table_path, batch, ["emp_id", "leave_date"])
-
-    w = alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
+        spark = batch.sparkSession
+        (batch.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("month", _month_number("leave_date"))
+         .write.partitionBy("month").mode("append").parquet(daily_path))
+        try:
+            sums = spark.read.parquet(daily_path)
+        except AnalysisException:  # no valid entry has arrived yet
+            return
+        changed = sums.where(F.col("batch") == batch_id)
+        first, last = changed.agg(F.min("leave_date"), F.max("leave_date")).first()
+        if first is None:
+            return
+        reach = timedelta(days=window_days - 1)
+        months = [100 * d.year + d.month for d in (first - reach, last + reach)]
+        alerts = trailing_leave(
+            sums.where(F.col("month").between(*months)).join(changed.select("emp_id").distinct(), "emp_id", "left_semi")
+            .groupBy("emp_id", "leave_date").agg(F.max_by("days", "batch").alias("days")), window_days)
+        # Earlier dates lack part of their window here, and no entry of this batch reaches them.
+        alerts = alerts.where((F.col("leave_date") >= F.lit(first)) & (F.col("days_30") >= threshold))
+        upsert(spark, table_path, alerts, ["emp_id", "leave_date"])
+
+    w = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(w, trigger)
 
 
+def _month_number(ts: str) -> Column:
+    return F.year(ts) * 100 + F.month(ts)
+
+
+def trailing_leave(daily: DataFrame, window_days: int) -> DataFrame:
+    """Leave of at most one day per date, summed over the trailing window of each date."""
+    w = Window.partitionBy("emp_id").orderBy(F.unix_date(F.to_date("leave_date"))).rangeBetween(1 - window_days, 0)
+    return daily.select("emp_id", "leave_date", F.sum(F.least("days", F.lit(1.0))).over(w).alias("days_30"))
+
+
 def start_late_cutoff(stream: DataFrame, totals_path: str, late_path: str, checkpoint: str,
                       allowance_days: int = 45, trigger: dict | None = None) -> StreamingQuery:
     """Monthly on-time and late leave per type; entries recorded too late go to a side table.
