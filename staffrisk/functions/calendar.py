@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The span of the source data: events fall in 2018..2024; 2024 is the year scored.
+# Default span of the panel and the yearly reports; the last year is the one scored.
 FIRST_YEAR = 2018
 LAST_YEAR = 2024
 

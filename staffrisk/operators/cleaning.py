@@ -154,9 +154,15 @@ def normalise_leave(entries: DataFrame) -> DataFrame:
 LEAVE_COLUMNS = ["entry_id", "emp_id", "leave_date", "leave_type", "days", "status", "recorded_at", "valid"]
 
 
-def clean_leave_entries(entries: DataFrame) -> DataFrame:
-    """One row per entry_id (copies collapse), codes normalised, ``valid`` flagged."""
+def clean_leave_entries(entries: DataFrame, valid_only: bool = False) -> DataFrame:
+    """One row per entry_id (copies collapse), codes normalised, ``valid`` flagged.
+
+    Copies of an entry are equal, so with ``valid_only`` the others are dropped
+    before the shuffle that removes copies.
+    """
     slim = entries.select("entry_id", "emp_id", "leave_date", "leave_type", "days", "status", "recorded_at")
+    if valid_only:
+        return normalise_leave(slim).where("valid").dropDuplicates(["entry_id"]).select(*LEAVE_COLUMNS)
     return normalise_leave(slim.dropDuplicates(["entry_id"])).select(*LEAVE_COLUMNS)
 
 

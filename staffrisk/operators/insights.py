@@ -56,10 +56,24 @@ def psi_table(ref: DataFrame, cur: DataFrame, bin_expr, bins=None, floor: float
     if bins is not None:
         grid = ref.sparkSession.createDataFrame([(b,) for b in bins], f"{name} int")
         j = grid.join(j, name, "left").fillna(0, ["_nr", "_nc"])
-    every = Window.partitionBy(F.lit(1))  # one row per bin
+    return psi_terms(j, [], name, floor)
+
+
+def psi_by_feature(rows: DataFrame, is_ref, is_cur, features: dict, floor: float = 1e-4) -> DataFrame:
+    """``psi_table`` of several features (name to bin as text) from one pass over ``rows``."""
+    sided = rows.select(is_ref.alias("_ref"), is_cur.alias("_cur"), *[e.alias(f"_f{i}") for i, e in enumerate(features.values())])
+    long = unpivot_levels(sided, {k: F.col(f"_f{i}") for i, k in enumerate(features)}, ["_ref", "_cur"], "feature", "bin")
+    counts = long.where("_ref or _cur").groupBy("feature", "bin").agg(
+        F.count_if("_ref").alias("_nr"), F.count_if("_cur").alias("_nc"))
+    return psi_terms(counts, ["feature"], "bin", floor)
+
+
+def psi_terms(counts: DataFrame, group: list[str], name: str, floor: float) -> DataFrame:
+    """Shares and stability term of each bin from its counts ``_nr`` and ``_nc``."""
+    every = Window.partitionBy(*(group or [F.lit(1)]))  # one row per bin
     pr = F.greatest(F.col("_nr") / F.sum("_nr").over(every), F.lit(floor))
     pc = F.greatest(F.col("_nc") / F.sum("_nc").over(every), F.lit(floor))
-    out = j.select(name, pr.alias("p_ref"), pc.alias("p_cur"))
+    out = counts.select(*group, name, pr.alias("p_ref"), pc.alias("p_cur"))
     return out.withColumn("psi_term", (F.col("p_cur") - F.col("p_ref")) * F.log(F.col("p_cur") / F.col("p_ref")))
 
 
@@ -103,13 +117,14 @@ def calibration_by_decile(test: DataFrame, score: str = "score", key: str = "emp
 def factor_lift(rows: DataFrame, factors: dict, label: str = "resigned") -> DataFrame:
     """Resignation rate per level of each factor and its ratio to the overall rate."""
     d = rows.where(F.col(label).isNotNull())
-    overall = d.agg(F.avg(F.col(label).cast("double"))).first()[0]
     long = unpivot_levels(d.select(F.col(label).alias("_y"), *[e.alias(f"_f{i}") for i, e in enumerate(factors.values())]),
                           {k: F.col(f"_f{i}") for i, k in enumerate(factors)}, ["_y"])
     g = long.groupBy("factor", "level").agg(F.count(F.lit(1)).alias("n"), F.sum("_y").cast("long").alias("leavers"))
     rate = F.col("leavers") / F.col("n")
-    return g.select("factor", "level", "n", "leavers", rate.alias("rate"),
-                    (rate / F.lit(overall)).alias("lift") if overall else F.lit(None).cast("double").alias("lift"))
+    # The levels of any one factor add up to all rows.
+    every = Window.partitionBy("factor")
+    overall = F.sum("leavers").over(every) / F.sum("n").over(every)
+    return g.select("factor", "level", "n", "leavers", rate.alias("rate"), F.try_divide(rate, overall).alias("lift"))
 
 
 def leave_band(leave="leave_days", work="work_days", steps: int = 20) -> F.Column:

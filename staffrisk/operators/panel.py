@@ -99,20 +99,17 @@ def build_panel(staff_clean: DataFrame, exits_clean: DataFrame, intervals: DataF
     )
 
 
-# Years of each split: training up to TRAIN_END, then one validation and one test
-# year; the last year has no label yet and is scored.
-TRAIN_END, VALID_YEAR, TEST_YEAR, SCORE_YEAR = 2021, 2022, 2023, 2024
-
-
-def split_of(yr, train_end=TRAIN_END, valid_year=VALID_YEAR, test_year=TEST_YEAR, score_year=SCORE_YEAR):
+def split_of(yr, last_year: int = LAST_YEAR):
+    """Split of a year: the last one has no label yet and is scored, the two before it
+    test and validate the model, all earlier ones train it."""
     yr = F.col(yr) if isinstance(yr, str) else yr
-    return (F.when(yr <= train_end, "train").when(yr == valid_year, "valid")
-            .when(yr == test_year, "test").when(yr == score_year, "score"))
+    return (F.when(yr <= last_year - 3, "train").when(yr == last_year - 2, "valid")
+            .when(yr == last_year - 1, "test").when(yr == last_year, "score"))
 
 
-def split_panel(panel: DataFrame, folds: int = 5) -> DataFrame:
+def split_panel(panel: DataFrame, folds: int = 5, last_year: int = LAST_YEAR) -> DataFrame:
     """Time split by year and a stable fold per employee."""
-    return panel.select("emp_id", "yr", split_of("yr").alias("split"), fold_of("emp_id", folds).alias("fold"))
+    return panel.select("emp_id", "yr", split_of("yr", last_year).alias("split"), fold_of("emp_id", folds).alias("fold"))
 
 
 # Reference SQL (DuckDB dialect) for the label rows, the year-end assignment and

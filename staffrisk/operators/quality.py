@@ -27,40 +27,46 @@ def _ref_codes(df: DataFrame, col: str) -> DataFrame:
     return F.broadcast(df.select(F.col(col).alias("_code")).distinct())
 
 
+def _rules(table: str, totals: DataFrame) -> DataFrame:
+    """The one-row aggregate ``totals`` as rows (table_name, rule, n_rows)."""
+    cells = F.array(*[F.struct(F.lit(c).alias("rule"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("n_rows"))
+                      for c in totals.columns])
+    return totals.select(F.lit(table).alias("table_name"), F.inline(cells))
+
+
 def validate_hr_records(raw: dict[str, DataFrame]) -> DataFrame:
-    """Rows breaking each named rule, per source table; all ten rules always reported."""
-    staff = raw["staff"]
-    site = normalise_code("site_code")
-    dept = normalise_code("dept")
+    """Rows breaking each named rule, per source table; all ten rules always reported.
+
+    Each table is read once: rows are counted per referenced employee, and only
+    those counts meet the staff ids.
+    """
     sites, depts = _ref_codes(raw["sites"], "site_code"), _ref_codes(raw["departments"], "dept_code")
-    s = staff.select(site.alias("site"), dept.alias("dept"), "birth_year", "manager_id")
+    s = raw["staff"].select(normalise_code("site_code").alias("site"), normalise_code("dept").alias("dept"),
+                            "birth_year", "manager_id")
     s = s.join(sites.withColumnRenamed("_code", "_site_ok"), s.site == F.col("_site_ok"), "left")
     s = s.join(depts.withColumnRenamed("_code", "_dept_ok"), s.dept == F.col("_dept_ok"), "left")
-    ids = staff.select(F.col("emp_id").alias("_mid")).distinct()
-    by_manager = s.where(F.col("manager_id").isNotNull()).groupBy("manager_id").agg(F.count(F.lit(1)).alias("_n"))
-    dangling = by_manager.join(ids, by_manager.manager_id == ids._mid, "left_anti").agg(F.sum("_n").alias("n"))
-    staff_counts = s.agg(
+    ids = raw["staff"].select(F.col("emp_id").alias("_known")).distinct()
+    by_manager = s.groupBy("manager_id").agg(
         F.count_if(F.col("site").isNull()).alias("missing_site"),
         F.count_if(F.col("site").isNotNull() & F.col("_site_ok").isNull()).alias("unknown_site"),
         F.count_if(F.col("dept").isNotNull() & F.col("_dept_ok").isNull()).alias("unknown_dept"),
-        F.count_if((F.col("birth_year") < 1930) | (F.col("birth_year") > 2010)).alias("bad_birth_year"))
-    leave = raw["leave_entries"]
-    per_emp = leave.groupBy("emp_id").agg(F.count(F.lit(1)).alias("_n"))
-    unknown = per_emp.join(ids, per_emp.emp_id == ids._mid, "left_anti").agg(F.sum("_n").alias("n"))
-    parts = [
-        staff_counts.select(F.lit("staff").alias("table_name"), F.lit("missing_site").alias("rule"), F.col("missing_site").alias("n")),
-        staff_counts.select(F.lit("staff"), F.lit("unknown_site"), F.col("unknown_site")),
-        staff_counts.select(F.lit("staff"), F.lit("unknown_dept"), F.col("unknown_dept")),
-        staff_counts.select(F.lit("staff"), F.lit("bad_birth_year"), F.col("bad_birth_year")),
-        dangling.select(F.lit("staff"), F.lit("dangling_manager"), F.col("n")),
-        raw["reviews"].agg(F.count_if(parse_rating("rating").isNull())).select(F.lit("reviews"), F.lit("bad_rating"), "*"),
-        raw["schedules"].agg(F.count_if(F.col("scheduled_days").isNull())).select(F.lit("schedules"), F.lit("null_days"), "*"),
-        leave.agg(F.count_if((F.col("days") <= 0) | (F.col("days") > 1))).select(F.lit("leave_entries"), F.lit("bad_days"), "*"),
-        unknown.select(F.lit("leave_entries"), F.lit("unknown_employee"), F.col("n")),
-        raw["exits"].agg(F.count_if(normalise_label("exit_type").isNull())).select(F.lit("exits"), F.lit("null_type"), "*"),
-    ]
-    parts = [p.toDF("table_name", "rule", "n_rows") for p in parts]
-    return _union(parts).select("table_name", "rule", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"))
+        F.count_if((F.col("birth_year") < 1930) | (F.col("birth_year") > 2010)).alias("bad_birth_year"),
+        F.count_if(F.col("manager_id").isNotNull()).alias("managed"))
+    unknown = F.col("_known").isNull()
+    staff = by_manager.join(ids, by_manager.manager_id == ids._known, "left").agg(
+        *[F.sum(c).alias(c) for c in ("missing_site", "unknown_site", "unknown_dept", "bad_birth_year")],
+        F.sum(F.when(unknown, F.col("managed"))).alias("dangling_manager"))
+    by_employee = raw["leave_entries"].groupBy("emp_id").agg(
+        F.count_if((F.col("days") <= 0) | (F.col("days") > 1)).alias("bad_days"), F.count(F.lit(1)).alias("entries"))
+    leave = by_employee.join(ids, by_employee.emp_id == ids._known, "left").agg(
+        F.sum("bad_days").alias("bad_days"), F.sum(F.when(unknown, F.col("entries"))).alias("unknown_employee"))
+    return _union([
+        _rules("staff", staff),
+        _rules("reviews", raw["reviews"].agg(F.count_if(parse_rating("rating").isNull()).alias("bad_rating"))),
+        _rules("schedules", raw["schedules"].agg(F.count_if(F.col("scheduled_days").isNull()).alias("null_days"))),
+        _rules("leave_entries", leave),
+        _rules("exits", raw["exits"].agg(F.count_if(normalise_label("exit_type").isNull()).alias("null_type"))),
+    ])
 
 
 STATUSES = ("approved", "cancelled", "pending", "rejected")
@@ -81,12 +87,19 @@ def quarantine_reason(leave_clean: DataFrame, staff: DataFrame) -> DataFrame:
     return j.withColumn("reason", reason).drop("_known")
 
 
-def duplicate_counts(df: DataFrame, key_cols) -> tuple[int, int, int]:
-    """Rows, distinct whole rows and distinct business keys (distinct aggregates partially)."""
-    n = df.count()
-    d = df.distinct().count()
-    k = df.select(*key_cols).distinct().count()
-    return n, d, k
+def duplicate_counts(df: DataFrame, keys: dict) -> DataFrame:
+    """One row: rows, repeated whole rows, and distinct rows that repeat a business key.
+
+    Whole rows are compared by a digest of all their columns, so free text isn't
+    shuffled, and the table is read once.
+    """
+    row = F.md5(F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns])))
+    rows = df.select(row.alias("_row"), *[k.alias(name) for name, k in keys.items()]).groupBy("_row", *keys).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    by_key = rows.groupBy(*keys).agg(F.sum("_copies").alias("_n"), F.count(F.lit(1)).alias("_rows"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return by_key.agg(total("_n").alias("n_rows"), (total("_n") - total("_rows")).alias("exact_repeats"),
+                      (total("_rows") - F.count(F.lit(1))).alias("key_repeats"))
 
 
 # Business key of each growing table; leave types compare after normalisation.
@@ -102,13 +115,12 @@ NORMALISED_KEYS = {"leave_type": normalise_label}
 
 
 def duplicate_report(raw: dict[str, DataFrame]) -> DataFrame:
-    rows = []
+    """Exact repeats and repeated business keys of each growing table."""
+    parts = []
     for name, names in BUSINESS_KEYS.items():
-        keys = [NORMALISED_KEYS[k](k).alias(k) if k in NORMALISED_KEYS else F.col(k) for k in names]
-        n, d, k = duplicate_counts(raw[name], keys)
-        rows.append((name, n, n - d, d - k))
-    spark = raw["staff"].sparkSession
-    return spark.createDataFrame(rows, "table_name string, n_rows bigint, exact_repeats bigint, key_repeats bigint")
+        keys = {k: NORMALISED_KEYS[k](k) if k in NORMALISED_KEYS else F.col(k) for k in names}
+        parts.append(duplicate_counts(raw[name], keys).select(F.lit(name).alias("table_name"), "*"))
+    return _union(parts)
 
 
 REFERENCES = [

@@ -46,7 +46,7 @@ def panel_with_history(raw: dict[str, DataFrame]) -> DataFrame:
     exits = cleaning.clean_exits(raw["exits"])
     p = pnl.build_panel(staff, exits, cleaning.assignment_intervals(raw["assignments"]),
                         cleaning.clean_reviews(raw["reviews"]), cleaning.clean_schedules(raw["schedules"]),
-                        cleaning.clean_leave_entries(raw["leave_entries"]))
+                        cleaning.clean_leave_entries(raw["leave_entries"], valid_only=True))
     return features.history_features(p).select(*PANEL_TABLE_COLUMNS)
 
 

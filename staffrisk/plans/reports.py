@@ -49,7 +49,7 @@ def exit_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Leave.
 
 def leave_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return leave.leave_by_type_month(_d(spark, data_dir).leave)
+    return leave.leave_by_type_month(_d(spark, data_dir).valid_leave)
 
 
 def leave_rate_by_dept_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +63,15 @@ def high_leave_employees(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return leave.absence_spells(_d(spark, data_dir).leave)
+    return leave.absence_spells(_d(spark, data_dir).valid_leave)
 
 
 def bradford_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return leave.bradford_factor(_d(spark, data_dir).leave)
+    return leave.bradford_factor(_d(spark, data_dir).valid_leave)
 
 
 def rolling_leave_90d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return leave.rolling_leave(_d(spark, data_dir).leave, 90)
+    return leave.rolling_leave(_d(spark, data_dir).valid_leave, 90)
 
 
 # Reviews and moves.
@@ -166,12 +166,11 @@ def approx_leave_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_leave_takers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_leave_takers(_d(spark, data_dir).leave)
+    return approx.approx_distinct_leave_takers(_d(spark, data_dir).valid_leave)
 
 
 def approx_top_leave_takers(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _d(spark, data_dir).leave.where("valid")
-    return approx.heavy_hitters(v, "emp_id")
+    return approx.heavy_hitters(_d(spark, data_dir).valid_leave, "emp_id")
 
 
 def stratified_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,18 +180,10 @@ def stratified_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI per bin of perf, job_grade and a leave-rate band between training and scoring years."""
-    h = _d(spark, data_dir).history
-    ref, cur = h.where(F.col("split") == "train"), h.where(F.col("split") == "score")
     band = F.when(F.col("work_days") > 0, F.least(F.lit(15), F.floor(50 * F.col("leave_days") / F.col("work_days"))))
     bins = {"perf": F.col("perf"), "job_grade": F.col("job_grade"), "leave_rate": band}
-    parts = []
-    for name, expr in bins.items():
-        text = F.coalesce(expr.cast("long").cast("string"), F.lit("null"))
-        parts.append(insights.psi_table(ref, cur, text).select(F.lit(name).alias("feature"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("feature", "bin", "p_ref", "p_cur", "psi_term")
+    text = {name: F.coalesce(b.cast("long").cast("string"), F.lit("null")) for name, b in bins.items()}
+    return insights.psi_by_feature(_d(spark, data_dir).history, F.col("split") == "train", F.col("split") == "score", text)
 
 
 # Reference SQL (DuckDB dialect).

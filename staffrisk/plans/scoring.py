@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffrisk.functions.calendar import LAST_YEAR
 from staffrisk.functions.scoring import score_bin
 from staffrisk.operators import insights as ins
 from staffrisk.operators import model as mdl
@@ -17,17 +18,20 @@ SCORE_COLUMNS = ["emp_id", "yr", "site_code", "dept", "score", "flagged", "risk_
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, model_path: str, out_path: str,
-                           score_year: int | None = None) -> DataFrame:
+                           score_year: int = LAST_YEAR) -> DataFrame:
     """Score everyone in service at the end of the scoring year with a saved model.
 
     History features are built over all years first, so the scored rows carry
     their changes against the two years before; only then are the rows of the
     scoring year kept. The predictions are written to ``out_path`` and read back.
+    A year that the payroll schedules don't reach raises an error.
     """
     model = mdl.AttritionModel.load(spark, model_path)
-    hist = HRData(spark, data_dir).history
-    rows = hist.where(F.col("split") == "score") if score_year is None else hist.where(F.col("yr") == score_year)
-    scored = model.predict(rows).select("emp_id", "yr", "site_code", "dept", "score", "flagged")
+    data = HRData(spark, data_dir, last_year=score_year)
+    newest = data.raw("schedules").agg(F.year(F.max("month"))).first()[0]
+    if newest is None or score_year > newest:
+        raise ValueError(f"can't score {score_year}: the payroll schedules end in {newest}")
+    scored = model.predict(data.history.where(F.col("split") == "score")).select("emp_id", "yr", "site_code", "dept", "score", "flagged")
     ranked = ins.risk_ranked(scored)
     ranked.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
@@ -37,7 +41,7 @@ _SCORES: dict[tuple, str] = {}
 
 
 def scored_workforce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions table of the current model for ``data_dir`` (written once per process)."""
+    """The predictions table of the saved model for ``data_dir`` (written once per process)."""
     run = training_run(spark, data_dir)
     key = (id(spark.sparkContext), run.path)
     if key not in _SCORES:
@@ -106,14 +110,20 @@ def export_at_risk_lists(spark: SparkSession, data_dir: str, out_path: str | Non
     return lists
 
 
-def publish_risk_scores(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Upsert the current scoring run into the risk history keyed by (emp_id, score_year)."""
-    path = table_path or scratch_path(spark, "risk-history")
-    run_rows = scored_workforce(spark, data_dir).select(
-        "emp_id", F.col("yr").alias("score_year"), "score", "flagged", "risk_rank")
-    stored = upsert(spark, path, run_rows, ["emp_id", "score_year"])
-    years = [r[0] for r in run_rows.select("score_year").distinct().collect()]
-    return stored.where(F.col("score_year").isin(years)).select(
+def publish_risk_scores(spark: SparkSession, data_dir: str, table_path: str, score_year: int = LAST_YEAR) -> DataFrame:
+    """Merge the scores of one year into the lasting risk history at ``table_path``.
+
+    The history has one row per (emp_id, score_year); other years stay as they are.
+    Returns its rows of ``score_year``.
+    """
+    if score_year == LAST_YEAR:
+        scored = scored_workforce(spark, data_dir)
+    else:
+        scored = score_with_saved_model(spark, data_dir, training_run(spark, data_dir).path,
+                                        scratch_path(spark, "predictions"), score_year)
+    run_rows = scored.select("emp_id", F.col("yr").alias("score_year"), "score", "flagged", "risk_rank")
+    stored = upsert(spark, table_path, run_rows, ["emp_id", "score_year"])
+    return stored.where(F.col("score_year") == score_year).select(
         "emp_id", F.col("score_year").cast("int").alias("score_year"), "score", "flagged", "risk_rank")
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+
+from staffrisk.functions.calendar import FIRST_YEAR, LAST_YEAR
 from staffrisk.functions.hashing import fold_of
 from staffrisk.operators import cleaning, features, panel
 from staffrisk.sources.reader import load_hr_table
@@ -16,9 +18,16 @@ from staffrisk.sources.schemas import HR_SCHEMAS
 
 
 class HRData:
-    """The HR tables below ``data_dir`` and everything derived from them."""
+    """The HR tables below ``data_dir`` and everything derived from them.
+
+    The panel holds the years ``first_year`` to ``last_year``; the last is the one
+    to score, and events after it don't count as labels.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR):
+        if first_year > last_year:
+            raise ValueError(f"no years between {first_year} and {last_year}")
+        self.years = {"first_year": first_year, "last_year": last_year}
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self._raw: dict[str, DataFrame] = {}
@@ -56,6 +65,11 @@ class HRData:
     def leave(self) -> DataFrame:
         return cleaning.clean_leave_entries(self.raw("leave_entries"))
 
+    @cached_property
+    def valid_leave(self) -> DataFrame:
+        """Approved leave only, filtered before copies are removed."""
+        return cleaning.clean_leave_entries(self.raw("leave_entries"), valid_only=True)
+
     @cached_property
     def hires(self) -> DataFrame:
         """(emp_id, hire_date) of the current staff records, reading only those columns."""
@@ -72,15 +86,16 @@ class HRData:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return panel.build_labels(self.hires, self.separations)
+        return panel.build_labels(self.hires, self.separations, **self.years)
 
     @cached_property
     def panel(self) -> DataFrame:
         return panel.build_panel(self.hires, self.separations, self.intervals, self.reviews,
-                                 cleaning.latest_schedule_days(self.raw("schedules")), self.leave)
+                                 cleaning.latest_schedule_days(self.raw("schedules")), self.valid_leave,
+                                 **self.years)
 
     @cached_property
     def history(self) -> DataFrame:
         """Panel with leave_rate, the changes, split and fold (one row per panel row)."""
         h = features.history_features(self.panel)
-        return h.withColumn("split", panel.split_of("yr")).withColumn("fold", fold_of("emp_id"))
+        return h.withColumn("split", panel.split_of("yr", self.years["last_year"])).withColumn("fold", fold_of("emp_id"))

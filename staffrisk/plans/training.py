@@ -1,18 +1,21 @@
 """Training job and the jobs that read the fitted model.
 
 A run fits encodings, fill values and trees on training years only, tunes the
-F1.5 threshold on the validation year, measures the test year once, and saves
-the whole state below the checkpoint root. Within one process a run is kept per
-(data folder, parameters), so the jobs that read the model reuse it.
+F1.5 threshold on the validation year and measures the test year once. It is saved
+below the checkpoint root under a key made from the input files, the years and the
+parameters, so any process that asks for the same run loads it instead of training.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from staffrisk.functions import sqltext as _q
 from staffrisk.operators import encoding as enc
@@ -20,15 +23,16 @@ from staffrisk.operators import metrics as M
 from staffrisk.operators import model as mdl
 from staffrisk.operators.features import HISTORY_CTES_SQL
 from staffrisk.plans.tables import HRData
-from staffrisk.session import materialize, scratch_path
+from staffrisk.session import checkpoint_root, materialize, scratch_path, store
+from staffrisk.sources.schemas import HR_SCHEMAS
 
 
 @dataclass
 class TrainingRun:
     data: HRData
-    history: DataFrame        # checkpointed panel with features, split and fold
+    history: DataFrame        # stored panel with features, split and fold
     model: mdl.AttritionModel
-    path: str                 # folder holding the saved state
+    path: str                 # folder holding the saved run
     scored: DataFrame         # valid and test rows with score and flagged
     sweep: DataFrame
 
@@ -36,18 +40,24 @@ class TrainingRun:
     def threshold(self) -> float:
         return float(self.model.threshold)
 
+    @classmethod
+    def load(cls, data: HRData, path: str) -> "TrainingRun":
+        read = data.spark.read
+        return cls(data, read.parquet(f"{path}/history"), mdl.AttritionModel.load(data.spark, path), path,
+                   read.parquet(f"{path}/scored"), read.parquet(f"{path}/sweep"))
+
 
 _RUNS: dict[tuple, TrainingRun] = {}
 
 
-def history_of(data: HRData) -> DataFrame:
-    """The feature panel, materialised once: the model reads it many times."""
-    return materialize(data.history)
+def history_of(data: HRData, *columns: str) -> DataFrame:
+    """The feature panel (or the named columns of it), stored once for jobs that read it many times."""
+    return materialize(data.history.select(*columns) if columns else data.history)
 
 
-def fit_run(spark: SparkSession, data_dir: str, weighted: bool = False, **params) -> TrainingRun:
-    data = HRData(spark, data_dir)
-    hist = history_of(data)
+def fit_run(data: HRData, weighted: bool = False, **params) -> TrainingRun:
+    path = scratch_path(data.spark, "attrition-model")
+    hist = store(data.history, f"{path}/history")
     train = hist.where(F.col("split") == "train")
     weight = None
     if weighted:
@@ -57,19 +67,40 @@ def fit_run(spark: SparkSession, data_dir: str, weighted: bool = False, **params
     model = mdl.fit_attrition_model(train, weight=weight, **params)
     held_out = hist.where(F.col("split").isin("valid", "test"))
     scores = materialize(model.score(held_out))
-    sweep = M.threshold_sweep(scores.where(F.col("split") == "valid"))
+    sweep = store(M.threshold_sweep(scores.where(F.col("split") == "valid")).coalesce(1), f"{path}/sweep")
     model.threshold = M.best_threshold(sweep)
-    path = scratch_path(spark, "attrition-model")
+    scored = store(scores.withColumn("flagged", mdl.flag_at(F.col("score"), model.threshold, model.bins)), f"{path}/scored")
     model.save(path)
-    scored = scores.withColumn("flagged", mdl.flag_at(F.col("score"), model.threshold, model.bins))
     return TrainingRun(data, hist, model, path, scored, sweep)
 
 
+def run_key(data: HRData, weighted: bool, params: dict) -> str:
+    """Names a run by what it is fitted on: the input files with size and time, years and parameters."""
+    folders = [f"{data.data_dir}/{name}.parquet" for name in HR_SCHEMAS]
+    files = data.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    inputs = str(files.agg(F.sum(mark)).first()[0])
+    fitted = [inputs, data.years, weighted, mdl.GBT_PARAMS | params, mdl.model_features()]
+    return hashlib.sha256(json.dumps(fitted, sort_keys=True).encode()).hexdigest()[:24]
+
+
 def training_run(spark: SparkSession, data_dir: str, weighted: bool = False, **params) -> TrainingRun:
-    key = (id(spark.sparkContext), data_dir.rstrip("/"), weighted, tuple(sorted(params.items())))
-    if key not in _RUNS:
-        _RUNS[key] = fit_run(spark, data_dir, weighted, **params)
-    return _RUNS[key]
+    """The run for these inputs: loaded where any process has saved it, else trained and saved."""
+    data = HRData(spark, data_dir)
+    key = run_key(data, weighted, params)
+    known = (id(spark.sparkContext), key)
+    if known not in _RUNS:
+        record = f"{checkpoint_root(spark)}/staffrisk/models/{key}"
+        try:
+            path = spark.read.text(record).agg(F.max("value")).first()[0]
+        except AnalysisException:  # no process has finished this run yet
+            path = None
+        if path:
+            _RUNS[known] = TrainingRun.load(data, path)
+        else:
+            _RUNS[known] = fit_run(data, weighted, **params)
+            spark.createDataFrame([(_RUNS[known].path,)], "value string").coalesce(1).write.mode("append").text(record)
+    return _RUNS[known]
 
 
 def test_metrics(scored: DataFrame) -> DataFrame:
@@ -158,13 +189,13 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed resignation rate of each site code and department on training rows."""
-    hist = HRData(spark, data_dir).history
+    hist = history_of(HRData(spark, data_dir), "split", "resigned", *mdl.ENCODED)
     return enc.target_encode(hist.where(F.col("split") == "train"), list(mdl.ENCODED))
 
 
 def target_encode_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold encodings on training rows, the full-fit table on all others."""
-    hist = HRData(spark, data_dir).history
+    hist = history_of(HRData(spark, data_dir), "emp_id", "yr", "split", "fold", "resigned", *mdl.ENCODED)
     train = hist.where(F.col("split") == "train")
     table = enc.target_encode(train, list(mdl.ENCODED))
     prior = enc.table_prior(table)
@@ -178,7 +209,7 @@ def target_encode_oof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features filled with training means, with missing-value flags."""
-    hist = HRData(spark, data_dir).history
+    hist = history_of(HRData(spark, data_dir), "emp_id", "yr", "split", *mdl.NUMERIC_FEATURES)
     fills = mdl.fill_values(hist.where(F.col("split") == "train"))
     out = mdl.prepare_features(hist, fills)
     return out.select("emp_id", "yr", *mdl.NUMERIC_FEATURES, *[f"{c}_missing" for c in mdl.NUMERIC_FEATURES])

@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Streams remember every entry id: this store keeps them on disk, not in memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -55,10 +58,34 @@ def materialize(df, name: str = "stage"):
     once to count and again to save), survives the loss of executors, and later
     reads prune columns and push filters into the stored files.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = scratch_path(df.sparkSession, name)
+    _INTERMEDIATE.append(path)
+    return store(df, path)
+
+
+def store(df, path: str):
+    """Write ``df`` to a new folder and return the stored table."""
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+# Folders that ``materialize`` wrote in this process and that still exist.
+_INTERMEDIATE: list[str] = []
+
+
+def drop_intermediate_tables(spark: SparkSession) -> int:
+    """Delete the tables that ``materialize`` wrote in this process; returns their number.
+
+    Call it once the results of the jobs run so far are written: frames that they
+    returned may read these tables. Saved models and result tables stay.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    dropped = 0
+    while _INTERMEDIATE:
+        path = hadoop(_INTERMEDIATE.pop())
+        dropped += bool(path.getFileSystem(conf).delete(path, True))
+    return dropped
 
 
 def ship_package(spark: SparkSession) -> None:

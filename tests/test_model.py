@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staffrisk.operators import metrics, model
 from staffrisk.plans import scoring, training
+from staffrisk.sources.sinks import read_keyed
 
 from .conftest import scale_dir
 
@@ -86,3 +87,27 @@ def test_at_risk_lists_are_written_per_site_in_rank_order(spark, run, tmp_path):
             .apply(lambda r: sorted(r) == list(range(1, len(r) + 1)))).all()
     back = spark.read.option("header", "true").csv(out).toPandas()
     assert len(back) == len(lists)
+
+
+def test_another_process_loads_the_saved_run(spark, run, monkeypatch):
+    def no_fit(*args, **kwargs):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(training, "_RUNS", {})
+    monkeypatch.setattr(training, "fit_run", no_fit)
+    again = training.training_run(spark, scale_dir("sf0.01"))
+    assert again.path == run.path and again.threshold == run.threshold
+    assert again.scored.count() == run.scored.count()
+
+
+def test_years_outside_the_data_are_rejected(spark, run, tmp_path):
+    with pytest.raises(ValueError, match="2031"):
+        scoring.score_with_saved_model(spark, scale_dir("sf0.01"), run.path, str(tmp_path / "p"), 2031)
+
+
+def test_publishing_another_year_leaves_earlier_ones(spark, run, tmp_path):
+    d, path = scale_dir("sf0.01"), str(tmp_path / "history")
+    early = sorted(map(tuple, scoring.publish_risk_scores(spark, d, path, 2023).collect()))
+    scoring.publish_risk_scores(spark, d, path)
+    kept = read_keyed(spark, path).where("score_year = 2023").select("emp_id", "score_year", "score", "flagged", "risk_rank")
+    assert early and sorted(map(tuple, kept.collect())) == early
