@@ -15,7 +15,7 @@ from staffrisk.llm.shingles import MinHash, shingle_set
 from staffrisk.session import materialize
 
 COORDINATES = 64
-BLOCK_DOCUMENTS = 1024  # most documents of one neighbourhood in one half of a comparison task
+BLOCK_DOCUMENTS = 2048  # documents of one neighbourhood that a task compares, on average at most
 
 
 def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8,
@@ -36,7 +36,7 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8,
        coordinate matches are counted between documents not yet known to be
        connected, pairs above the match threshold are confirmed on the full sets,
        and only links that join two components are returned. Large
-       neighbourhoods are split into blocks that are compared two by two.
+       neighbourhoods are split into blocks.
 
     A text that is null or has no words has an empty set and is linked with nothing.
     Rows without doc_id are kept and linked with nothing. Rows that repeat a doc_id
@@ -94,35 +94,90 @@ def neighbourhoods(groups: DataFrame, least: int) -> DataFrame:
 
 
 def confirmed_links(docs: DataFrame, areas: DataFrame, words: int, similarity: float, least: int) -> DataFrame:
-    """Links (a, b) that connect the same documents as all links of similarity do."""
-    areas = materialize(areas, "areas")
-    blocks = areas.groupBy("area").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = materialize(
-        areas.join(blocks, "area").withColumn("block", block)
-        .withColumn("other", F.explode(F.expr(
-            "if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> block))")))
-        .select("doc_id", "area", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")),
-        "places")
-
-    def links(frame: pd.DataFrame) -> pd.DataFrame:
-        ids = frame["doc_id"].to_numpy()
-        sets = [shingle_set(text, words) for text in frame["text"]]
-        return pd.DataFrame(joining_links(ids, sets, similarity, least), columns=["a", "b"], dtype="int64")
+    """Links (a, b) that connect the same documents as all links of similarity do.
 
+    An area of up to ``BLOCK_DOCUMENTS`` is compared in one task. A larger one is cut
+    into random blocks, twice, which connects a large group of copies at a cost that
+    grows with its size. Where that leaves an area in several parts, the documents
+    outside its largest part are compared with all others.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    return placed.join(texts, "doc_id").groupBy("area", "i", "j").applyInPandas(links, "a long, b long")
 
-
-def joining_links(ids: np.ndarray, sets: list[np.ndarray], similarity: float, least: int) -> list[tuple]:
-    """Pairs (smallest id, id) that join the same components as all links among the sets."""
+    def links(frame: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingle_set(text, words) for text in frame["text"]]
+        found = joining_links(frame["doc_id"].to_numpy(), sets, similarity, least, frame["part"].to_numpy())
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    def compared(placed: DataFrame) -> DataFrame:
+        return materialize(placed.join(texts, "doc_id").groupBy("area", "i", "j").applyInPandas(links, "a long, b long"),
+                           "links")
+
+    found = None
+    areas = materialize(areas.withColumn("part", F.col("doc_id")), "areas")
+    for place in (random_blocks(1), random_blocks(2), blocks_of_parts):
+        more = compared(place(areas))
+        found = more if found is None else found.union(more)
+        if place is not blocks_of_parts:
+            areas = divided_areas(areas, found)
+            if not areas.take(1):
+                break
+    return found
+
+
+def random_blocks(seed: int):
+    """A placement of every document in one block of its area."""
+
+    def place(areas: DataFrame) -> DataFrame:
+        blocks = areas.groupBy("area").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+        block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks")).cast("int")
+        return areas.join(blocks, "area").select("doc_id", "part", "area", block.alias("i"), block.alias("j"))
+
+    return place
+
+
+def divided_areas(areas: DataFrame, links: DataFrame) -> DataFrame:
+    """Areas of several blocks that ``links`` leave in several parts, with each document's part."""
+    large = areas.groupBy("area").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_DOCUMENTS)
+    inside = materialize(areas.join(large, "area", "left_semi").select("doc_id", "area"), "large-areas")
+    if not inside.take(1):
+        return inside
+    parts = connected_components(links.join(inside.select(F.col("doc_id").alias("a")), "a", "left_semi"))
+    labelled = materialize(inside.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                           .select("doc_id", "area", F.coalesce("component", "doc_id").alias("part")), "parts")
+    divided = labelled.groupBy("area").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q")
+    return labelled.join(divided, "area", "left_semi")
+
+
+def blocks_of_parts(areas: DataFrame) -> DataFrame:
+    """Pairs of half blocks in which all documents of an area meet, but for two of its largest part."""
+    half = max(1, BLOCK_DOCUMENTS // 2)
+    sizes = areas.groupBy("area", "part").agg(F.count("*").alias("n"))
+    cut = sizes.groupBy("area").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n")).select(
+        "area", F.col("main.part").alias("main"), F.ceil(F.col("main.n") / half).alias("first"),
+        F.ceil((F.col("n") - F.col("main.n")) / half).alias("others"))
+    # The largest part fills the blocks 0 to first - 1, the other documents those after them.
+    in_main = F.col("part") == F.col("main")
+    hashed = F.xxhash64("doc_id", F.lit(3))
+    block = F.when(in_main, F.pmod(hashed, "first")).otherwise(F.col("first") + F.pmod(hashed, "others"))
+    return (areas.join(cut, "area").withColumn("block", block)
+            .withColumn("other", F.explode(F.expr(
+                "filter(sequence(if(part = main, first, 0L), first + others - 1), x -> x <> block)")))
+            .select("doc_id", "part", "area", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+
+
+def joining_links(ids: np.ndarray, sets: list[np.ndarray], similarity: float, least: int,
+                  parts: np.ndarray) -> list[tuple]:
+    """Pairs (smallest id, id) that join the same components as all links among the sets.
+
+    Documents of equal ``parts`` are known to be connected and aren't compared.
+    """
     minhash = MinHash(COORDINATES)
     signatures = np.stack([minhash(s) for s in sets])
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     names, members = np.unique(np.concatenate(sets), return_inverse=True)
     marked = np.zeros(len(names), np.int32)
-    component = np.arange(len(ids))
+    component = np.unique(parts, return_inverse=True)[1]
     for u in range(len(ids)):
         others = np.flatnonzero((component != component[u])
                                 & (sizes >= similarity * sizes[u] - 1) & (sizes * similarity <= sizes[u] + 1))
