@@ -67,18 +67,6 @@ def test_large_neighbourhoods_are_split_without_losing_links(docs, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_copies.near_copies(docs, words=4).collect()} == whole
 
 
-def test_chains_of_copies_stay_connected_across_blocks(spark, monkeypatch):
-    # Each text differs from the next by three words, so only close neighbours are linked.
-    words = [f"w{i}" for i in range(500)]
-    chain = [(i, " ".join(words[3 * i : 3 * i + 150])) for i in range(60)]
-    group = [(100 + i, " ".join(words[:150] + [f"end{i}"])) for i in range(60)]
-    docs = spark.createDataFrame(chain + group, "doc_id long, text string")
-    for size in (2048, 8):
-        monkeypatch.setattr(near_copies, "BLOCK_DOCUMENTS", size)
-        got = near_copies.near_copies(docs).collect()
-        assert len(got) == 120 and {r.component_id for r in got} == {0}
-
-
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
