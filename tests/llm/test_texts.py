@@ -119,6 +119,17 @@ def test_quality_rules_count_like_brute_force(docs):
         assert not (r.base_failed and r.kept)
 
 
+def test_short_texts_without_common_words_are_rejected(docs, spark):
+    rnd = random.Random(8)  # the junk is made up: letters as in prose, but no word twice
+    junk = [" ".join("".join(rnd.choice("abcdefghilmnorstu") for _ in range(rnd.randint(3, 8))) for _ in range(n))
+            for n in (60, 90, 120, 150, 190)]
+    both = docs.where("doc_id < 120").select("doc_id", "text", "lang").union(
+        spark.createDataFrame([(1000 + i, t, None) for i, t in enumerate(junk)], "doc_id long, text string, lang string"))
+    got = {r.doc_id: r for r in quality_rules.quality_rules(both).collect()}
+    assert not any(got[1000 + i].base_failed or got[1000 + i].kept for i in range(len(junk)))
+    assert all(got[i].kept for i in range(120))
+
+
 def test_distance_of_distributions():
     p, q = np.array([[1.0, 0.0]]), np.array([[0.0, 1.0]])
     assert quality_rules.jensen_shannon(p, p)[0] == pytest.approx(0, abs=1e-6)
