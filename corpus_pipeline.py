@@ -13,12 +13,21 @@ from pyspark.sql import functions as F
 from staffrisk.llm import byte_pairs, language, mixing, near_copies, personal_data
 from staffrisk.session import materialize
 
+# Held-out clean texts score 0.29 and more, texts in other scripts or of random letters below 0.1.
+LEAST_LANGUAGE_SCORE = 0.15
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without text or without letters."""
+    """Keep documents in one of the languages that the labelled documents are in.
+
+    Texts without letters, and those that score below LEAST_LANGUAGE_SCORE in every
+    language, are dropped. If no language could be learned, all texts with letters stay.
+    """
     model = language.fit_language_model(docs.where(~language.held_out("doc_id")))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.language_of(spark, model, "text")
-    return docs.where(found["lang_pred"] != language.UNDETERMINED)
+    return docs.where((found["lang_pred"] != language.UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -205,6 +205,17 @@ def test_empty_tables_give_empty_results(spark):
         assert result.count() == 0
 
 
+def test_language_stage_drops_unknown_languages_only_if_it_knows_any(docs, spark):
+    plain = docs.where("doc_id < 120").select(*SCHEMA.replace(",", "").split()[::2])
+    other = spark.createDataFrame([(1000, "сегодня хорошая погода и мы идём гулять " * 5, None, "s1", 0),
+                                   (1001, "12 34 !!", None, "s1", 0)], SCHEMA)
+    both = plain.union(other)
+    stage = corpus_pipeline.keep_known_languages
+    assert {r.doc_id for r in stage(spark, both, "").collect()} == set(range(120))
+    unlabelled = both.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in stage(spark, unlabelled, "").collect()} == {*range(120), 1000}
+
+
 def test_pipeline_stages_keep_columns_and_act(docs, spark):
     at = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
