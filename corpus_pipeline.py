@@ -15,6 +15,7 @@ from staffrisk.session import materialize
 
 # Held-out clean texts score 0.29 and more, texts in other scripts or of random letters below 0.1.
 LEAST_LANGUAGE_SCORE = 0.15
+ROW_KEY = "_row_key"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,9 +32,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    copies = materialize(near_copies.near_copies(docs).where("not kept").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group that shares 80 % of its five-word shingles.
+
+    Rows are told apart by a key of their own, as a doc_id may be missing or repeated.
+    The row with the smallest doc_id stays.
+    """
+    rows = materialize(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
+    groups = near_copies.near_copies(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))[ROW_KEY]
+    kept = rows.select(ROW_KEY, "doc_id").join(groups, ROW_KEY).groupBy("component_id").agg(first.alias(ROW_KEY))
+    return rows.join(materialize(kept.select(ROW_KEY), "kept"), ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

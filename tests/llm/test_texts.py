@@ -216,6 +216,15 @@ def test_language_stage_drops_unknown_languages_only_if_it_knows_any(docs, spark
     assert {r.doc_id for r in stage(spark, unlabelled, "").collect()} == {*range(120), 1000}
 
 
+def test_one_row_of_each_group_of_copies_stays_whatever_its_id(spark):
+    rnd = random.Random(4)
+    a, b, c, d = (prose(rnd) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (5, c), (3, c), (5, d), (None, c)]
+    docs = spark.createDataFrame([(i, t, "en", "s1", 0) for i, t in rows], SCHEMA)
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted((r.text, r.doc_id) for r in got.collect()) == sorted([(a, 1), (b, None), (c, 3), (d, 5)])
+
+
 def test_pipeline_stages_keep_columns_and_act(docs, spark):
     at = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
