@@ -33,6 +33,9 @@ HIDDEN_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[
                           r"(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{1,63}+){0,8}", re.ASCII)
 NUMBER = re.compile(r"(?<![\w+])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?!\w)", re.ASCII)
 
+AT_SIGN = re.compile(r"@|\(at\)|\[at\]")  # every HIDDEN_EMAIL has one
+DIGIT = re.compile("[0-9]")
+
 
 def passes_luhn(digits: str) -> bool:
     """Whether the check digit of a card number is right."""
@@ -76,8 +79,8 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
     taken = sorted((start, end) for _, start, end in spans)
     starts = [start for start, _ in taken]
     found = list(spans)
-    for pattern in (HIDDEN_EMAIL, NUMBER):
-        for m in pattern.finditer(text):
+    for pattern, needed in ((HIDDEN_EMAIL, AT_SIGN), (NUMBER, DIGIT)):
+        for m in pattern.finditer(text) if needed.search(text) else ():
             at = int(np.searchsorted(starts, m.end()))
             if all(end <= m.start() for _, end in taken[max(0, at - len(KINDS)) : at]):
                 found.append((NOTHING, *m.span()))
@@ -159,8 +162,6 @@ class SkipChainField:
         """(fixed spans, all spans) of a text as (kind, start, end), by kind and start."""
         text = text or ""
         fixed = fixed_spans(text)
-        if not fixed:  # the field only carries labels on to similar text, so there is nothing to carry
-            return fixed, fixed
         nodes = candidates(text, fixed)
         if len(nodes) == len(fixed):
             return fixed, fixed

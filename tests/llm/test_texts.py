@@ -171,6 +171,16 @@ def test_the_field_carries_a_label_to_similar_text():
     assert [text[a:b] for _, a, b in spans] == ["+1 (555) 010-7713", "(555) 010-7713"]
 
 
+def test_the_field_judges_texts_without_any_fixed_pattern():
+    forms = np.zeros((len(personal_data.form("")), 5))
+    forms[0, :4] = 3  # a field to which every candidate looks like personal data
+    field = personal_data.SkipChainField(forms, np.zeros((5, 5)))
+    for text, found in (("Call (555) 010-7713 today.", "(555) 010-7713"), ("Ask ann (at) example today.", "ann (at) example")):
+        fixed, spans = field.spans(text)  # made-up contact details
+        assert fixed == [] and [text[a:b] for _, a, b in spans] == [found]
+    assert field.spans("nothing here") == ([], [])
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.expr("repeat('w ', cast(1 + id % 40 as int))").alias("text"),
