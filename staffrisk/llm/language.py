@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffrisk.llm.rows import map_rows
+from staffrisk.llm.samples import sample_texts
 from staffrisk.llm.shingles import mix
 from staffrisk.session import ship_package
 
@@ -68,23 +69,17 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     As the kernel is a product of flags, the landmarks then fold into one weight per
     n-gram and language, and scoring is one matrix product per batch.
 
-    At most SAMPLE_ROWS documents are used, picked by a hash of their text and
-    spread over the languages; the driver receives their flags, 4 KB each.
+    At most SAMPLE_ROWS different texts are used, spread over the languages; the
+    driver receives their flags, 4 KB each.
     """
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
-    counts = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
-    each = max(1, SAMPLE_ROWS // len(counts))
-    share = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, min(1.0, each / n))])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def flags(source):
         for lang, text in source:
             if any(map(str.isalpha, text)):
                 yield lang, np.packbits(presence(text)).tobytes()
 
-    found = sorted(map(tuple, map_rows(sample, flags, "lang string, flags binary").collect()))
+    found = sorted(map(tuple, map_rows(sample_texts(labelled, SAMPLE_ROWS), flags, "lang string, flags binary").collect()))
     languages = sorted({lang for lang, _ in found})
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffrisk.llm.rows import map_rows
+from staffrisk.llm.samples import sample_texts
 from staffrisk.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -171,14 +172,13 @@ class SkipChainField:
 
 
 def fit_field(docs: DataFrame) -> SkipChainField:
-    """Learn the potentials from the candidates of at most SAMPLE_ROWS documents.
+    """Learn the potentials from the candidates of at most SAMPLE_ROWS different texts.
 
     The fixed patterns label them; all other candidates count as nothing. Only ten
     numbers per candidate reach the driver.
     """
-    dense = docs.where(F.col("text").rlike("[0-9]{2}|@")).select("text")
-    n = dense.count()
-    sample = dense.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < min(1.0, SAMPLE_ROWS / max(1, n)) * (1 << 20))
+    dense = docs.where(F.col("text").rlike("[0-9]{2}|@")).select(F.lit("any").alias("lang"), "text")
+    sample = sample_texts(dense, SAMPLE_ROWS).select("text")
 
     def rows(source):
         for (text,) in source:

@@ -149,6 +149,20 @@ def test_languages_of_held_out_documents(docs):
     assert held > 10 and right >= 0.9 * held
 
 
+def test_copies_of_a_text_count_once_in_the_training_samples(spark, monkeypatch):
+    rnd = random.Random(6)
+    texts = [(prose(rnd, lang) + f" call {i} {i}", lang) for lang in ("en", "de") for i in range(10, 50)]
+    docs = spark.createDataFrame([(i, t, lang, "s1", 0) for i, (t, lang) in enumerate(texts + texts[:1] * 500)], SCHEMA)
+    sizes = []
+    for module in (language, personal_data):
+        monkeypatch.setattr(module, "SAMPLE_ROWS", 40)
+        monkeypatch.setattr(module, "map_rows", lambda df, *_, f=module.map_rows: (
+            sizes.append([r.text for r in df.select("text").collect()]), f(df, *_))[1])
+    language.fit_language_model(docs)
+    personal_data.fit_field(docs)
+    assert len(sizes) == 2 and all(10 < len(found) == len(set(found)) <= 40 for found in sizes)
+
+
 def test_personal_data_patterns_and_similar_text(spark):
     # Contact details made up for the test.
     text = ("Call +1 (555) 010-7713 today, later (555) 010-7713, not 1234567890. Mail ann.b@example.org from "
