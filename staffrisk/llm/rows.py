@@ -45,3 +45,19 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
 def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+
+
+def map_columns(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Apply ``function`` to each partition's Arrow batches; it gives whole columns, one tuple per batch.
+
+    For operators that return many rows of plain numbers, which need not become Python objects.
+    """
+    ship_package(df.sparkSession)
+    struct = T.StructType.fromDDL(schema)
+    arrow = to_arrow_schema(struct)
+
+    def batches(source):
+        for columns in function(source):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+    return df.mapInArrow(batches, struct)
