@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffrisk.operators import features as feat
+from staffrisk.operators import monthly
 from staffrisk.operators import panel as pnl
 from staffrisk.plans.tables import HRData
 from staffrisk.sources.reader import read_report
@@ -75,6 +76,13 @@ def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.panel_gaps(HRData(spark, data_dir).panel)
 
 
+def monthly_panel_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee-months with only what was on record then, to train and test without hindsight."""
+    d = HRData(spark, data_dir)
+    return monthly.monthly_panel(d.hires, d.separations, d.raw("assignments"), d.raw("reviews"), d.raw("schedules"),
+                                 d.raw("leave_entries"))
+
+
 def history_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel joined with leave_rate and both kinds of change (one window pass)."""
     h = HRData(spark, data_dir).history

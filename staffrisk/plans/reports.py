@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffrisk.operators import approx, insights, leave, org, panel, quality, reviews, workforce
+from staffrisk.operators import approx, cleaning, insights, leave, monthly, org, panel, quality, reviews, workforce
 from staffrisk.operators.features import HISTORY_CTES_SQL
 from staffrisk.plans.tables import HRData
 from staffrisk.session import materialize, scratch_path
@@ -74,6 +74,12 @@ def rolling_leave_90d(spark: SparkSession, data_dir: str) -> DataFrame:
     return leave.rolling_leave(_d(spark, data_dir).valid_leave, 90)
 
 
+def leave_before_resignation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether leave rises in the two years before people resign, next to colleagues who stayed."""
+    d = _d(spark, data_dir)
+    return monthly.leave_before_resignation(d.hires, d.separations, cleaning.latest_schedule_days(d.raw("schedules")), d.valid_leave)
+
+
 # Reviews and moves.
 
 def review_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
