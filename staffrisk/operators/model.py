@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +32,13 @@ ENCODED = {"site_code": "site_te", "dept": "dept_te"}
 GBT_PARAMS = {"maxIter": 50, "maxDepth": 4, "stepSize": 0.1, "seed": 42}
 
 
-def model_features() -> list[str]:
+PARTITION_ROWS = 250_000  # training rows in one task, and never fewer tasks than the least number
+LEAST_PARTITIONS = 8
+
+
+def model_features(numeric=NUMERIC_FEATURES) -> list[str]:
     """Feature order of the model: encodings, filled values, then missing flags."""
-    return list(ENCODED.values()) + NUMERIC_FEATURES + [f"{c}_missing" for c in NUMERIC_FEATURES]
+    return list(ENCODED.values()) + list(numeric) + [f"{c}_missing" for c in numeric]
 
 
 def fill_values(train: DataFrame, cols=NUMERIC_FEATURES) -> dict[str, float]:
@@ -67,35 +71,45 @@ def encode_and_fill(df: DataFrame, table: DataFrame, prior: float, fills: dict[s
     return prepare_features(enc, fills)
 
 
-def encode_train_oof(train: DataFrame, fold: str = "fold") -> DataFrame:
-    enc = target_encode_oof(train, list(ENCODED), fold=fold, suffix="_te")
+def encode_train_oof(train: DataFrame, fold: str = "fold", label: str = "resigned") -> DataFrame:
+    enc = target_encode_oof(train, list(ENCODED), label, fold, suffix="_te")
     for src, dst in ENCODED.items():
         enc = enc.withColumnRenamed(f"{src}_te", dst)
     return enc
 
 
 def _assembled(df: DataFrame, feature_order: list[str]) -> DataFrame:
-    return df.select("*", *[F.col(c).cast("double").alias(f"_x_{c}") for c in feature_order])
+    """The features as the pipeline reads them: numbers as doubles, plain codes as they are."""
+    return df.select("*", *[(F.col(c) if c in ENCODED else F.col(c).cast("double")).alias(f"_x_{c}") for c in feature_order])
 
 
 def fit_classifier(train: DataFrame, feature_order: list[str], label: str = "resigned",
                    weight: str | None = None, **params) -> PipelineModel:
-    """Fit the assembler and boosted trees; rejects training data with a single class."""
+    """Fit the assembler and boosted trees; rejects training data with a single class.
+
+    A code in ``feature_order`` that isn't encoded is split on as a category; codes that
+    are null or not in ``train`` share one.
+    """
     counts = {r[0]: r[1] for r in train.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     if len(counts) < 2:
         raise ValueError(f"training rows hold only class {sorted(counts)}; both 0 and 1 are needed")
     p = dict(GBT_PARAMS)
     p.update(params)
+    codes = [c for c in feature_order if c in ENCODED]
+    stages = [StringIndexer(inputCol=f"_x_{c}", outputCol=f"_n_{c}", handleInvalid="keep") for c in codes]
+    data = _assembled(train, feature_order).withColumn("_label", F.col(label).cast("double"))
+    # Trees are grown level by level from per-partition statistics. How rows are split
+    # between tasks can change the trees, so it follows from the data alone.
+    data = materialize(data.repartition(max(LEAST_PARTITIONS, -(-sum(counts.values()) // PARTITION_ROWS))))
+    if codes:  # a split needs a bin for each category
+        most = max(data.agg(*[F.count_distinct(f"_x_{c}") for c in codes]).first())
+        p["maxBins"] = max(p.get("maxBins", 32), most + 1)
     gbt = (GBTClassifier(labelCol="_label", featuresCol="_features", predictionCol="_prediction", **p)
            .setProbabilityCol("_probability").setRawPredictionCol("_raw"))
     if weight:
         gbt.setWeightCol(weight)
-    asm = VectorAssembler(inputCols=[f"_x_{c}" for c in feature_order], outputCol="_features")
-    data = _assembled(train, feature_order).withColumn("_label", F.col(label).cast("double"))
-    # Trees are grown level by level from per-partition statistics; each level
-    # is one job over all partitions, so there is one for each core.
-    data = materialize(data.repartition(train.sparkSession.sparkContext.defaultParallelism))
-    return Pipeline(stages=[asm, gbt]).fit(data)
+    stages.append(VectorAssembler(inputCols=[f"_n_{c}" if c in codes else f"_x_{c}" for c in feature_order], outputCol="_features"))
+    return Pipeline(stages=stages + [gbt]).fit(data)
 
 
 def apply_classifier(pipeline: PipelineModel, df: DataFrame, feature_order: list[str]) -> DataFrame:
@@ -156,17 +170,18 @@ class AttritionModel:
         )
 
 
-def fit_attrition_model(train: DataFrame, label: str = "resigned", fold: str = "fold",
-                        weight: str | None = None, **params) -> AttritionModel:
+def fit_attrition_model(train: DataFrame, label: str = "resigned", fold: str = "fold", weight: str | None = None,
+                        numeric=NUMERIC_FEATURES, features: list[str] | None = None, **params) -> AttritionModel:
     """Encodings, fill values and trees, all fitted on ``train`` only.
 
     Training rows get out-of-fold encodings; the full-fit table is kept for
-    every other row.
+    every other row. ``numeric`` names the columns that are filled; ``features`` limits
+    the trees to some features, which may include site and department as plain codes.
     """
     table = target_encode(train, list(ENCODED), label)
     prior = float(table.select(F.first("prior")).first()[0])
-    fills = fill_values(train)
-    prepared = prepare_features(encode_train_oof(train, fold), fills)
-    order = model_features()
+    fills = fill_values(train, numeric)
+    prepared = prepare_features(encode_train_oof(train, fold, label), fills)
+    order = features or model_features(numeric)
     pipeline = fit_classifier(prepared, order, label, weight, **params)
     return AttritionModel(pipeline=pipeline, encodings=table, prior=prior, fills=fills, feature_order=order)

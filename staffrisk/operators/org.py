@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffrisk.functions.ordering import with_group_position
 from staffrisk.operators.panel import CLEAN_CTES_SQL
 from staffrisk.session import materialize
 
@@ -92,6 +93,45 @@ def peer_exit_exposure(labels: DataFrame, staff_clean: DataFrame, exits_clean: D
                     (F.coalesce("_ex", F.lit(0)) - self_exit).cast("long").alias("peer_exits"), "resigned")
 
 
+def nearest_in_service(staff_clean: DataFrame, serving: DataFrame) -> DataFrame:
+    """For each row of ``serving``, the first person above who is in ``serving`` too.
+
+    Returns emp_id, talk_with and steps_up (manager links followed to that person). The
+    search passes over managers who have left and ends without result at a missing or
+    unknown manager, or at anyone already passed.
+
+    Only the links of people who left are followed further. Each round joins every open
+    link to the one it leads to, so their lengths double, and links still open when they
+    are longer than the number of people who left run in a circle.
+    """
+    people = staff_clean.select("emp_id", "manager_id").join(serving.select("emp_id", F.lit(True).alias("serves")), "emp_id", "left")
+    people = materialize(people.select("emp_id", F.col("manager_id").alias("to"), F.coalesce("serves", F.lit(False)).alias("serves")))
+    links = materialize(people.where("not serves").select("emp_id", "to", F.lit(1).cast("long").alias("steps")))
+    length, most = 1, links.count()
+    while length <= most:
+        onward = links.select(F.col("emp_id").alias("to"), F.col("to").alias("next"), F.col("steps").alias("more"))
+        joined = links.join(onward, "to", "left")
+        if joined.where("more is not null").isEmpty():
+            break
+        links = materialize(joined.select("emp_id", F.when(F.col("more").isNull(), F.col("to")).otherwise(F.col("next")).alias("to"),
+                                          (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps")))
+        length *= 2
+    onward = links.select(F.col("emp_id").alias("to"), F.col("to").alias("next"), F.col("steps").alias("more"))
+    reached = people.where("serves").join(onward, "to", "left").select(
+        "emp_id", F.when(F.col("more").isNull(), F.col("to")).otherwise(F.col("next")).alias("to"),
+        (F.coalesce("more", F.lit(0)) + 1).cast("int").alias("steps_up"))
+    found = serving.select(F.col("emp_id").alias("talk_with"))
+    ends = reached.join(found, (F.col("to") == F.col("talk_with")) & (F.col("to") != F.col("emp_id")), "left")
+    return ends.select("emp_id", "talk_with", F.when(F.col("talk_with").isNotNull(), F.col("steps_up")).alias("steps_up"))
+
+
+def retention_worklist(staff_clean: DataFrame, scored: DataFrame) -> DataFrame:
+    """``scored`` (emp_id, score, flagged) with who holds the retention talk and the place in that person's list."""
+    found = scored.select("emp_id", "score", "flagged").join(nearest_in_service(staff_clean, scored), "emp_id")
+    ranked = with_group_position(found, ["talk_with"], [F.desc("score"), F.asc("emp_id")], "list_rank")
+    return ranked.select("emp_id", "score", "flagged", "talk_with", "steps_up", F.col("list_rank").cast("long").alias("list_rank"))
+
+
 # Reference SQL (DuckDB dialect): chains walked upward with a recursive query.
 _WALK_SQL = f"""{CLEAN_CTES_SQL},
 walk AS (

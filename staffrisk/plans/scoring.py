@@ -9,8 +9,9 @@ from staffrisk.functions.calendar import LAST_YEAR
 from staffrisk.functions.scoring import score_bin
 from staffrisk.operators import insights as ins
 from staffrisk.operators import model as mdl
+from staffrisk.operators import org
 from staffrisk.plans.tables import HRData
-from staffrisk.plans.training import training_run
+from staffrisk.plans.training import saved_run, training_run
 from staffrisk.session import materialize, scratch_path
 from staffrisk.sources.sinks import upsert, write_group_csv
 
@@ -41,8 +42,11 @@ _SCORES: dict[tuple, str] = {}
 
 
 def scored_workforce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions table of the saved model for ``data_dir`` (written once per process)."""
-    run = training_run(spark, data_dir)
+    """The predictions table of the saved model for ``data_dir`` (written once per process).
+
+    Raises an error where no process has trained and saved a model for these inputs.
+    """
+    run = saved_run(spark, data_dir)
     key = (id(spark.sparkContext), run.path)
     if key not in _SCORES:
         out = scratch_path(spark, "predictions")
@@ -62,6 +66,12 @@ def flagship_top_risk(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
         "risk_rank")
 
 
+def retention_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who should talk to each scored employee, and every manager's list in order of risk."""
+    scored = scored_workforce(spark, data_dir).select("emp_id", "score", "flagged")
+    return org.retention_worklist(HRData(spark, data_dir).staff_with("manager_id"), scored)
+
+
 def rank_at_risk(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     s = scored_workforce(spark, data_dir)
     return s.where(F.col("risk_rank") <= k).select(
@@ -119,7 +129,7 @@ def publish_risk_scores(spark: SparkSession, data_dir: str, table_path: str, sco
     if score_year == LAST_YEAR:
         scored = scored_workforce(spark, data_dir)
     else:
-        scored = score_with_saved_model(spark, data_dir, training_run(spark, data_dir).path,
+        scored = score_with_saved_model(spark, data_dir, saved_run(spark, data_dir).path,
                                         scratch_path(spark, "predictions"), score_year)
     run_rows = scored.select("emp_id", F.col("yr").alias("score_year"), "score", "flagged", "risk_rank")
     stored = upsert(spark, table_path, run_rows, ["emp_id", "score_year"])
@@ -139,7 +149,7 @@ def risk_explanations(spark: SparkSession, data_dir: str, top: int = 3) -> DataF
     what-if). Each feature is one rescoring branch over the scored rows; the
     branches form one job, and ranking happens per employee over at most ten rows.
     """
-    run = training_run(spark, data_dir)
+    run = saved_run(spark, data_dir)
     model = mdl.AttritionModel.load(spark, run.path)
     rows = HRData(spark, data_dir).history.where(F.col("split") == "score")
     feats = materialize(model.features(rows).select("emp_id", "yr", *model.feature_order))

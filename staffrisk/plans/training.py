@@ -84,25 +84,39 @@ def run_key(data: HRData, weighted: bool, params: dict) -> str:
     return hashlib.sha256(json.dumps(fitted, sort_keys=True).encode()).hexdigest()[:24]
 
 
-def training_run(spark: SparkSession, data_dir: str, weighted: bool = False, **params) -> TrainingRun:
-    """The run for these inputs: loaded where any process has saved it, else trained and saved."""
+def saved_run(spark: SparkSession, data_dir: str, weighted: bool = False, **params) -> TrainingRun:
+    """The run that some process has trained and saved for these inputs; never trains."""
     data = HRData(spark, data_dir)
     key = run_key(data, weighted, params)
     known = (id(spark.sparkContext), key)
     if known not in _RUNS:
-        record = f"{checkpoint_root(spark)}/staffrisk/models/{key}"
         try:
-            path = spark.read.text(record).agg(F.max("value")).first()[0]
-        except AnalysisException:  # no process has finished this run yet
+            path = spark.read.text(run_record(spark, key)).agg(F.max("value")).first()[0]
+        except AnalysisException:
             path = None
-        if path:
-            _RUNS[known] = TrainingRun.load(data, path)
-        else:
-            _RUNS[known] = fit_run(data, weighted, **params)
-            spark.createDataFrame([(_RUNS[known].path,)], "value string").coalesce(1).write.mode("append").text(record)
+        if not path:
+            raise LookupError(f"no model is saved for {data.data_dir}; run train_attrition_model first")
+        _RUNS[known] = TrainingRun.load(data, path)
     return _RUNS[known]
 
 
+def run_record(spark: SparkSession, key: str) -> str:
+    """The text that names the folder of a finished run."""
+    return f"{checkpoint_root(spark)}/staffrisk/models/{key}"
+
+
+def training_run(spark: SparkSession, data_dir: str, weighted: bool = False, **params) -> TrainingRun:
+    """The run for these inputs: loaded where any process has saved it, else trained and saved."""
+    try:
+        return saved_run(spark, data_dir, weighted, **params)
+    except LookupError:
+        data = HRData(spark, data_dir)
+        run = fit_run(data, weighted, **params)
+        record = run_record(spark, run_key(data, weighted, params))
+        spark.createDataFrame([(run.path,)], "value string").coalesce(1).write.mode("append").text(record)
+        return saved_run(spark, data_dir, weighted, **params)
+
+
 def test_metrics(scored: DataFrame) -> DataFrame:
     test = scored.where(F.col("split") == "test")
     return M.precision_recall(test)
@@ -249,6 +263,45 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(spark, data_dir)
 
 
+# What the trees are given: every feature, or without one or all of the recommended preparations.
+_CODES = {dst: src for src, dst in mdl.ENCODED.items()}
+
+
+def feature_sets() -> dict[str, list[str]]:
+    every = mdl.model_features()
+    codes = lambda names: [_CODES.get(n, n) for n in names]
+    without = lambda names, prefix: [n for n in names if not n.startswith(prefix)]
+    return {"all": every, "plain_codes": codes(every), "no_perf_change": without(every, "perf_delta"),
+            "no_leave_change": without(every, "leave_rate_delta"),
+            "plain": codes(without(without(every, "perf_delta"), "leave_rate_delta"))}
+
+
+def feature_set_ablation(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+    """What target encoding and the changes of rating and leave rate add to the model's accuracy.
+
+    Each set of features is trained, tuned and tested on the same rows; the set with all
+    of them is the saved model.
+    """
+    run = training_run(spark, data_dir)
+    train, held_out = run.history.where("split = 'train'"), run.history.where("split in ('valid', 'test')")
+
+    def tested(features: list[str]) -> tuple:
+        if features == run.model.feature_order:
+            scored, threshold = run.scored, run.threshold
+        else:
+            scored = materialize(mdl.fit_attrition_model(train, features=features).score(held_out))
+            threshold = M.best_threshold(M.threshold_sweep(scored.where("split = 'valid'")))
+        test = scored.where("split = 'test'").withColumn("flagged", mdl.flag_at(F.col("score"), threshold))
+        return M.precision_recall(test).first()["f_beta"], M.auc_value(test)
+
+    sets = feature_sets()
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = dict(zip(sets, pool.map(tested, sets.values())))
+    loss = lambda whole, value: None if whole is None or value is None else whole - value
+    rows = [(name, len(sets[name]), *result, *map(loss, results["all"], result)) for name, result in results.items()]
+    return spark.createDataFrame(rows, "feature_set string, n_features int, f_beta double, auc double, f_beta_loss double, auc_loss double")
+
+
 # Grid searched before the final fit: tree count, depth and learning rate.
 SEARCH_GRID = [
     {"maxIter": it, "maxDepth": dp, "stepSize": lr}
