@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffrisk.operators import approx, cleaning, insights, leave, monthly, org, panel, quality, reviews, workforce
+from staffrisk.operators import approx, cleaning, insights, leave, monthly, org, panel, projection, quality, reviews, workforce
 from staffrisk.operators.features import HISTORY_CTES_SQL
 from staffrisk.plans.tables import HRData
 from staffrisk.session import materialize, scratch_path
@@ -46,6 +46,12 @@ def exit_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.exit_reason_summary(_d(spark, data_dir).exits)
 
 
+def headcount_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's employees who will remain in each site and grade over three years, and the places left open."""
+    d = _d(spark, data_dir)
+    return projection.headcount_projection(panel.assignment_as_of_year_end(d.labels, d.intervals))
+
+
 # Leave.
 
 def leave_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:

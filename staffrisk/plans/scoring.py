@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffrisk.functions.calendar import LAST_YEAR
 from staffrisk.functions.scoring import score_bin
+from staffrisk.operators import certainty, contributions
 from staffrisk.operators import insights as ins
 from staffrisk.operators import model as mdl
 from staffrisk.operators import org
 from staffrisk.plans.tables import HRData
 from staffrisk.plans.training import saved_run, training_run
-from staffrisk.session import materialize, scratch_path
+from staffrisk.session import materialize, scratch_path, store
 from staffrisk.sources.sinks import upsert, write_group_csv
 
 SCORE_COLUMNS = ["emp_id", "yr", "site_code", "dept", "score", "flagged", "risk_rank"]
@@ -137,6 +139,54 @@ def publish_risk_scores(spark: SparkSession, data_dir: str, table_path: str, sco
         "emp_id", F.col("score_year").cast("int").alias("score_year"), "score", "flagged", "risk_rank")
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores as probabilities that match the resignation rates observed in the validation year."""
+    run = saved_run(spark, data_dir)
+    columns = ["emp_id", "yr", "split", "score"]
+    current = run.model.score(run.history.where("split = 'score'")).select(*columns)
+    model = IsotonicRegressionModel.load(f"{run.path}/calibration")
+    return model.transform(run.scored.select(*columns).unionByName(current)).select(*columns, "calibrated")
+
+
+def resignation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resignations to expect next year in each site and department, and the same for the year before as a check."""
+    rows = calibrated_scores(spark, data_dir).where("split in ('test', 'score')").join(
+        saved_run(spark, data_dir).history.select("emp_id", "yr", "site_code", "dept", "resigned"), ["emp_id", "yr"])
+    return certainty.expected_resignations(rows, {"site": "site_code", "dept": "dept"})
+
+
+def risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature raises or lowers the risk of everyone who is scored."""
+    run = saved_run(spark, data_dir)
+    leaves = contributions.read_leaves(spark, run.path, run.model)
+    return contributions.risk_contributions(run.model, leaves, run.history.where("split = 'score'"))
+
+
+def retention_dossiers(spark: SparkSession, data_dir: str, out_path: str | None = None, reasons: int = 3) -> DataFrame:
+    """One record per scored employee for the retention talk: risk, reasons, jobs and years.
+
+    The records of flagged employees are also written to ``out_path``, highest risk first.
+    """
+    data = HRData(spark, data_dir)
+    by_size = F.array_sort(F.collect_list(F.struct((-F.col("contribution")).alias("less"), "feature")))
+    why = risk_contributions(spark, data_dir).where("contribution > 0").groupBy("emp_id").agg(
+        F.slice(by_size, 1, reasons)["feature"].alias("reasons"))
+    held = Window.partitionBy("emp_id").orderBy("valid_from")
+    jobs = data.intervals.withColumn("promoted", F.col("job_grade") > F.lag("job_grade").over(held)).groupBy("emp_id").agg(
+        F.array_sort(F.collect_list(F.struct("valid_from", "site_code", "dept", "job_grade"))).alias("jobs"),
+        F.max(F.when(F.col("promoted"), F.col("valid_from"))).alias("last_promotion"))
+    years = saved_run(spark, data_dir).history.groupBy("emp_id").agg(
+        F.array_sort(F.collect_list(F.struct("yr", "perf", "leave_rate"))).alias("years"))
+    out = scored_workforce(spark, data_dir).select("emp_id", "score", "flagged")
+    for part in (why, jobs, years):
+        out = out.join(part, "emp_id", "left")
+    empty = {name: F.coalesce(name, F.array().cast(out.schema[name].dataType)).alias(name) for name in ("reasons", "jobs", "years")}
+    path = out_path or scratch_path(spark, "dossiers")
+    records = store(out.select("emp_id", "score", "flagged", *empty.values(), "last_promotion"), f"{path}/all")
+    records.where("flagged").orderBy(F.desc("score"), "emp_id").write.json(f"{path}/flagged")
+    return records
+
+
 # Features an explanation can name: the encodings and the filled values.
 EXPLAINED = list(mdl.ENCODED.values()) + mdl.NUMERIC_FEATURES
 

@@ -21,6 +21,7 @@ from staffrisk.functions import sqltext as _q
 from staffrisk.operators import encoding as enc
 from staffrisk.operators import metrics as M
 from staffrisk.operators import model as mdl
+from staffrisk.operators.certainty import fit_calibration, metric_intervals as intervals_of
 from staffrisk.operators.features import HISTORY_CTES_SQL
 from staffrisk.plans.tables import HRData
 from staffrisk.session import checkpoint_root, materialize, scratch_path, store
@@ -71,6 +72,7 @@ def fit_run(data: HRData, weighted: bool = False, **params) -> TrainingRun:
     model.threshold = M.best_threshold(sweep)
     scored = store(scores.withColumn("flagged", mdl.flag_at(F.col("score"), model.threshold, model.bins)), f"{path}/scored")
     model.save(path)
+    fit_calibration(scored.where(F.col("split") == "valid")).save(f"{path}/calibration")
     return TrainingRun(data, hist, model, path, scored, sweep)
 
 
@@ -163,6 +165,11 @@ def evaluate_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "tp", "fp", "fn", "tn", "precision", "recall", "f_beta")
 
 
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain the test results are: 95 % intervals, overall and per site."""
+    return intervals_of(evaluate_test_metrics(spark, data_dir))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     run = training_run(spark, data_dir)
     pairs = run.model.importances()
