@@ -1,7 +1,7 @@
 """Incremental maintenance of stored tables: staff upserts and panel refreshes.
 
-Both store a keyed Parquet table (hash-bucketed by employee) and rewrite only
-the buckets that the new rows touch.
+Both merge new rows into a stored Parquet table with one join or aggregation and write
+the result as a new table.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staffrisk.operators import cleaning, features
 from staffrisk.operators import panel as pnl
-from staffrisk.sources.sinks import read_keyed, upsert
+from staffrisk.sources.sinks import merge, read_merged, write_merged
 
 # The column of each source that says when a row was written, used to find
 # the employees whose panel rows a late or corrected row can change.
@@ -38,7 +38,7 @@ def merge_staff_batch(spark: SparkSession, table_path: str, batch: DataFrame) ->
     changes nothing and re-applying a batch changes nothing.
     """
     rows = cleaning.normalise_staff(batch.select(*cleaning.STAFF_COLUMNS)).select(*cleaning.STAFF_COLUMNS)
-    return upsert(spark, table_path, rows, ["emp_id"], version="updated_at").select(*cleaning.STAFF_COLUMNS)
+    return merge(table_path, rows, ["emp_id"], version="updated_at").select(*cleaning.STAFF_COLUMNS)
 
 
 def panel_with_history(raw: dict[str, DataFrame]) -> DataFrame:
@@ -52,7 +52,7 @@ def panel_with_history(raw: dict[str, DataFrame]) -> DataFrame:
 
 def store_panel(spark: SparkSession, table_path: str, raw: dict[str, DataFrame]) -> DataFrame:
     """Build the panel with its history features and store it keyed by (emp_id, yr)."""
-    return upsert(spark, table_path, panel_with_history(raw), ["emp_id", "yr"], replace_groups=["emp_id"])
+    return write_merged(table_path, panel_with_history(raw))
 
 
 def affected_employees(raw: dict[str, DataFrame], since: datetime) -> DataFrame:
@@ -72,9 +72,9 @@ def refresh_panel(spark: SparkSession, table_path: str, raw: dict[str, DataFrame
     semi-join before cleaning, their rows replace the stored ones, and rows that
     no longer exist (years after a late exit) are removed.
     """
+    stored = read_merged(spark, table_path)
+    if stored is None:
+        return store_panel(spark, table_path, raw)
     who = affected_employees(raw, since)
     narrowed = {t: df.join(who, "emp_id", "left_semi") for t, df in raw.items() if t in RECORD_TIME}
-    fresh = panel_with_history(narrowed)
-    if read_keyed(spark, table_path) is None:
-        return store_panel(spark, table_path, raw)
-    return upsert(spark, table_path, fresh, ["emp_id", "yr"], replace_groups=["emp_id"], deletes=who)
+    return write_merged(table_path, stored.join(who, "emp_id", "left_anti").unionByName(panel_with_history(narrowed)))

@@ -15,7 +15,7 @@ from staffrisk.operators import org
 from staffrisk.plans.tables import HRData
 from staffrisk.plans.training import saved_run, training_run
 from staffrisk.session import materialize, scratch_path, store
-from staffrisk.sources.sinks import upsert, write_group_csv
+from staffrisk.sources.sinks import merge, write_group_csv
 
 SCORE_COLUMNS = ["emp_id", "yr", "site_code", "dept", "score", "flagged", "risk_rank"]
 
@@ -134,7 +134,7 @@ def publish_risk_scores(spark: SparkSession, data_dir: str, table_path: str, sco
         scored = score_with_saved_model(spark, data_dir, saved_run(spark, data_dir).path,
                                         scratch_path(spark, "predictions"), score_year)
     run_rows = scored.select("emp_id", F.col("yr").alias("score_year"), "score", "flagged", "risk_rank")
-    stored = upsert(spark, table_path, run_rows, ["emp_id", "score_year"])
+    stored = merge(table_path, run_rows, ["score_year"])
     return stored.where(F.col("score_year") == score_year).select(
         "emp_id", F.col("score_year").cast("int").alias("score_year"), "score", "flagged", "risk_rank")
 

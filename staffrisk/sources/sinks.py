@@ -1,123 +1,71 @@
-"""Writers for result tables: keyed upserts into Parquet and per-group CSV lists.
-
-A keyed table is stored as Parquet files by hash bucket of its first key column.
-An upsert reads only the buckets its rows touch, writes their new content to a
-fresh folder and then appends one line to the table's manifest, which names the
-folder that holds each bucket. Readers follow the last line, so a job that stops
-anywhere leaves either the old or the new table. Applying the same rows twice
-leaves the table as it was after the first time. Folders that no line needs any
-more stay until they are cleaned up by hand.
+"""Writers for result tables: merged tables, tables that grow by batches, and CSV lists.
+
+A merged table is a folder with one whole Parquet table per merge, numbered upwards.
+Readers take the last one that is complete, so a job that stops anywhere leaves the old
+table. Earlier numbers can be deleted once no job reads them.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
-
-BUCKETS = 64
-
-
-def _bucket(col: str, n: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
 
-def _manifest(spark: SparkSession, path: str) -> dict | None:
-    """The table's last manifest line: version, number of buckets, schema and folder per bucket."""
-    try:
-        line = spark.read.text(f"{path}/manifest").agg(F.max("value")).first()[0]
-    except AnalysisException:
-        return None
-    return None if line is None else json.loads(line.partition(" ")[2])
+def _last_merge(spark: SparkSession, path: str, of: str = "merge-*/_SUCCESS") -> int:
+    """Number of the last table that was written to the end, 0 before the first."""
+    wanted = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{of}")
+    found = wanted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(wanted) or []
+    names = [part for f in found for part in f.getPath().toString().split("/") if part.startswith("merge-")]
+    return max((int(name.partition("-")[2]) for name in names), default=0)
 
 
-def _stored(spark: SparkSession, path: str, state: dict, buckets=None) -> DataFrame:
-    schema = T.StructType.fromJson(state["schema"])
-    files = [f"{path}/{folder}/_bucket={b}" for b, folder in state["folders"].items()
-             if buckets is None or int(b) in buckets]
-    return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
+def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
+    """The merged table at ``path``, or None before the first merge."""
+    last = _last_merge(spark, path)
+    return spark.read.parquet(f"{path}/merge-{last}") if last else None
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The keyed table at ``path``, or None before the first write."""
-    state = _manifest(spark, path)
-    return None if state is None else _stored(spark, path, state)
+def merge(path: str, updates: DataFrame, keys: list[str], version: str | None = None) -> DataFrame:
+    """Merge ``updates`` into the table at ``path`` and return the new table.
 
-
-def _commit(spark: SparkSession, path: str, rows: DataFrame, state: dict | None, touched, buckets: int, key: str) -> DataFrame:
-    """Let ``rows`` be the content of the buckets ``touched`` (None: of all)."""
-    folder = f"files-{uuid.uuid4().hex[:12]}"
-    rows.withColumn("_bucket", _bucket(key, buckets)).write.partitionBy("_bucket").parquet(f"{path}/{folder}")
-    try:
-        filled = [r[0] for r in spark.read.parquet(f"{path}/{folder}").select("_bucket").distinct().collect()]
-    except AnalysisException:  # nothing was written
-        filled = []
-    kept = {} if state is None or touched is None else {b: f for b, f in state["folders"].items() if int(b) not in touched}
-    new = {"version": state["version"] + 1 if state else 1, "buckets": buckets, "schema": json.loads(rows.schema.json()),
-           "folders": kept | {str(b): folder for b in filled}}
-    line = f"{new['version']:012d} {json.dumps(new)}"
-    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(f"{path}/manifest")
-    return _stored(spark, path, new)
+    Without ``version``, the stored rows of every key in ``updates`` are replaced; a key may
+    be part of what identifies a row, such as a year, so that rows that no longer exist
+    go too. With it, the row with the greatest version of each key stays, whether it is
+    stored or new. Merging the same rows again changes nothing.
+    """
+    spark = updates.sparkSession
+    stored = read_merged(spark, path)
+    if version:
+        merged = newest(updates if stored is None else stored.unionByName(updates), keys, [version])
+    elif stored is None:
+        merged = updates
+    else:
+        merged = stored.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)
+    return write_merged(path, merged)
 
 
-def replace_keyed(spark: SparkSession, path: str, rows: DataFrame, key: str, buckets: int = 1) -> DataFrame:
-    """Replace the whole keyed table at ``path``, which ``rows`` may be derived from."""
-    return _commit(spark, path, rows, _manifest(spark, path), None, buckets, key)
+def write_merged(path: str, rows: DataFrame) -> DataFrame:
+    """Let ``rows``, which may be derived from the table at ``path``, be its new content."""
+    spark = rows.sparkSession
+    folder = f"{path}/merge-{_last_merge(spark, path, 'merge-*') + 1}"  # also after merges that stopped halfway
+    rows.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-           version: str | None = None, replace_groups: list[str] | None = None,
-           deletes: DataFrame | None = None, buckets: int = BUCKETS, order: list[str] | None = None,
-           pick: str = "max") -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``path`` and return the stored table.
+def newest(df: DataFrame, keys: list[str], order: list[str], pick=F.max) -> DataFrame:
+    """Per key the row that is greatest (or least, with F.min) by ``order``."""
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    return df.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("_r")).select(*keys, "_r.*").select(*df.columns)
 
-    * ``version``: per key the row with the greatest version wins, whether it is
-      stored or new, so an older row never overwrites a newer one. ``order``
-      (several columns) with ``pick="min"`` or ``"max"`` generalises it.
-    * otherwise new rows replace stored rows with the same key.
-    * ``replace_groups``: every stored row of a group present in ``updates`` (or
-      listed in ``deletes``) is dropped first, which also removes rows that no
-      longer exist.
 
-    ``buckets`` counts for a new table; an existing one keeps its number.
-    """
-    group_col = (replace_groups or keys)[0]
-    state = _manifest(spark, path)
-    buckets = state["buckets"] if state else buckets
-    named = updates.select(group_col)
-    if deletes is not None:
-        named = named.unionByName(deletes.select(group_col))
-    # At most ``buckets`` values reach the driver.
-    touched = {r[0] for r in named.select(_bucket(group_col, buckets)).distinct().collect()}
-    if state is None:
-        merged = _newest(updates, keys, version, order, pick) if version or order else updates
-        return _commit(spark, path, merged, None, None, buckets, group_col)
-    if not touched:
-        return _stored(spark, path, state)
-    old = _stored(spark, path, state, touched).select(*updates.columns)
-    if replace_groups:
-        gone = updates.select(*replace_groups)
-        if deletes is not None:
-            gone = gone.unionByName(deletes.select(*replace_groups))
-        merged = old.join(gone.distinct(), replace_groups, "left_anti").unionByName(updates)
-    elif version or order:
-        merged = _newest(old.unionByName(updates), keys, version, order, pick)
-    else:
-        merged = old.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)
-    return _commit(spark, path, merged.select(*updates.columns), state, touched, buckets, group_col)
+def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append a stream's batch with its number; a repeated batch adds equal rows, which readers drop."""
+    batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
 
-def _newest(df: DataFrame, keys: list[str], version: str | None, order=None, pick: str = "max") -> DataFrame:
-    """Per key the row that is greatest (or least) by the order columns (partial aggregation)."""
-    first = list(order) if order else [version]
-    rest = [c for c in df.columns if c not in keys and c not in first]
-    packed = F.struct(*[F.col(c) for c in first + rest])
-    agg = F.min(packed) if pick == "min" else F.max(packed)
-    return df.groupBy(*keys).agg(agg.alias("_r")).select(*keys, "_r.*").select(*df.columns)
+def read_batches(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Per key the row of the last batch that has it."""
+    return newest(spark.read.parquet(path), keys, [] if "batch" in keys else ["batch"])
 
 
 def write_group_csv(df: DataFrame, path: str, group: str, order: str) -> None:

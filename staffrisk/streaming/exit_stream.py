@@ -2,11 +2,9 @@
 
 An employee counts once, by the separation that the clean exits table would
 choose (earliest exit date, a resignation first, then the lowest exit id).
-The chosen separation per employee is kept in a keyed table - the job's state -
-and each batch merges its rows into it with that same rule, so a repeat or a
-re-keyed copy never adds a count, whichever batch it arrives in. The monthly
-counts, a few dozen rows, are then derived from the whole state, so they are right
-after any stop and a month from which a separation moved away loses it.
+Each batch appends the choice among its own rows, one row per employee. The counts apply
+the same rule to the choices of all batches, so a repeat or a re-keyed copy never adds
+one, whichever batch it arrives in, and a month from which a separation moved away loses it.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staffrisk.functions.calendar import month_start
 from staffrisk.functions.text import normalise_label
 from staffrisk.sources.schemas import EXITS
-from staffrisk.sources.sinks import replace_keyed, upsert
+from staffrisk.sources.sinks import append_batch, newest
 
 CHOICE_ORDER = ["exit_date", "_not_resign", "exit_id"]
 
@@ -37,16 +35,18 @@ def resignation_counts(chosen: DataFrame, late_days: int = 30) -> DataFrame:
         F.count(F.lit(1)).alias("resignations"), F.count_if(late).alias("late"))
 
 
-def start_resignation_counts(stream: DataFrame, state_path: str, counts_path: str, checkpoint: str,
-                             late_days: int = 30, trigger: dict | None = None) -> StreamingQuery:
+def start_resignation_counts(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     rows = stream.select(
         "emp_id", "exit_id", "exit_date", "recorded_at", normalise_label("exit_type").alias("exit_type"),
     ).withColumn("_not_resign", F.when(F.col("exit_type") == "resign", 0).otherwise(1))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        chosen = upsert(spark, state_path, batch, ["emp_id"], order=CHOICE_ORDER, pick="min")
-        replace_keyed(spark, counts_path, resignation_counts(chosen, late_days), "month")
+    def choose(batch: DataFrame, batch_id: int) -> None:
+        append_batch(newest(batch, ["emp_id"], CHOICE_ORDER, F.min), batch_id, table_path)
 
-    w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(choose)
     return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def current_resignation_counts(spark: SparkSession, table_path: str, late_days: int = 30) -> DataFrame:
+    """Resignations per month over all batches so far."""
+    return resignation_counts(newest(spark.read.parquet(table_path), ["emp_id"], CHOICE_ORDER, F.min), late_days)

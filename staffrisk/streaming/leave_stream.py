@@ -4,9 +4,9 @@ Entries may arrive in any order and batching, and exact copies may come in later
 batches. The state store keeps the id of every entry, one number each, so an entry
 counts once however late it or its copies arrive; on a large table use the RocksDB
 state store, which holds them on disk. Progress and state live in the checkpoint
-folder, so a stopped query resumes where it stopped; sinks are either Spark's
-exactly-once file sink or keyed upserts that give the same table when a batch is
-replayed.
+folder, so a stopped query resumes where it stopped. Results are plain Parquet tables:
+either Spark's exactly-once file sink, or each batch appended with its number, from which
+the ``current_`` functions read the present result. A replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from staffrisk.functions.calendar import month_start
 from staffrisk.operators.cleaning import LEAVE_COLUMNS, normalise_leave
 from staffrisk.sources.schemas import LEAVE_ENTRIES
-from staffrisk.sources.sinks import read_keyed, replace_keyed, upsert
+from staffrisk.sources.sinks import append_batch, newest, read_batches
 
 
 def leave_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,19 +51,19 @@ def start_monthly_totals(stream: DataFrame, table_path: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Per (emp_id, month of leave_date): days and entries of valid entries.
 
-    The running totals are state-store aggregates; every batch emits the
-    totals it changed (update mode) and they replace the stored rows by key,
-    so an entry recorded months late updates its own month.
+    The running totals are state-store aggregates; every batch appends the totals it
+    changed (update mode), so an entry recorded months late updates its own month.
     """
     valid = distinct_entries(stream).where("valid")
     totals = valid.groupBy("emp_id", month_start("leave_date").alias("month")).agg(
         F.sum("days").alias("days"), F.count(F.lit(1)).alias("entries"))
+    return _start(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: append_batch(batch, batch_id, table_path)), trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table_path, batch, ["emp_id", "month"])
 
-    w = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _start(w, trigger)
+def current_monthly_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The totals as of the last batch, one row per employee and month."""
+    return read_batches(spark, table_path, ["emp_id", "month"]).drop("batch")
 
 
 def start_leave_alerts(stream: DataFrame, table_path: str, checkpoint: str, window_days: int = 30,
@@ -75,35 +74,33 @@ def start_leave_alerts(stream: DataFrame, table_path: str, checkpoint: str, wind
     large share of all leave is spread over tasks and has at most one row per date
     afterwards. Each batch appends the sums it changed to ``<table_path>/daily``, by
     month, and then reads only the months its windows reach. A late entry can raise
-    alerts for past dates or change the total of an earlier alert, which replaces
-    that alert's row by key. A repeated batch appends equal sums and changes nothing.
+    alerts for past dates or change the total of an earlier alert.
     """
     daily_path = f"{table_path}/daily"
     daily = distinct_entries(stream).where("valid").groupBy("emp_id", "leave_date").agg(F.sum("days").alias("days"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def alert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("month", _month_number("leave_date"))
-         .write.partitionBy("month").mode("append").parquet(daily_path))
-        try:
-            sums = spark.read.parquet(daily_path)
-        except AnalysisException:  # no valid entry has arrived yet
-            return
-        changed = sums.where(F.col("batch") == batch_id)
+        changed = batch.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("month", _month_number("leave_date")).persist()
         first, last = changed.agg(F.min("leave_date"), F.max("leave_date")).first()
-        if first is None:
-            return
-        reach = timedelta(days=window_days - 1)
-        months = [100 * d.year + d.month for d in (first - reach, last + reach)]
-        alerts = trailing_leave(
-            sums.where(F.col("month").between(*months)).join(changed.select("emp_id").distinct(), "emp_id", "left_semi")
-            .groupBy("emp_id", "leave_date").agg(F.max_by("days", "batch").alias("days")), window_days)
-        # Earlier dates lack part of their window here, and no entry of this batch reaches them.
-        alerts = alerts.where((F.col("leave_date") >= F.lit(first)) & (F.col("days_30") >= threshold))
-        upsert(spark, table_path, alerts, ["emp_id", "leave_date"])
+        if first is not None:
+            changed.write.partitionBy("month").mode("append").parquet(daily_path)
+            reach = timedelta(days=window_days - 1)
+            months = [100 * d.year + d.month for d in (first - reach, last + reach)]
+            near = spark.read.parquet(daily_path).where(F.col("month").between(*months)).join(
+                changed.select("emp_id").distinct(), "emp_id", "left_semi")
+            sums = trailing_leave(newest(near, ["emp_id", "leave_date"], ["batch"]), window_days)
+            # Earlier dates lack part of their window here, and no entry of this batch reaches them.
+            append_batch(sums.where((F.col("leave_date") >= F.lit(first)) & (F.col("days_30") >= threshold)), batch_id,
+                         f"{table_path}/alerts")
+        changed.unpersist()
 
-    w = daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _start(w, trigger)
+    return _start(daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(alert), trigger)
+
+
+def current_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Every alert once, with its latest total."""
+    return read_batches(spark, f"{table_path}/alerts", ["emp_id", "leave_date"]).drop("batch")
 
 
 def _month_number(ts: str) -> Column:
@@ -120,60 +117,35 @@ def start_late_cutoff(stream: DataFrame, totals_path: str, late_path: str, check
                       allowance_days: int = 45, trigger: dict | None = None) -> StreamingQuery:
     """Monthly on-time and late leave per type; entries recorded too late go to a side table.
 
-    Lateness depends only on an entry's own timestamps (recorded more than the
-    allowance after its leave date). As entries arrive in recorded_at order, a
-    month's on-time total is final once arrivals pass its last day plus the
-    allowance; it is then marked closed. Batch totals are added per key with the
-    batch id stored alongside, so a replayed batch is not added twice.
+    Lateness depends only on an entry's own timestamps (recorded more than the allowance
+    after its leave date). Each batch appends its own sums, a few rows per month.
     """
     rows = distinct_entries(stream).where("valid")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        b = batch.withColumn("late", F.col("recorded_at") > F.col("leave_date") + F.expr(f"INTERVAL {allowance_days} DAYS"))
-        b = b.persist()
-        upsert(spark, late_path, b.where("late").select(*LEAVE_COLUMNS), ["entry_id"])
-        part = b.groupBy(month_start("leave_date").alias("month"), "leave_type").agg(
+    def add(batch: DataFrame, batch_id: int) -> None:
+        b = batch.withColumn("late", F.col("recorded_at") > F.col("leave_date") + F.expr(f"INTERVAL {allowance_days} DAYS")).persist()
+        append_batch(b.where("late").select(*LEAVE_COLUMNS), batch_id, late_path)
+        append_batch(b.groupBy(month_start("leave_date").alias("month"), "leave_type").agg(
             F.sum(F.when(~F.col("late"), F.col("days")).otherwise(0.0)).alias("on_time_days"),
             F.sum(F.when(F.col("late"), F.col("days")).otherwise(0.0)).alias("late_days"),
-            F.count_if("late").alias("late_entries"))
-        arrived = b.agg(F.max("recorded_at")).first()[0]
-        _add_totals(spark, totals_path, part, batch_id, arrived, allowance_days)
+            F.count_if("late").alias("late_entries"), F.max("recorded_at").alias("arrived")), batch_id, totals_path)
         b.unpersist()
 
-    w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _start(w, trigger)
+    return _start(rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(add), trigger)
 
 
-def _add_totals(spark, path, part, batch_id, arrived, allowance_days):
-    """Add one batch's sums into the monthly totals (one row per month and type).
+def current_late_cutoff(spark: SparkSession, totals_path: str, allowance_days: int = 45) -> DataFrame:
+    """The sums of all batches, one row per month and leave type.
 
-    The table holds at most months times leave types rows, so each batch replaces
-    it whole; until the new one is complete, readers see the old one.
+    Entries arrive in order of recorded_at, so a month's on-time total is ``closed`` once
+    arrivals pass its last day plus the allowance.
     """
-    keys = ["month", "leave_type"]
-    stored = read_keyed(spark, path)
-    fresh = part.withColumn("last_batch", F.lit(batch_id).cast("long"))
-    if stored is None:
-        merged = fresh.withColumn("closed", F.lit(False))
-    else:
-        s = stored.alias("s")
-        f = fresh.alias("f")
-        j = s.join(f, F.col("s.month").eqNullSafe(F.col("f.month")) & F.col("s.leave_type").eqNullSafe(F.col("f.leave_type")), "full")
-        apply = F.col("f.month").isNotNull() & (F.coalesce(F.col("s.last_batch"), F.lit(-1)) < F.lit(batch_id))
-        num = ["on_time_days", "late_days", "late_entries"]
-        merged = j.select(
-            F.coalesce(F.col("s.month"), F.col("f.month")).alias("month"),
-            F.when(F.col("s.month").isNotNull() | F.col("s.leave_type").isNotNull(), F.col("s.leave_type"))
-            .otherwise(F.col("f.leave_type")).alias("leave_type"),
-            *[(F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.when(apply, F.col(f"f.{c}")).otherwise(0)).alias(c) for c in num],
-            F.greatest(F.coalesce(F.col("s.last_batch"), F.lit(-1)), F.when(apply, F.lit(batch_id)).otherwise(-1))
-            .cast("long").alias("last_batch"),
-            F.coalesce(F.col("s.closed"), F.lit(False)).alias("closed"))
-    if arrived is not None:
-        closes = F.last_day("month").cast("timestamp_ntz") + F.expr(f"INTERVAL {allowance_days + 1} DAYS")
-        merged = merged.withColumn("closed", F.col("closed") | (F.lit(arrived) >= closes))
-    replace_keyed(spark, path, merged.select(*keys, "on_time_days", "late_days", "late_entries", "last_batch", "closed"), "month")
+    batches = read_batches(spark, totals_path, ["month", "leave_type", "batch"])
+    arrived = batches.agg(F.max("arrived")).first()[0]
+    closes = F.last_day("month").cast("timestamp_ntz") + F.expr(f"INTERVAL {allowance_days + 1} DAYS")
+    return batches.groupBy("month", "leave_type").agg(
+        *[F.sum(c).alias(c) for c in ("on_time_days", "late_days", "late_entries")]).withColumn(
+        "closed", F.lit(arrived).cast("timestamp_ntz") >= closes)
 
 
 def run(query: StreamingQuery) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from staffrisk import session
 from staffrisk.functions.hashing import fold_of
 from staffrisk.operators import insights, panel, quality
-from staffrisk.sources.sinks import read_keyed
 from staffrisk.streaming import leave_stream
 
 
@@ -65,8 +64,7 @@ def test_late_entries_and_late_copies_count_once(spark, tmp_path):
     for name, rows in (("a", june), ("b", late)):
         _entries(spark, rows).write.parquet(f"{source}/{name}")
         leave_stream.run(leave_stream.start_leave_alerts(leave_stream.leave_stream(spark, source), table, checkpoint))
-        stored = read_keyed(spark, table)
-        got = [] if stored is None else [(r["leave_date"], r["days_30"]) for r in stored.collect()]
+        got = [(r["leave_date"], r["days_30"]) for r in leave_stream.current_alerts(spark, table).collect()]
         assert got == ([] if name == "a" else [(datetime(2021, 6, 9), 10.0)])
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staffrisk.operators import metrics, model
 from staffrisk.plans import scoring, training
-from staffrisk.sources.sinks import read_keyed
+from staffrisk.sources.sinks import read_merged
 
 from .conftest import scale_dir
 
@@ -85,8 +85,10 @@ def test_at_risk_lists_are_written_per_site_in_rank_order(spark, run, tmp_path):
     lists = scoring.export_at_risk_lists(spark, d, out).toPandas()
     assert (lists.groupby("site_code", dropna=False)["site_rank"]
             .apply(lambda r: sorted(r) == list(range(1, len(r) + 1)))).all()
-    back = spark.read.option("header", "true").csv(out).toPandas()
-    assert len(back) == len(lists)
+    for site in lists["site_code"].dropna().unique():
+        files = sorted((tmp_path / "lists" / f"site_code={site}").glob("*.csv"))
+        written = [int(line.split(",")[-1]) for f in files for line in f.read_text().splitlines()[1:]]
+        assert written == list(range(1, (lists["site_code"] == site).sum() + 1))
 
 
 def test_another_process_loads_the_saved_run(spark, run, monkeypatch):
@@ -109,5 +111,5 @@ def test_publishing_another_year_leaves_earlier_ones(spark, run, tmp_path):
     d, path = scale_dir("sf0.01"), str(tmp_path / "history")
     early = sorted(map(tuple, scoring.publish_risk_scores(spark, d, path, 2023).collect()))
     scoring.publish_risk_scores(spark, d, path)
-    kept = read_keyed(spark, path).where("score_year = 2023").select("emp_id", "score_year", "score", "flagged", "risk_rank")
+    kept = read_merged(spark, path).where("score_year = 2023").select("emp_id", "score_year", "score", "flagged", "risk_rank")
     assert early and sorted(map(tuple, kept.collect())) == early

@@ -1,9 +1,9 @@
-"""Reporting chains on a small made-up organisation, and keyed upserts."""
+"""Reporting chains on a small made-up organisation, and merged tables."""
 
 from pyspark.sql import functions as F
 
 from staffrisk.operators import org
-from staffrisk.sources.sinks import read_keyed, upsert
+from staffrisk.sources.sinks import merge, read_merged, write_merged
 from staffrisk.streaming import exit_stream, leave_stream
 
 
@@ -35,24 +35,22 @@ def test_team_attrition_counts_indirect_reports(spark):
     assert got == {(1, 2021): (4, 2), (3, 2021): (2, 2), (4, 2021): (1, 1)}
 
 
-def test_upsert_keeps_newest_version_and_is_idempotent(spark, tmp_path):
+def test_merging_keeps_the_newest_version_and_repeats_change_nothing(spark, tmp_path):
     path = str(tmp_path / "t")
     v1 = spark.createDataFrame([(1, 10, "a"), (2, 10, "b")], "k long, v long, x string")
     v0 = spark.createDataFrame([(1, 5, "old")], "k long, v long, x string")
     v2 = spark.createDataFrame([(2, 20, "c"), (3, 1, "d")], "k long, v long, x string")
-    upsert(spark, path, v1, ["k"], version="v")
-    upsert(spark, path, v0, ["k"], version="v")
-    once = sorted(map(tuple, upsert(spark, path, v2, ["k"], version="v").collect()))
-    twice = sorted(map(tuple, upsert(spark, path, v2, ["k"], version="v").collect()))
+    merge(path, v1, ["k"], version="v")
+    merge(path, v0, ["k"], version="v")
+    once = sorted(map(tuple, merge(path, v2, ["k"], version="v").collect()))
+    twice = sorted(map(tuple, merge(path, v2, ["k"], version="v").collect()))
     assert once == twice == [(1, 10, "a"), (2, 20, "c"), (3, 1, "d")]
 
 
-def test_group_replacement_removes_vanished_rows(spark, tmp_path):
+def test_merging_a_group_removes_vanished_rows(spark, tmp_path):
     path = str(tmp_path / "p")
-    first = spark.createDataFrame([(1, 2020), (1, 2021), (2, 2020)], "emp_id long, yr int")
-    upsert(spark, path, first, ["emp_id", "yr"], replace_groups=["emp_id"])
-    fresh = spark.createDataFrame([(1, 2020)], "emp_id long, yr int")
-    out = upsert(spark, path, fresh, ["emp_id", "yr"], replace_groups=["emp_id"])
+    merge(path, spark.createDataFrame([(1, 2020), (1, 2021), (2, 2020)], "emp_id long, yr int"), ["emp_id"])
+    out = merge(path, spark.createDataFrame([(1, 2020)], "emp_id long, yr int"), ["emp_id"])
     assert sorted(map(tuple, out.collect())) == [(1, 2020), (2, 2020)]
 
 
@@ -65,26 +63,18 @@ def test_long_chains_and_cycles_keep_every_employee(spark):
     assert all(got[1000 + i] == (69, 1000 + (i + 69) % 70, "cycle") for i in range(70))
 
 
-def test_deleting_the_last_row_of_a_bucket_removes_it(spark, tmp_path):
+def test_a_merge_that_stopped_halfway_does_not_count(spark, tmp_path):
     path = str(tmp_path / "p")
+    assert read_merged(spark, path) is None
     rows = spark.createDataFrame([(1, 2020)], "emp_id long, yr int")
-    upsert(spark, path, rows, ["emp_id", "yr"], replace_groups=["emp_id"])
-    out = upsert(spark, path, rows.limit(0), ["emp_id", "yr"], replace_groups=["emp_id"], deletes=rows.select("emp_id"))
-    assert out.columns == ["emp_id", "yr"] and out.count() == 0
-    assert read_keyed(spark, path).count() == 0
-
-
-def test_files_without_a_manifest_line_do_not_count(spark, tmp_path):
-    path = str(tmp_path / "p")
-    rows = spark.createDataFrame([(1, 2020)], "emp_id long, yr int")
-    upsert(spark, path, rows, ["emp_id"])
-    # A job that stopped before its manifest line leaves such a folder.
-    rows.withColumn("_bucket", F.lit(0)).write.partitionBy("_bucket").parquet(f"{path}/files-unfinished")
-    assert [tuple(r) for r in read_keyed(spark, path).collect()] == [(1, 2020)]
+    write_merged(path, rows)
+    rows.withColumn("yr", F.lit(1)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/merge-2")
+    assert [tuple(r) for r in read_merged(spark, path).collect()] == [(1, 2020)]
+    assert write_merged(path, read_merged(spark, path).limit(0)).count() == 0 == read_merged(spark, path).count()
 
 
 def test_a_separation_that_moves_to_another_month_leaves_the_old_one(spark, tmp_path):
-    source, state, counts, checkpoint = (str(tmp_path / name) for name in ("source", "state", "counts", "checkpoint"))
+    source, table, checkpoint = (str(tmp_path / name) for name in ("source", "table", "checkpoint"))
     first = spark.sql("""SELECT 1L AS exit_id, 7L AS emp_id, timestamp_ntz'2021-05-10' AS exit_date,
                          timestamp_ntz'2021-05-01' AS notice_date, 'resign' AS exit_type, 'pay' AS reason,
                          timestamp_ntz'2021-05-12' AS recorded_at""")
@@ -92,6 +82,6 @@ def test_a_separation_that_moves_to_another_month_leaves_the_old_one(spark, tmp_
     for name, rows in (("a", first), ("b", again)):
         rows.write.parquet(f"{source}/{name}")
         leave_stream.run(exit_stream.start_resignation_counts(
-            exit_stream.exit_stream(spark, source), state, counts, checkpoint))
-    got = [(r["month"].month, r["resignations"]) for r in read_keyed(spark, counts).collect()]
+            exit_stream.exit_stream(spark, source), table, checkpoint))
+    got = [(r["month"].month, r["resignations"]) for r in exit_stream.current_resignation_counts(spark, table).collect()]
     assert got == [(4, 1)]
