@@ -2,17 +2,15 @@
 
 * quantiles: ``percentile_approx`` (Greenwald-Khanna summaries merged across tasks)
 * distinct counts: ``approx_count_distinct`` (HyperLogLog++)
-* heavy hitters: Misra-Gries summaries built per partition in one pass and merged
+* heavy hitters: ``approx_top_k`` (frequent-items sketches merged across tasks)
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffrisk.functions.calendar import month_start
-from staffrisk.session import materialize, ship_package
 
 
 def approx_quantiles(df: DataFrame, group_cols, value: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
@@ -33,56 +31,19 @@ def approx_distinct_leave_takers(leave_clean: DataFrame) -> DataFrame:
     return approx_distinct(v, ["month", "leave_type"], "emp_id")
 
 
-def _misra_gries(counts: pd.DataFrame, k: int, key: str) -> pd.DataFrame:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all, drop non-positive."""
-    if len(counts) <= k:
-        return counts
-    counts = counts.sort_values("c", ascending=False, kind="stable")
-    cut = counts["c"].iloc[k]
-    kept = counts.iloc[:k].copy()
-    kept["c"] = kept["c"] - cut
-    return kept[kept["c"] > 0]
-
-
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.005, error: float = 0.001) -> DataFrame:
-    """Keys holding more than ``support`` of the rows, with counts low by at most ``error * N``.
+    """Keys holding more than ``support`` of the rows, with estimated counts.
 
-    One scan: every partition builds a Misra-Gries summary of ``1 / error``
-    counters; the summaries (at most that many rows per partition) are added up
-    and reduced again. Keys whose estimate exceeds ``(support - error) * N`` are
-    returned, which includes every key above ``support`` and none below
-    ``support - error``.
+    One scan with Spark's frequent-items sketch, which tracks enough keys to keep a count's
+    error below ``error`` times the rows. Keys whose estimate exceeds the support less that
+    error are returned: every key above ``support`` and none below ``support - 2 * error``.
     """
-    k = int(round(1.0 / error))
-
-    def summarise(batches):
-        total = 0
-        acc = None
-        for pdf in batches:
-            total += len(pdf)
-            c = pdf[key].value_counts().rename("c").rename_axis(key).reset_index()
-            acc = c if acc is None else acc.set_index(key).add(c.set_index(key), fill_value=0).reset_index()
-            acc = _misra_gries(acc, k, key)
-        out = acc if acc is not None else pd.DataFrame({key: pd.Series(dtype="int64"), "c": pd.Series(dtype="int64")})
-        out = out.assign(n=0)
-        # The partition's row count rides along on one extra row with a null key.
-        extra = pd.DataFrame({key: [None], "c": [0], "n": [total]})
-        yield pd.concat([out, extra], ignore_index=True).astype({key: "Int64", "c": "int64", "n": "int64"})
-
-    schema = f"{key} long, c long, n long"
-    ship_package(df.sparkSession)
-    parts = materialize(df.select(key).mapInPandas(summarise, schema), "summaries")
-    # Adding the summaries is a distributed aggregate; the null key carries row counts.
-    merged = parts.groupBy(key).agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
-    n = merged.agg(F.sum("n")).first()[0] or 0
-    counters = merged.where(F.col(key).isNotNull())
-    # Reducing the merged summary to k counters subtracts its (k+1)-th largest
-    # count; a top-(k+1) keeps at most k+1 rows per task before one small merge.
-    top = [r["c"] for r in counters.orderBy(F.desc("c")).limit(k + 1).select("c").collect()]
-    cut = top[k] if len(top) > k else 0
-    est = F.col("c") - F.lit(cut)
-    return counters.where(est > F.lit((support - error) * n)).select(
-        F.col(key).cast("long").alias(key), est.cast("long").alias("est_entries"))
+    least = support - error
+    tracked = 10 * int(round(1 / error))
+    sketch = df.where(F.col(key).isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k({key}, {int(1 / least) + 1}, {tracked})").alias("top"))
+    return sketch.select("n", F.inline("top").alias("item", "count")).where(F.col("count") > least * F.col("n")).select(
+        F.col("item").alias(key), F.col("count").alias("est_entries"))
 
 
 def stratified_sample(train: DataFrame, label: str = "resigned", rate: float = 0.25, seed: int = 42,
