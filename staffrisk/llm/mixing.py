@@ -51,14 +51,20 @@ def source_rates(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share:
         F.col("source_size") > 0, target / F.col("source_size")).otherwise(0.0).alias("rate"))
 
 
-def copies(doc_id: str, rate: str | Column, seed: int = 0) -> Column:
-    """floor(rate) copies, and one more with the probability of the fraction.
+def draw_of(doc_id: str, text: str, seed: int) -> Column:
+    """A number per document that decides about its last copy.
 
-    The draw is a hash of the id and the seed, so reruns agree.
+    It follows from the id, the text and the seed, so reruns agree, and texts without an id
+    or with a repeated one are still drawn on their own. Rows equal in both are drawn together.
     """
-    rate = F.col(rate) if isinstance(rate, str) else rate
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(STEPS)) / STEPS
-    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+    return F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
+
+
+def copies(draw: str | Column, rate: str | Column) -> Column:
+    """floor(rate) copies, and one more with the probability of the fraction."""
+    draw, rate = (F.col(c) if isinstance(c, str) else c for c in (draw, rate))
+    chance = F.pmod(draw, F.lit(STEPS)) / STEPS
+    return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, **how) -> DataFrame:
@@ -72,7 +78,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, **how) -> DataFrame:
     rates = materialize(source_rates(docs.select("source", n_words("text").alias("size")), **how)
                         .select(F.struct("source", "rate").alias("of")), "rates")
     mixed = docs.select(F.struct("*").alias("doc")).join(rates, F.expr("doc.source <=> of.source"))
-    times = F.array_repeat(F.lit(0), copies("doc.doc_id", "of.rate", seed))
+    times = F.array_repeat(F.lit(0), copies(draw_of("doc.doc_id", "doc.text", seed), "of.rate"))
     return mixed.select("doc", F.explode(times)).select(*[F.col("doc")[name].alias(name) for name in names])
 
 
@@ -82,11 +88,11 @@ def mixture_sizes(docs: DataFrame, seed: int = 0, **how) -> DataFrame:
     doc_id, size (words), source_size, target (of its source) and taken (words that
     the mix takes of it, repeats counted), one row per row of ``docs``.
     """
-    sizes = materialize(docs.select("doc_id", "source", n_words("text").alias("size")), "sizes")
+    sizes = materialize(docs.select("doc_id", "source", n_words("text").alias("size"), draw_of("doc_id", "text", seed).alias("draw")), "sizes")
     rates = materialize(source_rates(sizes, **how), "rates")
     return (sizes.alias("d").join(rates.alias("s"), F.expr("d.source <=> s.source"))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * copies("doc_id", "rate", seed)).alias("taken")))
+                    (F.col("size") * copies("draw", "rate")).alias("taken")))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

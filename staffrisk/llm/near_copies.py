@@ -6,20 +6,20 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffrisk.llm.components import connected_components
+from staffrisk.llm.marks import with_mark
 from staffrisk.llm.rows import map_rows
 from staffrisk.llm.shingles import MinHash, shingle_set
 from staffrisk.session import materialize
 
 COORDINATES = 64
-BLOCK_DOCUMENTS = 1024  # most documents of one neighbourhood in one half of a comparison task
+BLOCK_DOCUMENTS = 512  # about as many documents of one group meet in a task
 
 
-def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8,
-                slack: float = 0.175) -> DataFrame:
+def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, slack: float = 0.3) -> DataFrame:
     """Link documents whose sets of ``words``-word shingles have Jaccard >= ``similarity``.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (smallest
@@ -27,29 +27,36 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8,
 
     1. Each text becomes a set of shingle hashes and a signature of 64 coordinates.
        Documents with equal sets collapse to one representative by an aggregation.
-    2. Representatives are posted under each (coordinate, value) pair. Linked
-       documents agree in ``similarity`` of the coordinates on average and in
-       ``similarity - slack`` all but certainly (missed about once in 4,000 links
-       at the very threshold), so with the rarest values first they share a value
-       among the first few postings; only those are merged.
-    3. Documents connected over shared postings form neighbourhoods. Within one,
-       coordinate matches are counted between documents not yet known to be
-       connected, pairs above the match threshold are confirmed on the full sets,
-       and only links that join two components are returned. Large
-       neighbourhoods are split into blocks that are compared two by two.
+    2. Representatives are posted under each coordinate value that others share.
+       Documents with fewer than ``similarity - slack`` of their coordinates shared drop
+       out; of the others only the rarest values are kept, as many as two documents
+       with so many matches can't avoid sharing one of.
+    3. Each document is compared with the first document of its postings, in tasks of
+       bounded size. That joins most groups of copies with work in proportion to their size.
+    4. Only postings that still hold documents of different components are compared in
+       full, and there only documents not yet connected (see ``open_pairs``).
+
+    Every link is confirmed on the full sets. A linked pair is missed if fewer of its
+    coordinates match than asked for: once in 50 million pairs at the very threshold with
+    the default ``slack``. With ``slack`` equal to ``similarity``, one match is enough and
+    a miss has a probability of 0.2 ** 64, at the price of comparing more documents.
 
     A text that is null or has no words has an empty set and is linked with nothing.
     Rows without doc_id are kept and linked with nothing. Rows that repeat a doc_id
     share its component. Other columns of ``docs`` are ignored.
     """
-    least = int(np.ceil((similarity - slack) * COORDINATES))
+    least = max(1, int(np.ceil((similarity - slack) * COORDINATES)))
     described = materialize(describe(docs, words), "signatures")
     groups = materialize(described.where("digest is not null and doc_id is not null").groupBy("digest")
                          .agg(F.min("doc_id").alias("first_id"), F.min("signature").alias("signature")), "sets")
-    links = confirmed_links(docs, neighbourhoods(groups, least), words, similarity, least)
-    component = connected_components(links)
+    posts = materialize(postings(groups, least), "postings")
+    ids = posts.select("doc_id").distinct()
+    texts = with_mark(docs.select(F.col("doc_id").cast("long"), "text").where("text is not null"), "doc_id", ids)
+    texts = materialize(texts.where("marked").drop("marked").join(ids, "doc_id", "left_semi"), "candidates")
+    links = materialize(confirmed_links(first_pairs(posts), texts, words, similarity, least), "links")
+    links = links.union(confirmed_links(open_pairs(posts, connected_components(links)), texts, words, similarity, least))
     labelled = (groups.select("digest", "first_id")
-                .join(component.withColumnRenamed("node", "first_id"), "first_id", "left")
+                .join(connected_components(links).withColumnRenamed("node", "first_id"), "first_id", "left")
                 .select("digest", F.coalesce("component", "first_id").alias("component_id")))
     return (described.select("doc_id", "n_shingles", "digest").join(labelled, "digest", "left")
             .select("doc_id", "n_shingles",
@@ -70,59 +77,83 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
                 yield doc_id, 0, None, None
 
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), rows,
-                    "doc_id long, n_shingles long, digest binary, signature array<int>")
+                    "doc_id long, n_shingles long, digest binary, signature array<long>")
 
 
-def neighbourhoods(groups: DataFrame, least: int) -> DataFrame:
-    """(doc_id, area): documents that may be linked share an area.
+def postings(groups: DataFrame, least: int) -> DataFrame:
+    """(doc_id, key): the rarest shared coordinate values of each document that can have ``least`` matches."""
+    posts = groups.select(F.col("first_id").alias("doc_id"), F.explode("signature").alias("key"))
+    shared = posts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return (posts.join(shared, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("posts"))
+            .where(F.size("posts") >= least)
+            .select("doc_id", F.explode(F.expr(f"slice(posts, 1, size(posts) - {least - 1})")).alias("post"))
+            .select("doc_id", "post.key"))
+
+
+def block_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+
+def first_pairs(posts: DataFrame) -> DataFrame:
+    """(doc_id, known, area, i, j): each document meets the first one of its postings.
 
-    Of a document's postings under values that others share, the rarest are read,
-    as many as two documents with ``least`` matches can't avoid sharing one of.
+    Rows with equal area, i and j meet in a task. The first document of a large area
+    goes to all of its tasks, every other document to one.
     """
-    posts = groups.select(F.col("first_id").alias("doc_id"), F.posexplode("signature").alias("at", "value")).select(
-        "doc_id", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value")).alias("key"))
-    shared = posts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    prefix = materialize(
-        posts.join(shared, "key").groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("posts"))
-        .where(F.size("posts") >= least)
-        .select("doc_id", F.explode(F.expr(f"slice(posts, 1, size(posts) - {least - 1})")).alias("post"))
-        .select("doc_id", "post.key"), "postings")
-    heads = prefix.groupBy("key").agg(F.min("doc_id").alias("head"))
-    edges = prefix.join(heads, "key").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-    return connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("area"))
-
-
-def confirmed_links(docs: DataFrame, areas: DataFrame, words: int, similarity: float, least: int) -> DataFrame:
-    """Links (a, b) that connect the same documents as all links of similarity do."""
-    areas = materialize(areas, "areas")
-    blocks = areas.groupBy("area").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = materialize(
-        areas.join(blocks, "area").withColumn("block", block)
-        .withColumn("other", F.explode(F.expr(
-            "if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> block))")))
-        .select("doc_id", "area", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")),
-        "places")
+    heads = posts.groupBy("key").agg(F.min("doc_id").alias("area"))
+    near = materialize(posts.join(heads, "key").groupBy("doc_id").agg(F.min("area").alias("area")).where("area <> doc_id"), "stars")
+    sizes = near.groupBy("area").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    others = near.join(sizes, "area").select("doc_id", "area", block_of("blocks").alias("i"))
+    first = sizes.select(F.col("area").alias("doc_id"), "area", F.explode(F.expr("sequence(0, cast(blocks as int) - 1)")).alias("i"))
+    return others.union(first).select("doc_id", F.col("doc_id").alias("known"), "area", "i", F.col("i").alias("j"))
+
+
+def open_pairs(posts: DataFrame, components: DataFrame) -> DataFrame:
+    """As ``first_pairs``, for the documents that share a posting with one of another component.
+
+    ``known`` is the component that a document is in. Components that meet in postings
+    form an area. The documents of its largest component are spread over blocks that only
+    meet the blocks of the other documents, never each other.
+    """
+    labelled = posts.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
+        "doc_id", "key", F.coalesce("component", "doc_id").alias("known"))
+    mixed = labelled.groupBy("key").agg(F.min("known").alias("first"), F.max("known").alias("last")).where("first <> last")
+    still = materialize(labelled.join(mixed.select("key", "first"), "key"), "open")
+    areas = connected_components(still.select(F.col("known").alias("a"), F.col("first").alias("b")))
+    members = materialize(still.select("doc_id", "known").distinct().join(
+        areas.select(F.col("node").alias("known"), F.col("component").alias("area")), "known"), "areas")
+    sizes = members.groupBy("area", "known").agg(F.count("*").alias("n")).groupBy("area").agg(
+        F.max(F.struct("n", "known")).alias("main"), F.sum("n").alias("n")).select(
+        "area", F.col("main.known").alias("main"), F.ceil(F.col("main.n") / BLOCK_DOCUMENTS).cast("int").alias("large"),
+        F.ceil((F.col("n") - F.col("main.n")) / BLOCK_DOCUMENTS).cast("int").alias("small"))
+    in_main = F.col("known") == F.col("main")
+    block = F.when(in_main, block_of("large")).otherwise(F.col("large") + block_of("small"))
+    met = F.expr("sequence(if(known = main, large, 0), large + small - 1)")
+    return (members.join(sizes, "area").withColumn("block", block).withColumn("other", F.explode(met)).where("block <> other")
+            .select("doc_id", "known", "area", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+
+
+def confirmed_links(placed: DataFrame, texts: DataFrame, words: int, similarity: float, least: int) -> DataFrame:
+    """Links (a, b) that connect the same documents as all links between documents that meet."""
 
     def links(frame: pd.DataFrame) -> pd.DataFrame:
-        ids = frame["doc_id"].to_numpy()
         sets = [shingle_set(text, words) for text in frame["text"]]
-        return pd.DataFrame(joining_links(ids, sets, similarity, least), columns=["a", "b"], dtype="int64")
+        found = joining_links(frame["doc_id"].to_numpy(), frame["known"].to_numpy(), sets, similarity, least)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
     return placed.join(texts, "doc_id").groupBy("area", "i", "j").applyInPandas(links, "a long, b long")
 
 
-def joining_links(ids: np.ndarray, sets: list[np.ndarray], similarity: float, least: int) -> list[tuple]:
-    """Pairs (smallest id, id) that join the same components as all links among the sets."""
+def joining_links(ids: np.ndarray, known: np.ndarray, sets: list[np.ndarray], similarity: float, least: int) -> list[tuple]:
+    """Links that join the components ``known`` as all links among the sets do."""
     minhash = MinHash(COORDINATES)
     signatures = np.stack([minhash(s) for s in sets])
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     names, members = np.unique(np.concatenate(sets), return_inverse=True)
     marked = np.zeros(len(names), np.int32)
-    component = np.arange(len(ids))
+    component = np.unique(known, return_inverse=True)[1]
+    links = []
     for u in range(len(ids)):
         others = np.flatnonzero((component != component[u])
                                 & (sizes >= similarity * sizes[u] - 1) & (sizes * similarity <= sizes[u] + 1))
@@ -131,18 +162,13 @@ def joining_links(ids: np.ndarray, sets: list[np.ndarray], similarity: float, le
             continue
         own = members[starts[u] : starts[u] + sizes[u]]
         marked[own] = 1
-        if len(others) * 8 > len(ids):
-            common = np.add.reduceat(marked[members], starts)[others]
-        else:
-            common = np.array([marked[members[starts[v] : starts[v] + sizes[v]]].sum() for v in others])
+        common = np.array([marked[members[starts[v] : starts[v] + sizes[v]]].sum() for v in others])
         marked[own] = 0
         for v in others[common >= similarity * (sizes[u] + sizes[others] - common) - 1e-9]:
             if component[v] != component[u]:
+                links.append((ids[u], ids[v]))
                 component[component == component[v]] = component[u]
-    heads = {}
-    for at in np.argsort(ids, kind="stable"):
-        heads.setdefault(component[at], ids[at])
-    return [(heads[c], i) for c, i in zip(component, ids) if heads[c] != i]
+    return links
 
 
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,14 +90,18 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 class MinHash:
-    """Signatures of ``size`` coordinates; two sets agree in each with probability Jaccard."""
+    """Signatures of ``size`` coordinates; two sets agree in each with probability Jaccard.
+
+    A coordinate's hash also tells which coordinate it is, so equal hashes mean equal places.
+    """
 
     def __init__(self, size: int):
-        self.factors = mix(np.arange(1000, 1000 + size, dtype=np.uint64)) | np.uint64(1)
+        self.places = mix(np.arange(1000, 1000 + size, dtype=np.uint64))
+        self.factors = self.places | np.uint64(1)
 
     def __call__(self, members: np.ndarray) -> np.ndarray:
         least = None
         for at in range(0, len(members), 2048):
-            low = ((members[at : at + 2048, None] * self.factors) >> np.uint64(33)).min(axis=0)
+            low = (members[at : at + 2048, None] * self.factors).min(axis=0)
             least = low if least is None else np.minimum(least, low)
-        return least.astype(np.int32)
+        return mix(least + self.places).astype(np.int64)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from staffrisk.llm import (byte_pairs, language, mixing, near_copies, personal_data, quality_rules, site_quality)
 from staffrisk.llm.components import connected_components
+from staffrisk.llm.marks import with_mark
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = {"en": "the and of to in that is was for with as on be at by this have from or had".split(),
@@ -67,6 +68,19 @@ def test_large_neighbourhoods_are_split_without_losing_links(docs, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_copies.near_copies(docs, words=4).collect()} == whole
 
 
+def test_one_match_is_enough_when_no_link_may_be_missed(docs):
+    few = docs.where("doc_id < 10 or doc_id >= 118")
+    usual = {r.doc_id: r.component_id for r in near_copies.near_copies(few).collect()}
+    assert {r.doc_id: r.component_id for r in near_copies.near_copies(few, slack=0.8).collect()} == usual
+
+
+def test_marks_never_miss_an_id(spark):
+    ids = spark.range(0, 5000, 7).select(F.col("id").alias("key"))
+    rows = with_mark(spark.range(5000).select(F.col("id").alias("key")), "key", ids)
+    marked = {r.key for r in rows.where("marked").collect()}
+    assert set(range(0, 5000, 7)) <= marked and len(marked) < 730
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
@@ -211,6 +225,13 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed.agg(F.sum(mixing.n_words("text"))).first()[0] == sum(r.taken for r in rows)
 
 
+@pytest.mark.parametrize("doc_id", ["null", "7"])
+def test_mix_of_rows_without_own_ids_comes_near_its_targets(spark, doc_id):
+    docs = spark.range(6000).selectExpr(f"cast({doc_id} as bigint) as doc_id", "concat('w ', id) as text", "concat('s', id % 3) as source")
+    for r in mixing.mixture_sizes(docs).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect():
+        assert r.taken == pytest.approx(r.target, rel=0.1)
+
+
 def test_site_evidence_is_shrunk_and_separates_quality(docs, spark):
     junk = spark.createDataFrame([(1000 + i, "### $$$ %%% " * 40, "en", "s1", 0) for i in range(40)], SCHEMA)
     both = docs.select(*junk.columns).union(junk)
