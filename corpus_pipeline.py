@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from staffrisk.llm import byte_pairs, language, mixing, near_copies, personal_data
-from staffrisk.session import materialize
+from staffrisk.llm.marks import with_mark
+from staffrisk.session import drop_intermediate_tables, intermediate_tables, materialize, scratch_path, store
 
 # Held-out clean texts score 0.29 and more, texts in other scripts or of random letters below 0.1.
 LEAST_LANGUAGE_SCORE = 0.15
@@ -31,18 +33,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.where((found["lang_pred"] != language.UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add a key per row, as a doc_id may be missing or repeated: a hash of its place in the stored table."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(ROW_KEY)
+    try:
+        return docs.select("*", place)
+    except AnalysisException:  # not read from files
+        return materialize(docs, "rows").select("*", place)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group that shares 80 % of its five-word shingles.
 
-    Rows are told apart by a key of their own, as a doc_id may be missing or repeated.
-    The row with the smallest doc_id stays.
+    The row with the smallest doc_id stays. Only texts of rows that may be dropped are
+    shuffled; all others pass straight through.
     """
-    rows = materialize(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
+    rows = with_row_key(docs)
     groups = near_copies.near_copies(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    groups = groups.where("n_shingles > 0").select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    members = materialize(rows.select(ROW_KEY, "doc_id").join(groups, ROW_KEY), "members")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))[ROW_KEY]
-    kept = rows.select(ROW_KEY, "doc_id").join(groups, ROW_KEY).groupBy("component_id").agg(first.alias(ROW_KEY))
-    return rows.join(materialize(kept.select(ROW_KEY), "kept"), ROW_KEY, "left_semi").select(*docs.columns)
+    kept = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+    dropped = materialize(members.join(kept, "component_id").where(F.col(ROW_KEY) != F.col("first")).select(ROW_KEY), "dropped")
+    marked = with_mark(rows, ROW_KEY, dropped)
+    rest = marked.where("marked").join(dropped, ROW_KEY, "left_anti")
+    return marked.where("not marked").select(*docs.columns).union(rest.select(*docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,8 +87,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``data_dir``."""
+    """Apply all stages to the documents of ``data_dir``.
+
+    What a stage stored on its way is deleted once its result is written.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, data_dir), name)
+        before = intermediate_tables()
+        docs = store(stage(spark, docs, data_dir), scratch_path(spark, name))
+        drop_intermediate_tables(spark, since=before)
     return STAGES[-1][1](spark, docs, data_dir)

@@ -73,16 +73,22 @@ def store(df, path: str):
 _INTERMEDIATE: list[str] = []
 
 
-def drop_intermediate_tables(spark: SparkSession) -> int:
+def intermediate_tables() -> int:
+    """How many tables ``materialize`` has written in this process that still exist."""
+    return len(_INTERMEDIATE)
+
+
+def drop_intermediate_tables(spark: SparkSession, since: int = 0) -> int:
     """Delete the tables that ``materialize`` wrote in this process; returns their number.
 
     Call it once the results of the jobs run so far are written: frames that they
-    returned may read these tables. Saved models and result tables stay.
+    returned may read these tables. Saved models and result tables stay. ``since`` keeps
+    as many of the first tables, see ``intermediate_tables``.
     """
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     dropped = 0
-    while _INTERMEDIATE:
+    while len(_INTERMEDIATE) > since:
         path = hadoop(_INTERMEDIATE.pop())
         dropped += bool(path.getFileSystem(conf).delete(path, True))
     return dropped
