@@ -16,7 +16,7 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 # Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
-DROPPED = frozenset("aside button canvas dialog footer form head iframe math menu nav noscript object script select "
+DROPPED = frozenset("aside button canvas dialog footer head iframe math menu nav noscript object script select "
                     "style svg template textarea title".split())
 # Words in a class, id or role that mark what surrounds an article.
 SURROUNDINGS = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs captcha comment "
@@ -24,7 +24,10 @@ SURROUNDINGS = frozenset("ad ads advert adverts advertisement advertising banner
                          "menu modal nav navbar navigation newsletter notice notification overlay pager pagination "
                          "popup promo promoted promotion related replies respond search share sharing sidebar signup "
                          "skip social sponsor sponsored subscribe toolbar widget".split())
+# Names such as has-sidebar or no-comments tell of the page's layout, not of the element's own text.
+LAYOUT = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
 WORDS = re.compile(r"[A-Za-z][a-z]*")
+CONTAINERS = frozenset("div section article main body html".split())
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # A start of the first closes an open element of the others, up to the nearest of the last.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -32,29 +35,39 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
 
 
 class Element:
-    __slots__ = ("tag", "label", "parent", "dropped", "score", "letters", "linked")
-
-    def __init__(self, tag: str, label: str = "", parent: Element | None = None, dropped: bool = False):
-        self.tag, self.label, self.parent, self.dropped = tag, label, parent, dropped
+    """An open or closed element. What depends on the elements around it is kept as running values."""
+
+    __slots__ = ("tag", "label", "parent", "dropped", "aside", "open", "links", "holder", "score", "letters", "linked", "chosen")
+
+    def __init__(self, tag: str, label: str = "", parent: Element | None = None):
+        self.tag, self.label, self.parent = tag, label, parent
+        self.dropped = parent is not None and parent.dropped
+        self.aside = parent.aside if parent else None  # number of the innermost element around that seems no article
+        around = parent.open if parent else frozenset()
+        self.open = around if tag in around else around | {tag}
+        self.links = (parent.links if parent else 0) + (tag == "a")
+        self.holder = self if tag in BLOCKS or parent is None else parent.holder
         self.score = 0.0
         self.letters = self.linked = 0
-
-    def lineage(self):
-        at = self
-        while at is not None:
-            yield at
-            at = at.parent
+        self.chosen = False
 
 
 class Page(HTMLParser):
-    """The blocks of text of a page, each with the element that holds it."""
+    """The blocks of text of a page, each with the element that holds it.
+
+    Elements that seem to surround the article are numbered in page order and left out,
+    with the length of their own text in ``left_out``, unless their number is in ``kept``.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, kept: frozenset = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.at = self.root = Element("html")
+        self.kept = kept
+        self.at = Element("html")
+        self.elements = [self.at]  # each after its parent
         self.blocks: list[tuple[str, Element]] = []
+        self.left_out: list[list] = []  # tag, length of text, number of the next such element around
         self.pieces: list[str] = []
-        self.linked = self.links = 0
+        self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
@@ -73,87 +86,113 @@ class Page(HTMLParser):
             return
         attrs = dict(attrs)
         label = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        self.at = Element(tag, label, self.at, self.at.dropped or self.surrounds(tag, label, attrs))
-        self.links += tag == "a"
-
-    def surrounds(self, tag: str, label: str, attrs: dict) -> bool:
-        """Whether an element and all it holds are outside an article."""
-        if tag in DROPPED or "hidden" in attrs or attrs.get("aria-hidden") == "true":
-            return True
-        if re.search(r"display\s*:\s*none", attrs.get("style") or ""):
-            return True
+        around, self.at = self.at, Element(tag, label, self.at)
+        self.elements.append(self.at)
+        if tag in DROPPED or "hidden" in attrs or attrs.get("aria-hidden") == "true" or re.search(
+                r"display\s*:\s*none", attrs.get("style") or ""):
+            self.at.dropped = True
+        elif self.surrounds(tag, label, around):
+            if len(self.left_out) not in self.kept:
+                self.at.aside = len(self.left_out)
+            self.left_out.append([tag, 0, around.aside])
+
+    def surrounds(self, tag: str, label: str, around: Element) -> bool:
+        """Whether an element and all it holds seem to be outside an article."""
         if tag in ("html", "body", "main"):
             return False
-        within = any(e.tag in ("article", "main") for e in self.at.lineage())
-        words = {word.lower() for word in WORDS.findall(label)}
-        return bool(words & SURROUNDINGS) or not within and (tag == "header" or "header" in words)
+        words = {word.lower() for word in WORDS.findall(LAYOUT.sub("", label))}
+        return tag == "form" or bool(words & SURROUNDINGS) or not around.open & {"article", "main"} and (
+            tag == "header" or "header" in words)
 
     def leave(self, tags: set, bounds: set) -> None:
         """Close the outermost open element of ``tags`` below the nearest of ``bounds``."""
-        found = None
-        for e in self.at.lineage():
-            if e.tag in tags:
-                found = e
-            elif e.tag in bounds:
-                break
+        if not tags & self.at.open:
+            return
+        found, e = None, self.at.holder
+        while e.parent is not None and e.tag not in bounds:
+            found = e if e.tag in tags else found
+            e = e.parent.holder
         if found is not None:
             self.at = found.parent
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_block()
-        for e in self.at.lineage():
-            if e.tag == tag and e.parent is not None:
-                self.at = e.parent
-                break
-        self.links = sum(e.tag == "a" for e in self.at.lineage()) if tag == "a" or self.links else 0
+        if tag in self.at.open:
+            e = self.at
+            while e.tag != tag:
+                e = e.parent
+            self.at = e.parent or e
 
     def handle_data(self, data):
-        if not self.at.dropped:
+        if self.at.aside is not None and not self.at.dropped:
+            self.left_out[self.at.aside][1] += len(data.strip())
+        elif not self.at.dropped:
             self.pieces.append(data)
-            if self.links:
+            if self.at.links:
                 self.linked += len(data)
 
     def end_block(self) -> None:
         if self.pieces:
             text = " ".join("".join(self.pieces).split())
             if text:
-                holder = next((e for e in self.at.lineage() if e.tag in BLOCKS), self.root)
+                holder = self.at.holder
                 self.blocks.append((text, holder))
-                for e in holder.lineage():
-                    e.letters += len(text)
-                    e.linked += min(self.linked, len(text))
+                holder.letters += len(text)
+                holder.linked += min(self.linked, len(text))
         self.pieces, self.linked = [], 0
 
 
+def read_page(html: str) -> Page:
+    """The page without what surrounds its article.
+
+    Some pages wrap the article in a form or in an element named after what it also holds.
+    Such an element is read after all if the page has no other text, or if it is a form with
+    more text than the rest.
+    """
+    page = Page(html)
+    rest = sum(len(text) for text, _ in page.blocks)
+    most = max(range(len(page.left_out)), key=lambda i: page.left_out[i][1], default=None)
+    if most is None or page.left_out[most][1] <= rest or rest and page.left_out[most][0] != "form":
+        return page
+    kept = set()
+    while most is not None:
+        kept.add(most)
+        most = page.left_out[most][2]
+    return Page(html, frozenset(kept))
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block of text.
 
-    Every block outside menus, headers, footers, adverts and the like is a paragraph
-    that earns points for its length and its commas, less for links. They count for
-    its container in full, for the next in half and so on outward. The container
-    with the most points is the article, up to the article element around it. Its
-    siblings are kept if they score a fifth as much, look the same or are headings.
+    Every block outside menus, headers, footers, adverts and the like earns points for its
+    length and its commas, less for links. They count for the element that holds it, and
+    half as much with each step outward. The element with the most points is the article,
+    up to the article element around it. Its siblings are kept if they score a fifth as
+    much, look the same or are headings. Time grows with the length of the page, however
+    deep its elements are nested.
     """
-    page = Page(html or "")
-    for text, holder in page.blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - holder.linked / holder.letters)
-        outward = holder if holder.tag in ("div", "section", "article", "main", "body", "html") else holder.parent
-        for level, e in enumerate(outward.lineage()):
-            e.score += points / (1, 2, 6, 9, 12)[min(level, 4)]
-    scored = {id(e): e for _, holder in page.blocks for e in holder.lineage()}
-    if not scored:
+    page = read_page(html or "")
+    if not page.blocks:
         return ""
-    best = max(scored.values(), key=lambda e: e.score * (1 - e.linked / e.letters))
-    for e in best.lineage():
-        if e.tag in ("article", "main"):
-            best = e
-    chosen = {id(best)}
-    for e in scored.values():
-        if e.parent is best.parent and e.linked < 0.5 * e.letters and (
-                e.score >= 0.2 * best.score or e.tag in HEADINGS or (e.tag, e.label) == (best.tag, best.label)):
-            chosen.add(id(e))
-    return "\n".join(text for text, holder in page.blocks if any(id(e) in chosen for e in holder.lineage()))
+    for e in reversed(page.elements[1:]):
+        e.parent.letters += e.letters
+        e.parent.linked += e.linked
+    for text, holder in page.blocks:
+        at = holder if holder.tag in CONTAINERS else holder.parent
+        at.score += (len(text) / 100 + text.count(",")) * (1 - holder.linked / holder.letters)
+    for e in reversed(page.elements[1:]):
+        e.parent.score += e.score / 2
+    scored = [e for e in page.elements if e.letters]
+    best = e = max(reversed(scored), key=lambda e: e.score * (1 - e.linked / e.letters))
+    while e is not None:
+        best = e if e.tag in ("article", "main") else best
+        e = e.parent
+    for e in scored:  # parents first
+        alike = e.parent is best.parent and e.linked < 0.5 * e.letters and (
+            e.score >= 0.2 * best.score or e.tag in HEADINGS or (e.tag, e.label) == (best.tag, best.label))
+        e.chosen = e is best or alike or e.parent is not None and e.parent.chosen
+    return "\n".join(text for text, holder in page.blocks if holder.chosen)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -77,17 +77,18 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(label, start, end) in text order: the fixed spans, and looser forms that none of them overlaps."""
-    taken = sorted((start, end) for _, start, end in spans)
-    starts = [start for start, _ in taken]
     found = list(spans)
     for pattern, needed in ((HIDDEN_EMAIL, AT_SIGN), (NUMBER, DIGIT)):
-        for m in pattern.finditer(text) if needed.search(text) else ():
-            at = int(np.searchsorted(starts, m.end()))
-            if all(end <= m.start() for _, end in taken[max(0, at - len(KINDS)) : at]):
+        if not needed.search(text):
+            continue
+        # Matches of one pattern never overlap each other, so one sweep over what was found before is enough.
+        taken, at, reached = sorted(span[1:] for span in found), 0, 0
+        for m in pattern.finditer(text):
+            while at < len(taken) and taken[at][0] < m.end():
+                reached = max(reached, taken[at][1])
+                at += 1
+            if reached <= m.start():
                 found.append((NOTHING, *m.span()))
-                taken.append(m.span())
-                taken.sort()
-                starts = [start for start, _ in taken]
     return sorted(found, key=lambda s: s[1:])
 
 

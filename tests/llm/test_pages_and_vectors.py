@@ -22,6 +22,27 @@ def test_main_text_without_surroundings(spark):
     assert got == [(1, "u", text, len(text)), (2, None, "", 0), (3, "v", "", 0), (4, "w", "plain", 5), (4, "w", "plain", 5)]
 
 
+ARTICLE = "<article><h1>Title here</h1>" + "<p>A long sentence, with commas, and more words.</p>" * 6 + "</article>"
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="page has-sidebar">{}<div class="sidebar">Side</div></div>', '<div class="post no-comments">{}</div>',
+    '<form id="main"><div class="menu">Menu</div>{}</form><footer>Foot</footer>', '<div class="widget">{}</div>'])
+def test_articles_in_oddly_named_containers(page):
+    assert main_text.main_text(page.format(ARTICLE)) == "\n".join(["Title here"] + ["A long sentence, with commas, and more words."] * 6)
+
+
+def test_long_comments_are_no_article():
+    page = '<div><p>A short article, here.</p></div><div class="comments">' + "<p>I think, so, too.</p>" * 50 + "</div>"
+    assert main_text.main_text(page) == "A short article, here."
+
+
+@pytest.mark.parametrize("tag", ["<b>", "<div>", "</i><b>"])
+def test_pages_with_very_many_open_elements(tag):
+    """Takes seconds; work that grew with the square of the page would take hours."""
+    assert main_text.main_text("Start " + (tag + "x ") * 100_000).startswith("Start")
+
+
 def test_archives_round_trip_with_segments_and_revisits(spark, tmp_path):
     html = {1: "short", 2: "ä\r\n\r\nWARC/1.1\r\n" * 9000, 3: "same " * 400, 4: "same " * 400, 5: None, 6: "short", 9: "same " * 400}
     pages = spark.createDataFrame([(i, f"http://x.example/{i}", h) for i, h in html.items()], "page_id long, url string, html string")
@@ -65,6 +86,11 @@ def test_nearest_vectors_recall(spark, monkeypatch, cell):
     assert [got[120][k][0] for k in range(1, 11)] == list(range(100, 110))
 
 
+def test_no_pages(spark):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.extract_main_text(none).count() == 0
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in nearest.nearest_vectors(table, table.where("vec_id = 0")).collect()] == [(0, 1, 1)]

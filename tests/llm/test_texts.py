@@ -33,7 +33,7 @@ def docs(spark):
     rnd = random.Random(5)
     texts = [prose(rnd, lang, rnd.randint(30, 200)) for lang in ("en", "de") for _ in range(60)]
     texts += [texts[0], texts[0].upper(), texts[3] + " more", " ".join(texts[4].split()[2:]), texts[70], texts[70] + " mehr"]
-    texts += ["", None, " \n\t", "one", "One", "12 34 !!", "x " * 3000, "é" * 50_000]
+    texts += ["a #1\n\na #1\n \n<b> $5\na #1", "", None, " \n\t", "one", "One", "12 34 !!", "x " * 3000, "é" * 50_000]
     rows = [(i, t, "de" if 60 <= i < 120 else "en", None if i % 7 == 0 else f"s{i % 3}", 0) for i, t in enumerate(texts)]
     rows.append(rows[5])
     out = spark.createDataFrame(rows, SCHEMA)
@@ -128,6 +128,9 @@ def test_quality_rules_count_like_brute_force(docs):
         for i in range(len(words) - 7):
             places.setdefault(tuple(words[i : i + 8]), []).append(i)
         repeated = {i + k for at in places.values() if len(at) > 1 for i in at for k in range(8)}
+        lines = [line for line in texts[r.doc_id].split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert r.n_dup_lines == sum(line in lines[:i] for i, line in enumerate(lines))
+        assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", texts[r.doc_id]))
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
         assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
         assert not (r.base_failed and r.kept)
@@ -209,6 +212,13 @@ def test_the_field_judges_texts_without_any_fixed_pattern():
     assert field.spans("nothing here") == ([], [])
 
 
+def test_texts_with_very_many_numbers():
+    """Takes seconds; work that grew with the square of the text would take hours. The numbers are made up."""
+    field = personal_data.SkipChainField(np.zeros((len(personal_data.form("")), 5)), np.zeros((5, 5)))
+    fixed, spans = field.spans("020 3040 5070, " * 50_000 + "ann@example.org")
+    assert [kind for kind, _, _ in fixed] == [0] and len(spans) >= 1
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.expr("repeat('w ', cast(1 + id % 40 as int))").alias("text"),
