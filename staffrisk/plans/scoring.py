@@ -13,7 +13,7 @@ from staffrisk.operators import insights as ins
 from staffrisk.operators import model as mdl
 from staffrisk.operators import org
 from staffrisk.plans.tables import HRData
-from staffrisk.plans.training import saved_run, training_run
+from staffrisk.plans.training import saved_run
 from staffrisk.session import materialize, scratch_path, store
 from staffrisk.sources.sinks import merge, write_group_csv
 
@@ -91,7 +91,7 @@ def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of scores between the validation year and the scoring year, ten bins."""
-    run = training_run(spark, data_dir)
+    run = saved_run(spark, data_dir)
     ref = run.scored.where(F.col("split") == "valid")
     cur = scored_workforce(spark, data_dir)
     b = F.least(F.lit(9), score_bin(F.col("score"), 10))
@@ -101,7 +101,7 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recall_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = training_run(spark, data_dir)
+    run = saved_run(spark, data_dir)
     test = run.scored.where(F.col("split") == "test")
     people = run.data.staff_with("gender", "birth_year")
     t = test.join(people, "emp_id", "left")
@@ -109,7 +109,7 @@ def recall_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = training_run(spark, data_dir)
+    run = saved_run(spark, data_dir)
     return ins.calibration_by_decile(run.scored.where(F.col("split") == "test"))
 
 
