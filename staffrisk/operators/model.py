@@ -11,8 +11,9 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.classification import (GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier,
+                                       RandomForestClassifier)
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,12 +84,25 @@ def _assembled(df: DataFrame, feature_order: list[str]) -> DataFrame:
     return df.select("*", *[(F.col(c) if c in ENCODED else F.col(c).cast("double")).alias(f"_x_{c}") for c in feature_order])
 
 
+def other_learners(features: int) -> dict[str, list]:
+    """Classifiers to hold against the boosted trees: the stages that follow the assembled features."""
+    columns = {"labelCol": "_label", "predictionCol": "_prediction", "probabilityCol": "_probability", "rawPredictionCol": "_raw"}
+    return {
+        "logistic_regression": [LogisticRegression(featuresCol="_features", regParam=0.001, **columns)],
+        "neural_network": [
+            StandardScaler(inputCol="_features", outputCol="_scaled", withMean=True),
+            MultilayerPerceptronClassifier(featuresCol="_scaled", layers=[features, 4, 2], maxIter=50, seed=42, **columns)],
+        "random_forest": [RandomForestClassifier(featuresCol="_features", numTrees=100, maxDepth=7, minInstancesPerNode=5,
+                                                 seed=42, **columns)],
+    }
+
+
 def fit_classifier(train: DataFrame, feature_order: list[str], label: str = "resigned",
-                   weight: str | None = None, **params) -> PipelineModel:
+                   weight: str | None = None, learner: list | None = None, **params) -> PipelineModel:
     """Fit the assembler and boosted trees; rejects training data with a single class.
 
     A code in ``feature_order`` that isn't encoded is split on as a category; codes that
-    are null or not in ``train`` share one.
+    are null or not in ``train`` share one. ``learner`` holds stages to fit in place of the trees.
     """
     counts = {r[0]: r[1] for r in train.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     if len(counts) < 2:
@@ -109,7 +123,7 @@ def fit_classifier(train: DataFrame, feature_order: list[str], label: str = "res
     if weight:
         gbt.setWeightCol(weight)
     stages.append(VectorAssembler(inputCols=[f"_n_{c}" if c in codes else f"_x_{c}" for c in feature_order], outputCol="_features"))
-    return Pipeline(stages=stages + [gbt]).fit(data)
+    return Pipeline(stages=stages + (learner or [gbt])).fit(data)
 
 
 def apply_classifier(pipeline: PipelineModel, df: DataFrame, feature_order: list[str]) -> DataFrame:
@@ -171,17 +185,19 @@ class AttritionModel:
 
 
 def fit_attrition_model(train: DataFrame, label: str = "resigned", fold: str = "fold", weight: str | None = None,
-                        numeric=NUMERIC_FEATURES, features: list[str] | None = None, **params) -> AttritionModel:
+                        numeric=NUMERIC_FEATURES, features: list[str] | None = None, learner: list | None = None,
+                        **params) -> AttritionModel:
     """Encodings, fill values and trees, all fitted on ``train`` only.
 
     Training rows get out-of-fold encodings; the full-fit table is kept for
     every other row. ``numeric`` names the columns that are filled; ``features`` limits
     the trees to some features, which may include site and department as plain codes.
+    ``learner`` replaces the trees by another classifier, see ``other_learners``.
     """
     table = target_encode(train, list(ENCODED), label)
     prior = float(table.select(F.first("prior")).first()[0])
     fills = fill_values(train, numeric)
     prepared = prepare_features(encode_train_oof(train, fold, label), fills)
     order = features or model_features(numeric)
-    pipeline = fit_classifier(prepared, order, label, weight, **params)
+    pipeline = fit_classifier(prepared, order, label, weight, learner, **params)
     return AttritionModel(pipeline=pipeline, encodings=table, prior=prior, fills=fills, feature_order=order)

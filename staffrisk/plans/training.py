@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from staffrisk.functions import sqltext as _q
+from staffrisk.functions.ordering import with_position
 from staffrisk.operators import encoding as enc
 from staffrisk.operators import metrics as M
 from staffrisk.operators import model as mdl
@@ -182,24 +183,22 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """Validation AUC lost when one feature's values are shuffled among validation rows.
 
-    The shuffle pairs each row with the value of another row through a seeded
-    hash order (a distributed sort and a join on positions), never a collect.
+    A seeded hash order gives each row another row, whose values it takes for one feature
+    at a time. All these variants of a row are scored together.
     """
-    from staffrisk.functions.ordering import with_position
-    run = training_run(spark, data_dir)
-    model = run.model
-    valid = materialize(model.features(run.history.where(F.col("split") == "valid")))
-    base = M.auc_value(mdl.apply_classifier(model.pipeline, valid, model.feature_order))
-    rows = []
-    keyed = with_position(valid, [F.asc("emp_id"), F.asc("yr")], "_row")
-    for i, feat in enumerate(model.feature_order):
-        # The shuffle order hashes the row number with the seed: the same for any partitioning.
-        draw = F.xxhash64(F.col("_row"), F.lit(seed + i))
-        donor = with_position(keyed.select(feat, draw.alias("_r"), "_row"),
-                              [F.asc("_r"), F.asc("_row")], "_to").select(F.col(feat).alias("_v"), "_to")
-        shuffled = keyed.join(donor, keyed["_row"] == donor["_to"]).drop(feat, "_to", "_row").withColumnRenamed("_v", feat)
-        auc = M.auc_value(mdl.apply_classifier(model.pipeline, shuffled, model.feature_order))
-        rows.append((feat, base, auc, None if auc is None or base is None else base - auc))
+    model = (run := training_run(spark, data_dir)).model
+    names = model.feature_order
+    valid = model.features(run.history.where("split = 'valid' and resigned is not null")).select("emp_id", "yr", "resigned", *names)
+    rows = with_position(valid, [F.asc("emp_id"), F.asc("yr")], "_row")
+    # The order hashes the row number with the seed: the same for any partitioning.
+    drawn = with_position(rows.select("_row", *names), [F.xxhash64("_row", F.lit(seed)), F.asc("_row")], "_to")
+    paired = rows.join(drawn.select(F.col("_to").alias("_row"), F.struct(*names).alias("_other")), "_row")
+    variants = [F.struct(F.lit(shuffled).alias("feature"), *[(F.col("_other")[c] if c == shuffled else F.col(c)).alias(c) for c in names])
+                for shuffled in [None, *names]]
+    scored = mdl.apply_classifier(model.pipeline, paired.select("resigned", F.inline(F.array(*variants))), names)
+    auc = {r["feature"]: r["auc"] for r in M.roc_auc(scored, by=["feature"]).collect()}
+    base = auc.get(None)
+    rows = [(f, base, auc.get(f), None if base is None else base - auc[f]) for f in names]
     return spark.createDataFrame(rows, "feature string, auc_base double, auc_permuted double, drop double")
 
 
@@ -309,6 +308,37 @@ def feature_set_ablation(spark: SparkSession, data_dir: str, parallelism: int =
     return spark.createDataFrame(rows, "feature_set string, n_features int, f_beta double, auc double, f_beta_loss double, auc_loss double")
 
 
+def compare_model_families(spark: SparkSession, data_dir: str, parallelism: int = 3) -> DataFrame:
+    """Whether boosted trees are the right choice: other classifiers on the same rows and features.
+
+    The best is chosen by F1.5 on the validation year; the test year only reports.
+    """
+    run = training_run(spark, data_dir)
+    return compare_learners(run.history, run.scored, parallelism)
+
+
+def compare_learners(history: DataFrame, trees_scored: DataFrame, parallelism: int = 3) -> DataFrame:
+    """``trees_scored``: validation and test rows of ``history`` with the score of the boosted trees."""
+    train, held_out = history.where("split = 'train'"), history.where("split in ('valid', 'test')")
+
+    def tested(learner: list | None) -> tuple:
+        scored = trees_scored if learner is None else materialize(mdl.fit_attrition_model(train, learner=learner).score(held_out))
+        best = M.threshold_sweep(scored.where("split = 'valid'")).where("best").first()
+        if best is None:
+            raise ValueError("no labelled rows to tune a threshold on")
+        test = scored.where("split = 'test'").withColumn("flagged", mdl.flag_at(F.col("score"), best["threshold"]))
+        counts = M.precision_recall(test).first()
+        return best["f_beta"], best["threshold"], counts["tp"], counts["fp"], counts["fn"], counts["f_beta"], M.auc_value(test)
+
+    learners = {"boosted_trees": None} | mdl.other_learners(len(mdl.model_features()))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = dict(zip(learners, pool.map(tested, learners.values())))
+    best = min(results, key=lambda name: (-results[name][0], name))
+    return history.sparkSession.createDataFrame(
+        [(name, *result, name == best) for name, result in results.items()],
+        "model string, valid_f_beta double, threshold double, tp long, fp long, fn long, f_beta double, auc double, best boolean")
+
+
 # Grid searched before the final fit: tree count, depth and learning rate.
 SEARCH_GRID = [
     {"maxIter": it, "maxDepth": dp, "stepSize": lr}
