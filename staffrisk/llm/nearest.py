@@ -127,11 +127,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
                            .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
     total = distinct.count()
     share = min(1.0, SAMPLE_ROWS / total)
-    sample = np.array([row.embedding for row in distinct.where(
-        F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) < share * (1 << 20)).select("embedding").collect()]
-        or [distinct.first().embedding])
     normal = projection(common.n)
-    cells = Cells(sample @ normal, max(1, round(len(sample) * CELL_VECTORS / total)))
+
+    def project(source):
+        return (((np.array(embedding) @ normal).tolist(),) for (embedding,) in source)
+
+    drawn = distinct.where(F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) < share * (1 << 20)).select("embedding")
+    sample = np.array([row.point for row in map_rows(drawn, project, "point array<double>").collect()]).reshape(-1, PROJECTED)
+    cells = Cells(sample, max(1, round(len(sample) * CELL_VECTORS / total)))
 
     def to_cells(source):
         for embedding, ids in source:
@@ -155,7 +158,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
             place = np.array(embedding) @ normal
             own = cells.holding(place)
             limit = np.inf if reach is None else bound * reach * reach * (1 + 1e-9)
-            for cell in np.flatnonzero(cells.distances(place) <= limit).tolist():
+            for cell in cells.within(place, limit):
                 if cell != own:
                     yield from ((embedding, reach, cell, shard) for shard in range(shards.get(cell, 0)))
 
@@ -175,30 +178,47 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
 
 
 class Cells:
-    """The cells of the index: boxes of a kd-tree that together cover the whole space."""
+    """The cells of the index: leaves of a kd-tree that together cover the whole space."""
 
     def __init__(self, points: np.ndarray, size: int):
-        whole = (np.full(PROJECTED, -np.inf), np.full(PROJECTED, np.inf))
-        waiting, boxes = [(np.arange(len(points)), *whole)], []
-        while waiting:
-            at, low, high = waiting.pop()
-            own = points[at]
-            axis = int(np.argmax(own.max(axis=0) - own.min(axis=0)))
-            cut = float(np.median(own[:, axis]))
-            left = own[:, axis] < cut
-            if len(at) <= size or not left.any():
-                boxes.append((low, high))
-                continue
-            upto, onward = high.copy(), low.copy()
-            upto[axis] = onward[axis] = cut
-            waiting += [(at[left], low, upto), (at[~left], onward, high)]
-        self.low, self.high = (np.array(side) for side in zip(*boxes))
+        self.nodes: list[tuple[int, float, int] | None] = []  # axis, cut and first of two children; None for a cell
+        groups = [points]
+        while len(self.nodes) < len(groups):
+            own = groups[len(self.nodes)]
+            if len(own) > size:
+                axis = int(np.argmax(own.max(axis=0) - own.min(axis=0)))
+                cut = float(np.median(own[:, axis]))
+                left = own[:, axis] < cut
+                if left.any():
+                    self.nodes.append((axis, cut, len(groups)))
+                    groups += [own[left], own[~left]]
+                    continue
+            self.nodes.append(None)
 
     def holding(self, point: np.ndarray) -> int:
-        return int(np.flatnonzero(((self.low <= point) & (point < self.high)).all(axis=1))[0])
-
-    def distances(self, point: np.ndarray) -> np.ndarray:
-        return (np.maximum(0, np.maximum(self.low - point, point - self.high)) ** 2).sum(axis=1)
+        """The cell that ``point`` lies in."""
+        at = 0
+        while node := self.nodes[at]:
+            axis, cut, child = node
+            at = child + int(point[axis] >= cut)
+        return at
+
+    def within(self, point: np.ndarray, limit: float) -> list[int]:
+        """The cells whose squared distance from ``point`` is at most ``limit``."""
+        found, waiting = [], [(0, 0.0, {})]  # node, squared distance, and its parts by axis
+        while waiting:
+            at, distance, parts = waiting.pop()
+            if not (node := self.nodes[at]):
+                found.append(at)
+                continue
+            axis, cut, child = node
+            above = int(point[axis] >= cut)
+            waiting.append((child + above, distance, parts))
+            across = float(point[axis] - cut) ** 2
+            beyond = distance - parts.get(axis, 0.0) + across
+            if beyond <= limit:
+                waiting.append((child + 1 - above, beyond, {**parts, axis: across}))
+        return found
 
 
 def search_cells(indexed: DataFrame, visits: DataFrame, k: int) -> DataFrame:

@@ -86,6 +86,22 @@ def test_nearest_vectors_recall(spark, monkeypatch, cell):
     assert [got[120][k][0] for k in range(1, 11)] == list(range(100, 110))
 
 
+def test_cells_are_found_by_descent():
+    random = np.random.default_rng(4)
+    points = np.round(random.normal(size=(500, nearest.PROJECTED)), 1)  # many equal coordinates
+    cells = nearest.Cells(points, 20)
+    home = np.array([cells.holding(p) for p in points])
+    assert np.bincount(home).max() <= 20
+    for p in random.normal(size=(50, nearest.PROJECTED)):
+        far = ((points - p) ** 2).sum(axis=1)
+        for limit in (0.0, 2.0, 6.0):
+            near = cells.within(p, limit)
+            assert len(near) == len(set(near)) and cells.holding(p) in near and set(home[far <= limit]) <= set(near)
+        assert cells.within(p, 0.0) == [cells.holding(p)]
+    same = nearest.Cells(np.zeros((50, nearest.PROJECTED)), 20)
+    assert same.within(np.ones(nearest.PROJECTED), 0.0) == [same.holding(np.zeros(nearest.PROJECTED))]
+
+
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert main_text.extract_main_text(none).count() == 0
