@@ -17,6 +17,7 @@ from staffrisk.functions.calendar import month_start
 from staffrisk.functions.text import normalise_label
 from staffrisk.sources.schemas import EXITS
 from staffrisk.sources.sinks import append_batch, newest
+from staffrisk.streaming.starting import start
 
 CHOICE_ORDER = ["exit_date", "_not_resign", "exit_id"]
 
@@ -44,7 +45,7 @@ def start_resignation_counts(stream: DataFrame, table_path: str, checkpoint: str
         append_batch(newest(batch, ["emp_id"], CHOICE_ORDER, F.min), batch_id, table_path)
 
     w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(choose)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return start(stream.sparkSession, w, trigger)
 
 
 def current_resignation_counts(spark: SparkSession, table_path: str, late_days: int = 30) -> DataFrame:

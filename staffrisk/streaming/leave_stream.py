@@ -21,6 +21,7 @@ from staffrisk.functions.calendar import month_start
 from staffrisk.operators.cleaning import LEAVE_COLUMNS, normalise_leave
 from staffrisk.sources.schemas import LEAVE_ENTRIES
 from staffrisk.sources.sinks import append_batch, newest, read_batches
+from staffrisk.streaming.starting import start
 
 
 def leave_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,15 +37,11 @@ def distinct_entries(stream: DataFrame) -> DataFrame:
     return normalise_leave(stream.drop("note").dropDuplicates(["entry_id"]))
 
 
-def _start(writer, trigger: dict | None) -> StreamingQuery:
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
 def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct entry once to a Parquet table (exactly-once file sink)."""
     rows = distinct_entries(stream).select(*LEAVE_COLUMNS)
     w = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(w.option("path", table_path), trigger)
+    return start(stream.sparkSession, w.option("path", table_path), trigger)
 
 
 def start_monthly_totals(stream: DataFrame, table_path: str, checkpoint: str,
@@ -57,7 +54,7 @@ def start_monthly_totals(stream: DataFrame, table_path: str, checkpoint: str,
     valid = distinct_entries(stream).where("valid")
     totals = valid.groupBy("emp_id", month_start("leave_date").alias("month")).agg(
         F.sum("days").alias("days"), F.count(F.lit(1)).alias("entries"))
-    return _start(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+    return start(stream.sparkSession, totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: append_batch(batch, batch_id, table_path)), trigger)
 
 
@@ -84,7 +81,7 @@ def start_leave_alerts(stream: DataFrame, table_path: str, checkpoint: str, wind
         changed = batch.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("month", _month_number("leave_date")).persist()
         first, last = changed.agg(F.min("leave_date"), F.max("leave_date")).first()
         if first is not None:
-            changed.write.partitionBy("month").mode("append").parquet(daily_path)
+            changed.repartition("month").write.partitionBy("month").mode("append").parquet(daily_path)
             reach = timedelta(days=window_days - 1)
             months = [100 * d.year + d.month for d in (first - reach, last + reach)]
             near = spark.read.parquet(daily_path).where(F.col("month").between(*months)).join(
@@ -95,7 +92,8 @@ def start_leave_alerts(stream: DataFrame, table_path: str, checkpoint: str, wind
                          f"{table_path}/alerts")
         changed.unpersist()
 
-    return _start(daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(alert), trigger)
+    return start(stream.sparkSession, daily.writeStream.outputMode("update").option(
+        "checkpointLocation", checkpoint).foreachBatch(alert), trigger)
 
 
 def current_alerts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -131,7 +129,8 @@ def start_late_cutoff(stream: DataFrame, totals_path: str, late_path: str, check
             F.count_if("late").alias("late_entries"), F.max("recorded_at").alias("arrived")), batch_id, totals_path)
         b.unpersist()
 
-    return _start(rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(add), trigger)
+    return start(stream.sparkSession, rows.writeStream.outputMode("append").option(
+        "checkpointLocation", checkpoint).foreachBatch(add), trigger)
 
 
 def current_late_cutoff(spark: SparkSession, totals_path: str, allowance_days: int = 45) -> DataFrame:

@@ -75,3 +75,19 @@ def test_dropping_intermediate_tables_keeps_results(spark, tmp_path, monkeypatch
     path = session._INTERMEDIATE[0]
     assert session.drop_intermediate_tables(spark) == 1
     assert not os.path.exists(path) and spark.read.parquet(kept).count() == 3
+
+
+def test_streams_open_no_more_stores_than_cores(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / n) for n in ("source", "table", "checkpoint"))
+    _entries(spark, [(i, datetime(2021, 6, i), datetime(2021, 7, 1)) for i in range(1, 10)]).write.parquet(source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        leave_stream.run(leave_stream.start_monthly_totals(leave_stream.leave_stream(spark, source), table, checkpoint))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for operator in ("0", "1"):
+        stores = [name for name in os.listdir(f"{checkpoint}/state/{operator}") if name.isdigit()]
+        assert 0 < len(stores) <= spark.sparkContext.defaultParallelism
+    assert [(r["days"], r["entries"]) for r in leave_stream.current_monthly_totals(spark, table).collect()] == [(9.0, 9)]
