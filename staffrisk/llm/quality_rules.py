@@ -23,7 +23,6 @@ CLASSES[128:] = 6
 N_CLASSES = 7
 COMMON_WORDS = 50
 WORD_SPREAD = 0.22  # word distance that ordinary texts may have besides their sampling error
-SHORT_WORD_BYTES = 6  # common words are looked for among words of at most so many bytes
 WORDS_AT_ONCE = 2_000_000  # word positions that a task counts before it passes the counts on
 
 
@@ -32,7 +31,7 @@ def quality_rules(docs: DataFrame, max_class_distance: float = 0.3, max_word_dis
     """Judge every document by fixed rules and by its divergence from language references.
 
     The references are, per value of ``lang``, the shares of byte classes and of the
-    50 most common short words over all documents. A document is compared with the
+    50 most common words over all documents. A document is compared with the
     reference it is nearest to, so its own label doesn't matter. It is rejected when
     the Jensen-Shannon distance (0 to 1) of its character classes or of its common
     words is above a limit. Short texts stray from the shares of their language by
@@ -134,7 +133,7 @@ def language_references(docs: DataFrame) -> References:
 
 
 def count_parts(source: Iterator[tuple]) -> Iterator[tuple]:
-    """Counts of byte classes, short words and all words by language, in bounded batches."""
+    """Counts of byte classes, of each word and of all words by language, in bounded batches."""
     waiting: dict[str, list] = {}
     size = 0
 
@@ -147,11 +146,11 @@ def count_parts(source: Iterator[tuple]) -> Iterator[tuple]:
 
     for lang, text in source:
         data = text.encode()
-        words, sizes = word_hashes(data.lower())
+        words, _ = word_hashes(data.lower())
         have = waiting.setdefault(lang, [np.zeros(N_CLASSES, np.int64), 0, []])
         have[0] += class_counts(data)
         have[1] += len(words)
-        have[2].append(words[sizes <= SHORT_WORD_BYTES])
+        have[2].append(words)
         size += len(words)
         if size > WORDS_AT_ONCE:
             yield from flush()

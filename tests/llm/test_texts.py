@@ -16,6 +16,7 @@ import corpus_pipeline
 from staffrisk.llm import (byte_pairs, language, mixing, near_copies, personal_data, quality_rules, site_quality)
 from staffrisk.llm.components import connected_components
 from staffrisk.llm.marks import with_mark
+from staffrisk.llm.shingles import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = {"en": "the and of to in that is was for with as on be at by this have from or had".split(),
@@ -120,6 +121,15 @@ def test_merges_that_make_earlier_ones_possible():
         assert got.tolist() == library.encode_ordinary(text)
 
 
+def test_common_words_of_any_length_describe_a_language(spark):
+    # Made up for this test: a language whose most common word is long.
+    docs = spark.createDataFrame([("aa", "verwaltungsgemeinschaft und " * 3 + "verwaltungsgemeinschaft")], "lang string, text string")
+    references = quality_rules.language_references(docs)
+    names, _ = word_hashes(b"verwaltungsgemeinschaft und")
+    assert set(references.names.tolist()) == set(names.tolist())
+    assert references.words[0, :2].tolist() == pytest.approx([4 / 7, 3 / 7]) and references.words[0, -1] == pytest.approx(0)
+
+
 def test_quality_rules_count_like_brute_force(docs):
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     for r in quality_rules.quality_rules(docs).collect():
