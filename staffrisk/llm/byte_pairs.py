@@ -22,9 +22,9 @@ SPLIT_PATTERN = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\p{White_Space}
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 NONE = np.iinfo(np.int32).max
-WORDS_AT_ONCE = 150_000  # new words that are merged together
-WORDS_KEPT = 400_000  # encoded words a task remembers before it starts afresh
-PIECES_AT_ONCE = 4_000_000  # word positions of waiting documents
+WORDS_AT_ONCE = 50_000  # new words that are merged together
+WORDS_KEPT = 200_000  # encoded words a task remembers before it starts afresh
+PIECES_AT_ONCE = 1_000_000  # word positions of waiting documents
 
 
 @dataclass

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffrisk.llm.rows import map_rows
+from staffrisk.llm.rows import map_rows, release_memory
 from staffrisk.llm.samples import sample_texts
 from staffrisk.llm.shingles import mix
 from staffrisk.session import ship_package
@@ -110,6 +110,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str | Column) -
             for at in range(0, len(texts), 128):
                 found += shared.value.predict(texts.iloc[at : at + 128].tolist())
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
+        release_memory()
 
     return F.pandas_udf(predict, "lang_pred string, score double")(text)
 

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffrisk.llm.rows import map_rows
+from staffrisk.llm.rows import map_rows, release_memory
 from staffrisk.llm.samples import sample_texts
 from staffrisk.session import ship_package
 
@@ -231,8 +231,10 @@ def without_personal_data(spark: SparkSession, field: SkipChainField, text: str
     """A text column with each span replaced by its kind, as in "<email>"; null stays null."""
     ship_package(spark)
 
-    def replace(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: t if t is None else masked(t, field.spans(t)[1]))
+    def replace(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.map(lambda t: t if t is None else masked(t, field.spans(t)[1]))
+        release_memory()
 
     return F.pandas_udf(replace, "string")(text)
 
