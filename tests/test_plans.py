@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from staffrisk.operators import monthly
 from staffrisk.plans import records, reports
+from staffrisk.sources.schemas import LEAVE_ENTRIES
 
 from .conftest import scale_dir
 
@@ -41,3 +43,8 @@ def test_panel_scans_only_needed_columns(spark):
     staff = [s for s in scans if "hire_date" in s and "updated_at" in s]
     assert staff and all("gender" not in s and "commute_km" not in s for s in staff)
     assert all("comment" not in s and "note" not in s for s in scans)
+
+
+def test_known_leave_shuffles_months_not_instants(spark):
+    plan = _plan(monthly.known_leave_days(spark.createDataFrame([], LEAVE_ENTRIES)))
+    assert "first(at" in plan and "first(recorded_at" not in plan
