@@ -45,7 +45,7 @@ def start_resignation_counts(stream: DataFrame, table_path: str, checkpoint: str
         append_batch(newest(batch, ["emp_id"], CHOICE_ORDER, F.min), batch_id, table_path)
 
     w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(choose)
-    return start(stream.sparkSession, w, trigger)
+    return start(w, trigger)
 
 
 def current_resignation_counts(spark: SparkSession, table_path: str, late_days: int = 30) -> DataFrame:

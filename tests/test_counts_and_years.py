@@ -87,7 +87,25 @@ def test_streams_open_no_more_stores_than_cores(spark, tmp_path):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    for operator in ("0", "1"):
-        stores = [name for name in os.listdir(f"{checkpoint}/state/{operator}") if name.isdigit()]
-        assert 0 < len(stores) <= spark.sparkContext.defaultParallelism
+    # Counted entries are a table: no store holds them in memory.
+    assert not os.path.exists(f"{checkpoint}/state") and spark.read.parquet(f"{checkpoint}/entries").count() == 9
     assert [(r["days"], r["entries"]) for r in leave_stream.current_monthly_totals(spark, table).collect()] == [(9.0, 9)]
+
+
+def test_replayed_batches_add_nothing(spark, tmp_path):
+    source, checkpoint = (str(tmp_path / n) for n in ("source", "checkpoint"))
+    _entries(spark, [(i, datetime(2021, 6, i), datetime(2021, 7, i)) for i in (1, 2, 3, 3)]).write.parquet(source)
+    starts = {
+        "ingest": lambda *to: leave_stream.start_ingest(*to),
+        "monthly": lambda *to: leave_stream.start_monthly_totals(*to),
+        "late": lambda stream, table, at: leave_stream.start_late_cutoff(stream, table, f"{table}-late", at, allowance_days=29),
+    }
+    for _ in range(2):
+        for name, begin in starts.items():
+            leave_stream.run(begin(leave_stream.leave_stream(spark, source), str(tmp_path / name), f"{checkpoint}/{name}"))
+            for commit in ("0", ".0.crc"):  # as if the query had stopped before it noted the batch as done
+                os.remove(f"{checkpoint}/{name}/commits/{commit}")
+        assert sorted(r["entry_id"] for r in spark.read.parquet(str(tmp_path / "ingest")).collect()) == [1, 2, 3]
+        assert [(r["days"], r["entries"]) for r in leave_stream.current_monthly_totals(spark, str(tmp_path / "monthly")).collect()] == [(3.0, 3)]
+        late, = leave_stream.current_late_cutoff(spark, str(tmp_path / "late")).collect()
+        assert (late["on_time_days"], late["late_days"], late["late_entries"]) == (0.0, 3.0, 3)
