@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from staffrisk.operators import metrics, model
+from staffrisk.operators import metrics, model, panel
 from staffrisk.plans import scoring, training
 from staffrisk.sources.sinks import read_merged
 
@@ -102,6 +102,17 @@ def test_another_process_loads_the_saved_run(spark, run, monkeypatch):
     assert again.scored.count() == run.scored.count()
 
 
+def test_scoring_reads_the_panel_stored_with_the_model(spark, run, monkeypatch, tmp_path):
+    rebuilt = scoring.score_with_saved_model(spark, scale_dir("sf0.01"), run.path, str(tmp_path / "p")).collect()
+
+    def no_panel(*args, **kwargs):
+        raise AssertionError("built the panel again")
+
+    monkeypatch.setattr(scoring, "_SCORES", {})
+    monkeypatch.setattr(panel, "build_panel", no_panel)
+    assert rebuilt and sorted(scoring.scored_workforce(spark, scale_dir("sf0.01")).collect()) == sorted(rebuilt)
+
+
 def test_years_outside_the_data_are_rejected(spark, run, tmp_path):
     with pytest.raises(ValueError, match="2031"):
         scoring.score_with_saved_model(spark, scale_dir("sf0.01"), run.path, str(tmp_path / "p"), 2031)
