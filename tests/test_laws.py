@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staffrisk.functions.ordering import running_sum, with_group_position, with_position
-from staffrisk.operators import approx, encoding, features, metrics, workforce
+from staffrisk.operators import approx, cleaning, encoding, features, metrics, workforce
 
 from .conftest import scale_dir
 
@@ -125,3 +125,13 @@ def test_labels_rows_are_consecutive_years(spark):
         assert g["resigned"].fillna(0).sum() <= 1
         if g["resigned"].fillna(0).sum() == 1:
             assert g.sort_values("yr")["resigned"].iloc[-1] == 1
+
+
+def test_latest_schedule_days_are_found_without_sorting(spark):
+    loads = [(1, "2020-01-01", 20, "2020-02-01"), (1, "2020-01-01", 18, "2020-03-01"), (1, "2020-01-01", 18, "2020-03-01"),
+             (1, "2020-02-01", 19, "2020-03-01"), (1, "2020-02-01", None, "2020-04-01"), (None, "2020-01-01", 7, None)]
+    df = spark.createDataFrame(loads, "emp_id long, month string, scheduled_days int, loaded_at string").selectExpr(
+        "emp_id", "month", "scheduled_days", "cast(loaded_at as timestamp_ntz) as loaded_at")
+    latest = cleaning.latest_schedule_days(df)
+    assert set(map(tuple, latest.collect())) == {(1, "2020-01-01", 18), (1, "2020-02-01", None), (None, "2020-01-01", 7)}
+    assert "Sort" not in latest._jdf.queryExecution().executedPlan().toString()
